@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,19 +25,22 @@ def escape_path_value(value: Column) -> Column:
     return F.when(value.isNull() | (value == ""), F.lit(DEFAULT_PARTITION_NAME)).otherwise(out)
 
 
-_ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})")
-
+def unescape_path_value(value: Column) -> Column:
+    """Partition value of a directory value: each %XX decoded, the default name NULL.
 
-def _unescape_one(text: str | None) -> str | None:
-    if text is None or text == DEFAULT_PARTITION_NAME:
-        return None
-    return _ESCAPE.sub(lambda m: chr(int(m.group(1), 16)), text)
+    Each '%' followed by two hex digits (either case) becomes the character with
+    that code; any other '%' stays.  Runs as a higher-order SQL expression.
+    """
+    parts = F.split(value, "%", -1)
+    rest = F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0)))
 
+    def step(acc: Column, part: Column) -> Column:
+        hexed = part.rlike("^[0-9A-Fa-f]{2}")
+        decoded = F.concat(F.chr(F.conv(F.substring(part, 1, 2), 16, 10).cast("bigint")), F.substring(part, 3, 1 << 30))
+        return F.concat(acc, F.when(hexed, decoded).otherwise(F.concat(F.lit("%"), part)))
 
-@F.pandas_udf("string")
-def unescape_path_value(values: pd.Series) -> pd.Series:
-    """Partition value of a directory value: each %XX decoded, the default name NULL."""
-    return values.map(_unescape_one)
+    out = F.aggregate(rest, parts[0], step)
+    return F.when(value != DEFAULT_PARTITION_NAME, out)
 
 
 def bucket_label(field: str, value: Column) -> Column:
