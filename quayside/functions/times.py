@@ -59,19 +59,25 @@ def wallclock_to_instant(local: Column, zone: str = "UTC") -> Column:
 
 
 def minute_values(local: Column) -> list[Column]:
-    """``logday``, ``h`` and ``m`` of a wall-clock time: zero-padded strings."""
+    """``logday``, ``h`` and ``m`` of a wall-clock time: zero-padded strings.
+
+    They are cut from the zone-free text form ``yyyy-MM-dd HH:mm:ss`` of the
+    wall-clock value, so no session time zone can shift them.
+    """
+    text = local.cast("string")
     return [
-        F.date_format(local, "yyyy-MM-dd").alias("logday"),
-        F.date_format(local, "HH").alias("h"),
-        F.date_format(local, "mm").alias("m"),
+        F.substring(text, 1, 10).alias("logday"),
+        F.substring(text, 12, 2).alias("h"),
+        F.substring(text, 15, 2).alias("m"),
     ]
 
 
 def hour_values(local: Column) -> list[Column]:
     """``logday`` and ``h`` of a wall-clock time: zero-padded strings."""
+    text = local.cast("string")
     return [
-        F.date_format(local, "yyyy-MM-dd").alias("logday"),
-        F.date_format(local, "HH").alias("h"),
+        F.substring(text, 1, 10).alias("logday"),
+        F.substring(text, 12, 2).alias("h"),
     ]
 
 
