@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 MIN_EPOCH_SECONDS = -62135596800
 MAX_EPOCH_SECONDS = 253402300799
 
-_EPOCH_NTZ = F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+
+
+def _epoch_ntz() -> Column:
+    return F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
 
 
 def epoch_seconds(millis: Column) -> Column:
@@ -40,7 +43,7 @@ def utc_wallclock(seconds: Column) -> Column:
     """UTC wall-clock time of an in-range epoch second, as TIMESTAMP_NTZ."""
     return F.when(
         seconds.isNotNull(),
-        F.timestamp_add("SECOND", seconds, _EPOCH_NTZ),
+        F.timestamp_add("SECOND", seconds, _epoch_ntz()),
     )
 
 
@@ -55,7 +58,7 @@ def zone_wallclock(seconds: Column, zone: str = "UTC") -> Column:
 def wallclock_to_instant(local: Column, zone: str = "UTC") -> Column:
     """The instant at which wall-clock time ``local`` occurs in ``zone``."""
     utc = local if zone == "UTC" else F.convert_timezone(F.lit(zone), F.lit("UTC"), local)
-    return F.timestamp_seconds(F.timestamp_diff("SECOND", _EPOCH_NTZ, utc))
+    return F.timestamp_seconds(F.timestamp_diff("SECOND", _epoch_ntz(), utc))
 
 
 def minute_values(local: Column) -> list[Column]:

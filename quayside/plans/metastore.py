@@ -74,3 +74,17 @@ def partition_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = read_table(spark, tables_dir, "partition_log").select("table_name", "partition_values").distinct()
     return parts.select("table_name", "partition_values",
                         partition_start_time(F.col("partition_values")).alias("start_time"))
+
+
+# Reference SQL (DuckDB) over the same tables, registered as views by name.
+PARTITION_TIME_SQL = r"""
+SELECT DISTINCT table_name, partition_values,
+  CASE WHEN len(partition_values) IN (2, 3)
+        AND regexp_full_match(partition_values[1], '\d{4}-\d{2}-\d{2}')
+        AND regexp_full_match(partition_values[2], '\d{2}')
+        AND (len(partition_values) = 2 OR regexp_full_match(partition_values[3], '\d{2}'))
+       THEN try_strptime(partition_values[1] || ' ' || partition_values[2] || ':'
+                         || CASE WHEN len(partition_values) = 3 THEN partition_values[3] ELSE '00' END || ':00',
+                         '%Y-%m-%d %H:%M:%S') END AS start_time
+FROM partition_log
+"""
