@@ -17,6 +17,7 @@ reader sees afterwards.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -155,10 +156,12 @@ def land_ad_topic(spark: SparkSession, log_path: str, run: LandingRun, *, topic:
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(TOPIC_KEY).persist()
         try:
+            # Each attempt writes its rejects to a new folder; the ledger names the one that counts.
+            rejects = f"{rejects_dir}/batch={batch_id:012d}/attempt={uuid.uuid4().hex[:12]}"
             (rows.where(F.col("fate") == "rejected")
              .select("source_partition", "source_offset", "arrival_time", F.col("text").alias("payload"), "reason")
-             .write.mode("overwrite").parquet(f"{rejects_dir}/batch={batch_id:012d}"))
-            sink.process(rows.where(F.col("fate") == "stored"), batch_id)
+             .coalesce(1).write.parquet(rejects))
+            sink.process(rows.where(F.col("fate") == "stored"), batch_id, extra={"rejects": rejects})
             if offsets_log:
                 offsets_log.commit(rows, batch_id)
         finally:
@@ -204,7 +207,11 @@ def table_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejects_of(spark: SparkSession, run: LandingRun) -> DataFrame:
-    return spark.read.parquet(f"{run.state_dir}/rejects")
+    """The rejects output of a run: the folder each batch's ledger entry names."""
+    sink = PartitionCommitSink(spark, run.location, run.state_dir, ad_table_policy(run.table))
+    paths = [e["rejects"] for e in sink.ledgers() if e.get("rejects")]
+    return spark.read.schema("source_partition string, source_offset string, arrival_time timestamp, "
+                             "payload string, reason string").parquet(*paths)
 
 
 def group_offset_commit(spark: SparkSession, tables_dir: str, group_id: str = "ads-hive-loader") -> DataFrame:
@@ -530,7 +537,7 @@ def compact_table(spark: SparkSession, table: str, run: LandingRun, part_cols: l
     """
     new_root = f"{run.location.rstrip('/')}-compacted-{unique_name('c')}"
     rows = spark.table(table)
-    (rows.repartition(*part_cols).write.mode("overwrite")
+    (rows.repartition(*part_cols).write
      .option("maxRecordsPerFile", max(1, target_bytes // approx_row_bytes))
      .partitionBy(*part_cols).parquet(new_root))
     parts = [[r[c] for c in part_cols] for r in rows.select(*part_cols).distinct().collect()]

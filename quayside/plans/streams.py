@@ -9,6 +9,7 @@ replayed batch replaces rather than repeats its rows.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,25 +33,42 @@ def _path(tables_dir: str, name: str) -> str:
 
 def deliver(stream: DataFrame, out_dir: str, checkpoint: str, key: list[str] | None = None,
             order: list | None = None) -> None:
-    """Run ``stream`` until caught up, writing each batch (copies collapsed) to ``out_dir/batch=<id>``.
+    """Run ``stream`` until caught up, writing each batch (copies collapsed) to a new folder.
 
-    ``order`` sorts each batch within its partitions, e.g. shard records by
-    sequence number compared as integers.
+    Every attempt at a batch writes to ``out_dir/batch=<id>/attempt=<uuid>``;
+    the first attempt to finish records its folder in ``out_dir/_done``, and
+    only recorded folders are read.  A replayed batch thus never repeats rows,
+    and nothing is overwritten.  ``order`` sorts each batch within its
+    partitions, e.g. shard records by sequence number compared as integers.
     """
+    storage = Storage(stream.sparkSession)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if storage.exists(f"{out_dir}/_done/{batch_id:012d}.json"):
+            return
         rows = batch.dropDuplicates(key) if key else batch
         if order:
             rows = rows.sortWithinPartitions(*order)
-        rows.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id:012d}")
+        folder = f"{out_dir}/batch={batch_id:012d}/attempt={uuid.uuid4().hex[:12]}"
+        rows.write.parquet(folder)
+        storage.write_json(f"{out_dir}/_done/{batch_id:012d}.json", {"folder": folder})
 
     query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def delivered(spark: SparkSession, out_dir: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(out_dir).select(*columns)
+def delivered(spark: SparkSession, out_dir: str, columns: list[str], schema: str | None = None) -> DataFrame:
+    """Rows of every recorded batch folder."""
+    storage = Storage(spark)
+    names = sorted(n for n in storage.list_dir(f"{out_dir}/_done") if n.endswith(".json") and not n.startswith("."))
+    folders = [storage.read_json(f"{out_dir}/_done/{n}")["folder"] for n in names]
+    if not folders:
+        return spark.createDataFrame([], schema or ENVELOPE_SCHEMA).select(*columns)
+    return spark.read.parquet(*folders).select(*columns)
+
+
+ENVELOPE_SCHEMA = "source_partition string, source_offset string, arrival_time timestamp, value binary"
 
 
 def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,8 +171,6 @@ def read_from_position(spark: SparkSession, tables_dir: str, position: str | Non
     root = run_dir(spark, "start_position")
     deliver(shard_envelope(log).select(*ENVELOPE), f"{root}/out", f"{root}/checkpoint",
             key=["source_partition", "source_offset"])
-    if not Storage(spark).exists(f"{root}/out"):
-        return spark.createDataFrame([], "source_partition string, source_offset string, arrival_time timestamp, value binary")
     return delivered(spark, f"{root}/out", ENVELOPE)
 
 
@@ -180,7 +196,8 @@ def stream_view(spark: SparkSession, tables_dir: str) -> DataFrame:
         raise RuntimeError("the view query should have stayed a stream")
     root = run_dir(spark, "stream_view")
     deliver(result, f"{root}/out", f"{root}/checkpoint", key=TOPIC_KEY)
-    return delivered(spark, f"{root}/out", ["source_partition", "source_offset", "uuid", "ad_type", "event_time"])
+    return delivered(spark, f"{root}/out", ["source_partition", "source_offset", "uuid", "ad_type", "event_time"],
+                     "source_partition string, source_offset string, uuid string, ad_type int, event_time timestamp")
 
 
 # --------------------------------------------------------------------------- shard sinks
@@ -227,7 +244,8 @@ def record_transform(spark: SparkSession, tables_dir: str, mapper=normalise_name
     stream = transform_records(_shard_stream(spark, tables_dir), mapper, keep)
     root = run_dir(spark, "record_transform")
     deliver(stream, f"{root}/out", f"{root}/checkpoint", key=["source_partition", "source_offset"])
-    return delivered(spark, f"{root}/out", ["source_partition", "source_offset", "deviceId", "name"])
+    return delivered(spark, f"{root}/out", ["source_partition", "source_offset", "deviceId", "name"],
+                     "source_partition string, source_offset string, deviceId string, name string")
 
 
 def transform_records(envelope: DataFrame, mapper=normalise_names, keep: Column | None = None) -> DataFrame:
@@ -261,17 +279,22 @@ def land_shard_text(spark: SparkSession, log_path: str, out_dir: str, state_dir:
         if rec is None:
             rec = {"hour": dt.datetime.now(dt.timezone.utc).strftime(HOUR_DIR_FORMAT)}
             storage.write_json(intent, rec)
-        staged = f"{state_dir}/_staging/{batch_id:012d}"
+        if storage.exists(f"{state_dir}/done/{batch_id:012d}.json"):
+            return
+        staged = f"{state_dir}/_staging/{batch_id:012d}-{uuid.uuid4().hex[:12]}"
         (batch.dropDuplicates(["source_partition", "source_offset"]).select("value")
-         .write.mode("overwrite").option("maxRecordsPerFile", max_lines_per_file).text(staged))
+         .write.option("maxRecordsPerFile", max_lines_per_file).text(staged))
         target = f"{out_dir}/{rec['hour']}"
         prefix = f"part-{batch_id:012d}-"
         for old in storage.list_dir(target):
             if old.startswith(prefix):
-                storage.delete(f"{target}/{old}")
+                # Left by an interrupted attempt at this batch.
+                storage.hide(f"{target}/{old}")
         parts = sorted(p for p, _ in storage.list_files(staged, recursive=False)
                        if p.rsplit("/", 1)[1].startswith("part-"))
         storage.move_many([(p, f"{target}/{prefix}{k:05d}.txt") for k, p in enumerate(parts)])
+        storage.write_json(f"{state_dir}/done/{batch_id:012d}.json", {"hour": rec["hour"], "files": len(parts)})
+        # The staging folder was created by this attempt.
         storage.delete(staged, recursive=True)
 
     writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)

@@ -9,6 +9,7 @@ endpoints taken from the session's Hadoop configuration.
 from __future__ import annotations
 
 import json
+import uuid
 from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
@@ -88,18 +89,31 @@ class Storage:
         """Create an empty file (overwriting one that exists)."""
         self._fs(uri).create(self._path(uri), True).close()
 
-    def write_json(self, uri: str, value) -> None:
-        """Write JSON atomically: to a hidden sibling first, then rename over the target."""
+    def write_json(self, uri: str, value) -> bool:
+        """Write a JSON record once: to a hidden sibling first, then renamed into place.
+
+        Records are write-once; if ``uri`` already exists it is kept and False
+        is returned (a replay finds the record of the earlier attempt).
+        """
+        if self.exists(uri):
+            return False
         data = json.dumps(value, sort_keys=True).encode("utf-8")
-        tmp = uri.rsplit("/", 1)
-        tmp_uri = f"{tmp[0]}/.{tmp[1]}.tmp"
+        head, name = uri.rsplit("/", 1)
+        tmp_uri = f"{head}/.{name}.{uuid.uuid4().hex}.tmp"
         fs = self._fs(uri)
-        out = fs.create(self._path(tmp_uri), True)
+        out = fs.create(self._path(tmp_uri), False)
         out.write(bytearray(data))
         out.close()
-        if fs.exists(self._path(uri)):
-            fs.delete(self._path(uri), False)
-        fs.rename(self._path(tmp_uri), self._path(uri))
+        return bool(fs.rename(self._path(tmp_uri), self._path(uri)))
+
+    def hide(self, uri: str) -> None:
+        """Make a superseded data file invisible to readers without deleting it.
+
+        It is renamed to ``.<name>.superseded`` in the same folder: readers skip
+        names starting with '.', and the storage reports list it for clean-up.
+        """
+        head, name = uri.rsplit("/", 1)
+        self._fs(uri).rename(self._path(uri), self._path(f"{head}/.{name}.superseded"))
 
     def read_json(self, uri: str):
         if not self.exists(uri):

@@ -35,6 +35,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,12 +108,16 @@ class PartitionCommitSink:
         return self.storage.read_json(self._ledger_uri(ids[-1]))
 
     def current_root(self) -> str:
-        """Where new files go: the table root, or the root batch compaction moved it to."""
-        moved = self.storage.read_json(f"{self.state_dir}/root.json")
-        return (moved or {}).get("root", self.location)
+        """Where new files go: the table root, or the root batch compaction last moved it to."""
+        names = sorted(n for n in self.storage.list_dir(f"{self.state_dir}/roots") if n.endswith(".json")
+                       and not n.startswith("."))
+        if not names:
+            return self.location
+        return self.storage.read_json(f"{self.state_dir}/roots/{names[-1]}")["root"]
 
     def move_root(self, new_root: str) -> None:
-        self.storage.write_json(f"{self.state_dir}/root.json", {"root": new_root})
+        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        self.storage.write_json(f"{self.state_dir}/roots/{stamp}.json", {"root": new_root})
 
     def _maybe_fail(self, step: str, batch_id: int) -> None:
         if self.fail_after == step:
@@ -120,29 +125,35 @@ class PartitionCommitSink:
             raise RuntimeError(f"injected failure after {step} of batch {batch_id}")
 
     # -- steps ----------------------------------------------------------------
-    def _intent_uri(self, batch_id: int) -> str:
-        return f"{self.state_dir}/intents/{batch_id:012d}.json"
+    def _intents(self, batch_id: int) -> list[dict]:
+        folder = f"{self.state_dir}/intents"
+        names = sorted(n for n in self.storage.list_dir(folder)
+                       if n.startswith("%012d-" % batch_id) and n.endswith(".json"))
+        return [self.storage.read_json(f"{folder}/{n}") for n in names]
 
     def _recover(self, batch_id: int) -> None:
-        """Remove data files an interrupted attempt at ``batch_id`` may have committed."""
-        intent = self.storage.read_json(self._intent_uri(batch_id))
-        if intent is None or not self.storage.exists(self.location):
-            return
-        since = dt.datetime.fromisoformat(intent["started_at"])
+        """Hide data files an interrupted attempt at ``batch_id`` may have committed.
+
+        Only this job writes under its root, so every data file modified after
+        the earliest intent of the batch belongs to an earlier attempt at it.
+        """
+        intents = self._intents(batch_id)
         root = self.current_root()
-        if not self.storage.exists(root):
+        if not intents or not self.storage.exists(root):
             return
+        since = min(dt.datetime.fromisoformat(i["started_at"]) for i in intents)
         files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                  .option("pathGlobFilter", "*.parquet").load(root)
                  .where(F.col("modificationTime") >= F.lit(since)).select("path").collect())
         for r in files:
-            self.storage.delete(r["path"])
+            self.storage.hide(r["path"])
 
     def _write(self, rows: DataFrame, batch_id: int) -> None:
         pol = self.policy
         cols = pol.partition_cols
         self._recover(batch_id)
-        self.storage.write_json(self._intent_uri(batch_id),
+        attempt = uuid.uuid4().hex[:12]
+        self.storage.write_json(f"{self.state_dir}/intents/{batch_id:012d}-{attempt}.json",
                                 {"batch": batch_id, "started_at": dt.datetime.now(dt.timezone.utc).isoformat()})
         # Hash-partition on the partition columns so that each output partition
         # gets one writer (one file, rolled at the row cap) per batch.  The
@@ -191,8 +202,12 @@ class PartitionCommitSink:
                 self.storage.touch(f"{root}/{rel}/_SUCCESS")
 
     # -- entry points ---------------------------------------------------------
-    def process(self, rows: DataFrame, batch_id: int) -> list[list[str]]:
-        """Land one micro-batch of stored rows; returns the partitions committed."""
+    def process(self, rows: DataFrame, batch_id: int, extra: dict | None = None) -> list[list[str]]:
+        """Land one micro-batch of stored rows; returns the partitions committed.
+
+        ``extra`` is recorded in the batch's ledger entry (e.g. where the
+        batch's rejects were written).
+        """
         if self.storage.exists(self._ledger_uri(batch_id)):
             return []
         ledger = self.last_ledger(before=batch_id)
@@ -206,12 +221,18 @@ class PartitionCommitSink:
         self._maybe_fail("commit", batch_id)
         t_commit = time.monotonic()
         new["batch"] = batch_id
+        new.update(extra or {})
         new["committed_at"] = dt.datetime.now(dt.timezone.utc).isoformat()
         self.storage.write_json(self._ledger_uri(batch_id), new)
         log.info("batch %d: write %.1fs decide %.1fs commit %.1fs (%d partitions ready)",
                  batch_id, t_publish - clock, t_decide - t_publish, t_commit - t_decide, len(ready))
         return ready
 
+    def ledgers(self) -> list[dict]:
+        names = sorted(n for n in self.storage.list_dir(f"{self.state_dir}/ledger") if n.endswith(".json")
+                       and not n.startswith("."))
+        return [self.storage.read_json(f"{self.state_dir}/ledger/{n}") for n in names]
+
     def flush(self) -> list[list[str]]:
         """Commit every pending partition, whatever the watermark; a second flush commits nothing."""
         ledger = self.last_ledger()
@@ -220,5 +241,6 @@ class PartitionCommitSink:
         ledger["pending"] = []
         ledger["batch"] = ledger["batch"] + 1
         ledger["flushed"] = True
+        ledger.pop("rejects", None)
         self.storage.write_json(self._ledger_uri(ledger["batch"]), ledger)
         return ready

@@ -147,3 +147,27 @@ def test_event_time_truncates_toward_zero(spark):
     df = spark.createDataFrame([(1617171790593,), (-1,), (-1500,), (None,), (9223372036854775807,)], "ms bigint")
     got = [r[0] for r in df.select(epoch_seconds(F.col("ms"))).collect()]
     assert got == [1617171790, 0, -1, None, None]
+
+
+def brute_force_fields(payload: bytes):
+    obj, _ = json.JSONDecoder().raw_decode(payload.decode("utf-8", errors="replace").lstrip(_WS))
+    names = D.AD_EVENT.names
+    missing = [n for n in names if n not in obj]
+    nulls = [n for n in names if n in obj and obj[n] is None]
+    return missing, nulls, len(set(obj) - set(names))
+
+
+def test_missing_fields_match_brute_force(spark, data_root):
+    tables = f"{data_root}/odd"
+    rows = D.missing_fields(D.decoded_only(D.decode_tolerant(decoding.ad_messages(spark, tables))))
+    bad = []
+    for r in rows.select("value", "missing", "null_fields", "unknown").collect():
+        want = brute_force_fields(r["value"])
+        if (r["missing"], r["null_fields"], r["unknown"]) != want:
+            bad.append((r["value"][:100], r["missing"], r["null_fields"], r["unknown"], want))
+    assert not bad, bad[:5]
+
+
+def test_decoding_stays_in_the_jvm(spark, data_root):
+    plan = decoding.decode_audit(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "ArrowEval" not in plan
