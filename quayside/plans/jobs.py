@@ -134,6 +134,14 @@ def land_ad_topic(spark: SparkSession, log_path: str, run: LandingRun, *, topic:
     storage = Storage(spark)
     storage.check_scheme(run.location)
     if run.table:
+        # The stream's source definition lives in the catalog beside the table;
+        # a matching stored definition is reused, a conflicting one refused.
+        spec = {"connector": "capture", "path": log_path, "topic": topic, "format": "json",
+                "json.ignore-parse-errors": "true", "json.fail-on-missing-field": "false",
+                **{k: v for k, v in (source_options or {}).items()}}
+        if group_id:
+            spec["group.id"] = group_id
+        catalog.ensure_source_definition(spark, f"{run.table}_src", spec, f"{run.state_dir}/source_definition")
         catalog.create_partitioned_table(spark, run.table, AD_TABLE_DDL, MINUTE, run.location,
                                          {"partition.time-extractor.timestamp-pattern": "$logday $h:$m:00",
                                           "sink.partition-commit.delay": "1 min"})

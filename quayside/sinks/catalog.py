@@ -66,7 +66,8 @@ class SourceDefinitionConflict(ValueError):
 SOURCE_PROPERTY_PREFIX = "quayside.source."
 
 
-def ensure_source_definition(spark: SparkSession, table: str, options: dict[str, str]) -> str:
+def ensure_source_definition(spark: SparkSession, table: str, options: dict[str, str],
+                             location: str | None = None) -> str:
     """Store a stream source definition in the catalog, or reuse a matching one.
 
     The definition is an empty table whose properties hold the source options
@@ -83,5 +84,6 @@ def ensure_source_definition(spark: SparkSession, table: str, options: dict[str,
             raise SourceDefinitionConflict(f"{table} is defined with {stored}, not {safe}")
         return "reused"
     props = ", ".join(f"{sql_string(SOURCE_PROPERTY_PREFIX + k)} = {sql_string(v)}" for k, v in sorted(safe.items()))
-    spark.sql(f"CREATE TABLE {quote_ident(table)} (value BINARY) USING parquet TBLPROPERTIES ({props})")
+    where = f" LOCATION {sql_string(location)}" if location else ""
+    spark.sql(f"CREATE TABLE {quote_ident(table)} (value BINARY) USING parquet{where} TBLPROPERTIES ({props})")
     return "created"

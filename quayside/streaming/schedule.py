@@ -95,8 +95,12 @@ def first_batch_above(thresholds: DataFrame, watermarks: DataFrame, key: list[st
     probes = thresholds.select(F.col(value).alias("_v"), F.lit(1).alias("_kind"),
                                F.lit(None).cast("bigint").alias("_b"), *key)
     merged = points.unionByName(probes)
-    w = Window.orderBy("_v", "_kind", "_b").rowsBetween(0, Window.unboundedFollowing)
-    merged = merged.withColumn("_above", F.first("_b", ignorenulls=True).over(w))
+    # Walk the merged rows in descending order with a running frame (linear;
+    # a frame reaching to the end would be recomputed per row).  The last point
+    # seen before a threshold is the smallest value above it, earliest batch first.
+    w = Window.orderBy(F.col("_v").desc(), F.col("_kind").desc(), F.col("_b").desc()) \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    merged = merged.withColumn("_above", F.last("_b", ignorenulls=True).over(w))
     return merged.where(F.col("_kind") == 1).select(*key, "_above")
 
 
