@@ -76,7 +76,7 @@ def partition_time(spark: SparkSession, tables_dir: str) -> DataFrame:
                         partition_start_time(F.col("partition_values")).alias("start_time"))
 
 
-# Reference SQL (DuckDB) over the same tables, registered as views by name.
+# The same reports as DuckDB SQL over the same tables (registered as views by name), for tests.
 PARTITION_TIME_SQL = r"""
 SELECT DISTINCT table_name, partition_values,
   CASE WHEN len(partition_values) IN (2, 3)

@@ -133,7 +133,7 @@ def partition_reconcile(spark: SparkSession, tables_dir: str,
     return both.select("table_name", "location", status.alias("status"))
 
 
-# Reference SQL (DuckDB) over the same tables, registered as views by name.
+# The same reports as DuckDB SQL over the same tables (registered as views by name), for tests.
 _KEYS_SQL = """(SELECT *, string_split(object_key, '/') AS segs,
   ends_with(object_key, '.parquet')
   AND NOT coalesce(list_bool_or(list_transform(string_split(object_key, '/')[3:],
