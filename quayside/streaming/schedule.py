@@ -6,9 +6,9 @@ given each stored row's batch, so that they can be audited (which partition
 committed when, which rows came late) and so that the incremental sink and
 the replay can be checked against each other.
 
-Rows are only ever grouped by a key.  The tables that are ordered as a whole
-hold one row per micro-batch or per output partition; their size follows the
-time span of the stream and its trigger interval, not the number of messages.
+Rows are only ever grouped by a key.  Prefix scans over the one-row-per-batch
+tables run per chunk of a day's batches, and only a one-row-per-chunk (per day)
+table is ever ordered as a whole.
 """
 
 from __future__ import annotations
@@ -35,11 +35,30 @@ def assign_batches(rows: DataFrame, arrival: str = "arrival_time", origin: dt.da
     return rows.withColumn("batch", idx).withColumn("batch_start", window_start(F.col("batch"), origin, seconds))
 
 
+# Prefix scans over per-batch tables run in chunks of this many batches (one
+# day of 10-second batches); only a one-row-per-chunk table is ordered whole.
+SCAN_CHUNK_BATCHES = 8640
+SCAN_CHUNK_SECONDS = 86400
+
+
 def running_max(table: DataFrame, order: str, value: str, out: str, inclusive: bool = True) -> DataFrame:
-    """Prefix maximum of ``value`` in ``order``, over a one-row-per-batch table."""
+    """Prefix maximum of ``value`` in ``order`` (an integer batch index), scanned in two levels.
+
+    Each chunk of consecutive batches runs its own window; the maxima of the
+    earlier chunks come from a one-row-per-chunk table and are merged in.
+    """
+    chunked = table.withColumn("_chunk", F.floor(F.col(order) / F.lit(SCAN_CHUNK_BATCHES)))
     frame = (Window.unboundedPreceding, 0 if inclusive else -1)
-    w = Window.orderBy(order).rowsBetween(*frame)
-    return table.withColumn(out, F.max(value).over(w))
+    local = F.max(value).over(Window.partitionBy("_chunk").orderBy(order).rowsBetween(*frame))
+    per_chunk = chunked.groupBy("_chunk").agg(F.max(value).alias("_chunk_max"))
+    earlier = per_chunk.select(
+        "_chunk",
+        F.max("_chunk_max").over(Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+    )
+    # One row per chunk of batches: bounded by the stream's time span in days.
+    scanned = chunked.withColumn("_local", local).join(F.broadcast(earlier), "_chunk", "left")
+    return scanned.withColumn(out, F.greatest(F.col("_local"), F.col("_before"))) \
+        .drop("_chunk", "_local", "_before")
 
 
 def source_watermarks(stored: DataFrame, batches: DataFrame, source: str = "kafka_partition",
@@ -94,14 +113,22 @@ def first_batch_above(thresholds: DataFrame, watermarks: DataFrame, key: list[st
     )
     probes = thresholds.select(F.col(value).alias("_v"), F.lit(1).alias("_kind"),
                                F.lit(None).cast("bigint").alias("_b"), *key)
-    merged = points.unionByName(probes)
-    # Walk the merged rows in descending order with a running frame (linear;
-    # a frame reaching to the end would be recomputed per row).  The last point
-    # seen before a threshold is the smallest value above it, earliest batch first.
-    w = Window.orderBy(F.col("_v").desc(), F.col("_kind").desc(), F.col("_b").desc()) \
+    merged = points.unionByName(probes).withColumn(
+        "_chunk", F.floor(F.unix_seconds(F.col("_v")) / F.lit(SCAN_CHUNK_SECONDS)))
+    # Within a chunk (one day of values), walk the rows in descending order with
+    # a running frame: the last point seen before a threshold is the smallest
+    # value above it, earliest batch first.
+    w = Window.partitionBy("_chunk").orderBy(F.col("_v").desc(), F.col("_kind").desc(), F.col("_b").desc()) \
         .rowsBetween(Window.unboundedPreceding, 0)
-    merged = merged.withColumn("_above", F.last("_b", ignorenulls=True).over(w))
-    return merged.where(F.col("_kind") == 1).select(*key, "_above")
+    merged = merged.withColumn("_local", F.last("_b", ignorenulls=True).over(w))
+    # Thresholds with no point above them in their own chunk take the first
+    # point of the nearest later chunk, from a one-row-per-chunk table.
+    chunks = merged.groupBy("_chunk").agg(
+        F.min(F.when(F.col("_kind") == 0, F.struct(F.col("_v"), F.col("_b")))).alias("_first"))
+    later = chunks.select("_chunk", F.last(F.col("_first._b"), ignorenulls=True).over(
+        Window.orderBy(F.col("_chunk").desc()).rowsBetween(Window.unboundedPreceding, -1)).alias("_next"))
+    probes_out = merged.where(F.col("_kind") == 1).join(F.broadcast(later), "_chunk", "left")
+    return probes_out.select(*key, F.coalesce(F.col("_local"), F.col("_next")).alias("_above"))
 
 
 def commit_schedule(rows: DataFrame, watermarks: DataFrame, part_cols: list[str], start: str,
