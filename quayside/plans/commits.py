@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.plans.decoding import classified_ads, stored_ads, strict_devices, device_messages
+from quayside.plans.decoding import classified_ads, strict_devices, device_messages
 from quayside.streaming.schedule import (
     BATCH_ORIGIN, BATCH_SECONDS, assign_batches, commit_schedule, global_watermarks, source_watermarks,
 )
-from quayside.functions.times import window_start
+from quayside.functions.times import minute_values, utc_wallclock, window_start
+from quayside.session import shared_root
 
 MINUTE_PARTITION = ["logday", "h", "m"]
 HOUR_PARTITION = ["logday", "h"]
@@ -30,36 +31,55 @@ def _floor_start(seconds_col: str, unit: int) -> F.Column:
     return F.timestamp_seconds(s - F.pmod(s, F.lit(unit)))
 
 
-def ad_batches(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+# Columns the replay reports need from each classified ad message.
+_REPLAY_COLUMNS = ["source_partition", "source_offset", "kafka_partition", "arrival_time", "fate", "reason",
+                   "event_seconds", "event_time", "logday", "h", "m", "batch", "batch_start", "partition_start"]
+
+
+def _replayed_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ad message, decoded once, narrowed to what the replays need, and checkpointed.
+
+    The reports branch several ways over the same messages; a reliable
+    checkpoint in the shared folder keeps them from decoding the payloads
+    again for each branch.
+    """
+    shared_root(spark)
+    rows = classified_ads(spark, tables_dir)
+    rows = rows.select("*", *minute_values(utc_wallclock(F.col("event_seconds"))))
+    rows = assign_batches(rows).withColumn("partition_start", _floor_start("event_seconds", 60))
+    return rows.select(*_REPLAY_COLUMNS).checkpoint(eager=True)
+
+
+def ad_batches(spark: SparkSession, tables_dir: str, rows: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(every classified ad message with its batch, the list of batches)."""
-    msgs = assign_batches(classified_ads(spark, tables_dir))
+    msgs = rows if rows is not None else _replayed_ads(spark, tables_dir)
     batches = msgs.select("batch", "batch_start").distinct()
     return msgs, batches
 
 
-def stored_ads_batched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return assign_batches(stored_ads(spark, tables_dir)).withColumn(
-        "partition_start", _floor_start("event_seconds", 60))
+def stored_ads_batched(spark: SparkSession, tables_dir: str, rows: DataFrame | None = None) -> DataFrame:
+    msgs = rows if rows is not None else _replayed_ads(spark, tables_dir)
+    return msgs.where(F.col("fate") == "stored")
 
 
 def watermark_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch: stored rows and the watermark (5 s behind the slowest delivering partition)."""
-    _, batches = ad_batches(spark, tables_dir)
-    wm = source_watermarks(stored_ads_batched(spark, tables_dir), batches)
+    msgs, batches = ad_batches(spark, tables_dir)
+    wm = source_watermarks(stored_ads_batched(spark, tables_dir, msgs), batches)
     return wm.select("batch_start", "stored", "watermark")
 
 
 def global_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch: stored rows and the single global watermark (5 s behind the latest event)."""
-    _, batches = ad_batches(spark, tables_dir)
-    wm = global_watermarks(stored_ads_batched(spark, tables_dir), batches)
+    msgs, batches = ad_batches(spark, tables_dir)
+    wm = global_watermarks(stored_ads_batched(spark, tables_dir, msgs), batches)
     return wm.select("batch_start", "stored", "watermark")
 
 
-def ad_commit_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ad_commit_schedule(spark: SparkSession, tables_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Per minute partition of the ad table: first commit batch, commits and row counts."""
-    _, batches = ad_batches(spark, tables_dir)
-    rows = stored_ads_batched(spark, tables_dir)
+    msgs, batches = ad_batches(spark, tables_dir, rows)
+    rows = stored_ads_batched(spark, tables_dir, msgs)
     wm = source_watermarks(rows, batches)
     return _schedule(rows, wm, "partition_start", MINUTE_PARTITION, MINUTE_COMMIT_DELAY_SECONDS)
 
@@ -77,8 +97,9 @@ def partition_commit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored ad rows delivered after their partition's first commit; kept, and committed again."""
-    rows = stored_ads_batched(spark, tables_dir)
-    s = ad_commit_schedule(spark, tables_dir).where(F.col("first_batch").isNotNull())
+    msgs = _replayed_ads(spark, tables_dir)
+    rows = stored_ads_batched(spark, tables_dir, msgs)
+    s = ad_commit_schedule(spark, tables_dir, msgs).where(F.col("first_batch").isNotNull())
     late = rows.join(s.select(*MINUTE_PARTITION, "first_batch", "first_commit"), MINUTE_PARTITION) \
         .where(F.col("batch") > F.col("first_batch"))
     return late.select("source_partition", "source_offset", *MINUTE_PARTITION, "batch_start", "first_commit")
@@ -121,3 +142,25 @@ def success_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hour of the device path: rows, and the batch after which its _SUCCESS marker is written."""
     s = device_marker_schedule(spark, tables_dir)
     return s.select(*HOUR_PARTITION, "rows", F.col("first_commit").alias("first_marker"))
+
+
+def commit_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per minute partition: seconds from its start to its first registration, to tune the commit delay.
+
+    NULL for partitions that only a final flush publishes.  Together with the
+    lateness profile it shows what a shorter or longer delay would trade:
+    earlier visibility against more re-commits for late rows.
+    """
+    msgs = _replayed_ads(spark, tables_dir)
+    starts = stored_ads_batched(spark, tables_dir, msgs).groupBy(*MINUTE_PARTITION).agg(
+        F.min("partition_start").alias("partition_start"))
+    s = ad_commit_schedule(spark, tables_dir, msgs).join(starts, MINUTE_PARTITION)
+    lag = (F.unix_seconds(F.col("first_commit")) - F.unix_seconds(F.col("partition_start"))).cast("double")
+    return s.select(*MINUTE_PARTITION, "partition_start", "first_commit", lag.alias("commit_lag_seconds"),
+                    "commits", "rows")
+
+
+def reject_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per 10-second batch and reason: how many ad messages the table job rejected."""
+    rows = _replayed_ads(spark, tables_dir).where(F.col("fate") == "rejected")
+    return rows.groupBy("batch_start", "reason").agg(F.count(F.lit(1)).alias("rejected"))

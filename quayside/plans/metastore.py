@@ -88,3 +88,28 @@ SELECT DISTINCT table_name, partition_values,
                          '%Y-%m-%d %H:%M:%S') END AS start_time
 FROM partition_log
 """
+
+PARTITION_STATE_SQL = """
+WITH e AS (
+  SELECT *, row_number() OVER (PARTITION BY db_name, table_name, partition_values
+                               ORDER BY event_time, event_id) AS pos
+  FROM partition_log),
+d AS (SELECT db_name, table_name, partition_values,
+             max(pos) FILTER (WHERE event_type = 'DROP_PARTITION') AS last_drop
+      FROM e GROUP BY ALL),
+l AS (SELECT e.* FROM e JOIN d USING (db_name, table_name, partition_values)
+      WHERE d.last_drop IS NULL OR e.pos > d.last_drop),
+a AS (SELECT db_name, table_name, partition_values,
+             min(pos) FILTER (WHERE event_type = 'ADD_PARTITION') AS first_add
+      FROM l GROUP BY ALL),
+c AS (SELECT l.*, a.first_add FROM l JOIN a USING (db_name, table_name, partition_values)
+      WHERE a.first_add IS NOT NULL AND l.pos >= a.first_add
+        AND (l.pos = a.first_add OR l.event_type = 'ALTER_PARTITION')),
+r AS (SELECT *, row_number() OVER (PARTITION BY db_name, table_name, partition_values ORDER BY pos DESC) AS rn
+      FROM c)
+SELECT r.db_name, r.table_name, r.partition_values, r.location, f.event_time AS added_at,
+       r.event_id AS last_event_id
+FROM r JOIN c AS f ON f.db_name = r.db_name AND f.table_name = r.table_name
+                  AND f.partition_values = r.partition_values AND f.pos = f.first_add
+WHERE r.rn = 1
+"""

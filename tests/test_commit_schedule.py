@@ -72,3 +72,23 @@ def test_schedule_matches_simulation(spark, data_root, folder):
         assert r["rows"] == total[part]
     pending = {(r["logday"], r["h"], r["m"]) for r in commits.flush_pending(spark, tables).collect()}
     assert pending == set(total) - set(first)
+
+
+def test_reject_reasons_and_commit_lag_agree_with_other_reports(spark, data_root):
+    from quayside.plans import decoding
+
+    tables = f"{data_root}/sf0.001"
+    by_reason = {}
+    for r in commits.reject_reasons(spark, tables).collect():
+        by_reason[r["reason"]] = by_reason.get(r["reason"], 0) + r["rejected"]
+    want = {}
+    for r in decoding.decode_rejects(spark, tables).collect():
+        want[r["reason"]] = want.get(r["reason"], 0) + 1
+    assert by_reason == want
+    lags = commits.commit_lag(spark, tables).collect()
+    committed = [r for r in lags if r["first_commit"] is not None]
+    # A partition commits only once the watermark exceeds its start plus one minute,
+    # and the watermark trails every event by five seconds.
+    assert all(r["commit_lag_seconds"] > 60 for r in committed)
+    assert {(r["logday"], r["h"], r["m"]) for r in lags if r["first_commit"] is None} == \
+        {(r["logday"], r["h"], r["m"]) for r in commits.flush_pending(spark, tables).collect()}
