@@ -8,7 +8,6 @@ truncated toward zero; anything else, or a value outside the type, is NULL.
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 # decimal(38,18) keeps 20 integer digits, enough for every BIGINT, and 18
 # fraction digits, so casting it to an integer type truncates toward zero.
