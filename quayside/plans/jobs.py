@@ -95,8 +95,8 @@ def ad_table_policy(table: str | None) -> CommitPolicy:
 class GroupOffsetLog:
     """Consumer-group offsets committed after each durably written batch.
 
-    Kept as small JSON files beside the job's state, one per batch: for every
-    partition read in the batch, the offset after its last message.  They serve
+    Kept as small JSON files beside the job's state, one per batch, each holding
+    for every partition read so far the offset after its last consumed message.  They serve
     monitoring and migration; the checkpoint alone decides where a restart resumes.
     """
 
@@ -107,17 +107,19 @@ class GroupOffsetLog:
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         ends = batch.groupBy("topic", "kafka_partition").agg((F.max("kafka_offset") + 1).alias("o")).collect()
-        previous = self.latest()
-        value = {f"{r['topic']}|{r['kafka_partition']}": max(int(r["o"]), previous.get(f"{r['topic']}|{r['kafka_partition']}", 0))
-                 for r in ends}
-        self.storage.write_json(f"{self.dir}/{batch_id:012d}.json", {"group_id": self.group_id, "offsets": value})
+        # Each record is cumulative (every partition seen so far), and offsets never decrease.
+        offsets = self.latest()
+        for r in ends:
+            k = f"{r['topic']}|{r['kafka_partition']}"
+            offsets[k] = max(int(r["o"]), offsets.get(k, 0))
+        self.storage.write_json(f"{self.dir}/{batch_id:012d}.json", {"group_id": self.group_id, "offsets": offsets})
 
     def latest(self) -> dict[str, int]:
-        out: dict[str, int] = {}
-        for name in sorted(n for n in self.storage.list_dir(self.dir) if n.endswith(".json") and not n.startswith(".")):
-            for k, v in self.storage.read_json(f"{self.dir}/{name}")["offsets"].items():
-                out[k] = max(out.get(k, 0), v)
-        return out
+        """The group's committed offsets: the newest record, which holds every partition."""
+        names = sorted(n for n in self.storage.list_dir(self.dir) if n.endswith(".json") and not n.startswith("."))
+        if not names:
+            return {}
+        return dict(self.storage.read_json(f"{self.dir}/{names[-1]}")["offsets"])
 
 
 def land_ad_topic(spark: SparkSession, log_path: str, run: LandingRun, *, topic: str = AD_TOPIC,

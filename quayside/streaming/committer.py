@@ -93,19 +93,33 @@ class PartitionCommitSink:
         self.query_id = query_id
         self.storage = Storage(spark)
         self.fail_after = fail_after  # test hook: raise after the named step
+        self._last: dict | None = None  # ledger of the last batch this process completed
 
     # -- ledger ---------------------------------------------------------------
-    def _ledger_uri(self, batch_id: int) -> str:
-        return f"{self.state_dir}/ledger/{batch_id:012d}.json"
+    def _ledger_uri(self, batch_id: int, seq: int = 0) -> str:
+        """Ledger record ``seq`` of a batch: 0 is written by the batch, later ones by flushes."""
+        return f"{self.state_dir}/ledger/{batch_id:012d}-{seq:04d}.json"
+
+    def _ledger_ids(self) -> list[tuple[int, int]]:
+        out = []
+        for n in self.storage.list_dir(f"{self.state_dir}/ledger"):
+            if n.endswith(".json") and not n.startswith("."):
+                batch, seq = n[:-5].split("-")
+                out.append((int(batch), int(seq)))
+        return sorted(out)
 
     def last_ledger(self, before: int | None = None) -> dict:
-        names = [n for n in self.storage.list_dir(f"{self.state_dir}/ledger") if n.endswith(".json") and not n.startswith(".")]
-        ids = sorted(int(n[:-5]) for n in names)
-        if before is not None:
-            ids = [i for i in ids if i < before]
+        """The latest ledger record of the batches before ``before``.
+
+        The folder is listed only on the first batch after a start; later
+        batches use the record this process just wrote.
+        """
+        if self._last is not None and (before is None or self._last["batch"] == before - 1):
+            return self._last
+        ids = [i for i in self._ledger_ids() if before is None or i[0] < before]
         if not ids:
-            return {"batch": -1, "watermark": None, "source_max": {}, "pending": []}
-        return self.storage.read_json(self._ledger_uri(ids[-1]))
+            return {"batch": -1, "seq": 0, "watermark": None, "source_max": {}, "pending": []}
+        return self.storage.read_json(self._ledger_uri(*ids[-1]))
 
     def current_root(self) -> str:
         """Where new files go: the table root, or the root batch compaction last moved it to."""
@@ -221,26 +235,25 @@ class PartitionCommitSink:
         self._maybe_fail("commit", batch_id)
         t_commit = time.monotonic()
         new["batch"] = batch_id
+        new["seq"] = 0
         new.update(extra or {})
         new["committed_at"] = dt.datetime.now(dt.timezone.utc).isoformat()
         self.storage.write_json(self._ledger_uri(batch_id), new)
+        self._last = new
         log.info("batch %d: write %.1fs decide %.1fs commit %.1fs (%d partitions ready)",
                  batch_id, t_publish - clock, t_decide - t_publish, t_commit - t_decide, len(ready))
         return ready
 
     def ledgers(self) -> list[dict]:
-        names = sorted(n for n in self.storage.list_dir(f"{self.state_dir}/ledger") if n.endswith(".json")
-                       and not n.startswith("."))
-        return [self.storage.read_json(f"{self.state_dir}/ledger/{n}") for n in names]
+        return [self.storage.read_json(self._ledger_uri(*i)) for i in self._ledger_ids()]
 
     def flush(self) -> list[list[str]]:
         """Commit every pending partition, whatever the watermark; a second flush commits nothing."""
         ledger = self.last_ledger()
         ready = [p[:-1] for p in ledger["pending"]]
         self._commit(ready)
-        ledger["pending"] = []
-        ledger["batch"] = ledger["batch"] + 1
-        ledger["flushed"] = True
+        ledger = dict(ledger, pending=[], flushed=True, seq=ledger.get("seq", 0) + 1)
         ledger.pop("rejects", None)
-        self.storage.write_json(self._ledger_uri(ledger["batch"]), ledger)
+        self.storage.write_json(self._ledger_uri(ledger["batch"], ledger["seq"]), ledger)
+        self._last = ledger
         return ready

@@ -83,3 +83,24 @@ def test_stream_restart_after_crash_equals_clean_run(spark, step):
     assert a == b and len(a) == 6
     rejects = jobs.rejects_of(spark, crashed).collect()
     assert [r["reason"] for r in rejects] == ["undecodable"]
+
+
+def test_restart_after_flush_with_appended_capture(spark):
+    full = tempfile.mkdtemp(prefix="capture-")
+    write_capture(spark, full)
+    clean = jobs.LandingRun.fresh(spark, "clean")
+    jobs.land_ad_topic(spark, full, clean, max_files_per_trigger=1)
+
+    growing = tempfile.mkdtemp(prefix="capture-")
+    later = tempfile.mkdtemp(prefix="capture-later-")
+    write_capture(spark, later)
+    for i in range(3):
+        os.rename(f"{later}/batch-{i}.parquet", f"{growing}/batch-{i}.parquet")
+    run = jobs.LandingRun.fresh(spark, "growing")
+    jobs.land_ad_topic(spark, growing, run, max_files_per_trigger=1)
+    for i in range(3, len(BATCHES)):
+        os.rename(f"{later}/batch-{i}.parquet", f"{growing}/batch-{i}.parquet")
+    jobs.land_ad_topic(spark, growing, run, max_files_per_trigger=1)
+    a = sorted(tuple(r) for r in jobs.read_ad_table(spark, clean.table).collect())
+    b = sorted(tuple(r) for r in jobs.read_ad_table(spark, run.table).collect())
+    assert a == b and len(b) == 6
