@@ -247,10 +247,10 @@ def job_group_migration(spark: SparkSession, tables_dir: str, group_id: str = "a
 
 
 def job_hive_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The table job killed after staging, after publishing and after committing, restarted each time."""
+    """The table job killed after its files landed, after the write was recorded, and after registering."""
     run = LandingRun.fresh(spark, "ads_minute")
     path = _path(tables_dir, "ad_feed")
-    for step in ("write", "commit"):
+    for step in ("files", "write", "commit"):
         try:
             land_ad_topic(spark, path, run, fail_after=step, flush=False)
         except Exception:
@@ -375,7 +375,7 @@ def job_path_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The path job killed after each step of a batch and restarted; equals one uninterrupted run."""
     run = LandingRun.fresh(spark, "devices_hourly", table=False)
     path = _path(tables_dir, "device_feed")
-    for step in ("write", "commit"):
+    for step in ("files", "write", "commit"):
         try:
             land_device_topic(spark, path, run, fail_after=step, flush=False)
         except Exception:

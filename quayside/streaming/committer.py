@@ -5,9 +5,11 @@ and ``insertInto`` registers partitions as soon as files land.  This sink runs
 inside ``foreachBatch`` and, for batch ``n``:
 
 1. **Intent** - records that batch ``n`` is about to write, with the time.  If
-   an intent for ``n`` already exists, an earlier attempt crashed after its
-   write may have committed: the data files it created (modified after that
-   intent) are found with a Spark scan of file metadata and removed.
+   an earlier attempt recorded that it finished writing ``n``, its files are
+   kept and the write is skipped (the replay delivers the same rows).  If it
+   only recorded its intent, a crash may have come after Spark committed the
+   files but before that record: the data files modified since the intent are
+   found with a Spark scan of file metadata and hidden.
 2. **Write** - appends the batch's rows under the table location, hash-
    partitioned on the partition columns so each partition receives one file
    per ~128 MB.  Spark's commit protocol makes the files appear together and
@@ -162,9 +164,16 @@ class PartitionCommitSink:
         for r in files:
             self.storage.hide(r["path"])
 
+    def _written_uri(self, batch_id: int) -> str:
+        return f"{self.state_dir}/written/{batch_id:012d}.json"
+
     def _write(self, rows: DataFrame, batch_id: int) -> None:
         pol = self.policy
         cols = pol.partition_cols
+        if self.storage.exists(self._written_uri(batch_id)):
+            # An earlier attempt finished writing this batch (Spark commits a
+            # write as a whole); a replay delivers the same rows, so keep them.
+            return
         self._recover(batch_id)
         attempt = uuid.uuid4().hex[:12]
         self.storage.write_json(f"{self.state_dir}/intents/{batch_id:012d}-{attempt}.json",
@@ -180,6 +189,8 @@ class PartitionCommitSink:
          .option("maxRecordsPerFile", pol.rows_per_file)
          .partitionBy(*cols)
          .parquet(self.current_root()))
+        self._maybe_fail("files", batch_id)
+        self.storage.write_json(self._written_uri(batch_id), {"batch": batch_id})
 
     def _decide(self, rows: DataFrame, ledger: dict) -> tuple[dict, list[list[str]]]:
         pol = self.policy

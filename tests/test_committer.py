@@ -68,7 +68,7 @@ def test_timeline_batch_by_batch(spark):
     assert sink.flush() == []
 
 
-@pytest.mark.parametrize("step", ["write", "commit"])
+@pytest.mark.parametrize("step", ["files", "write", "commit"])
 def test_stream_restart_after_crash_equals_clean_run(spark, step):
     folder = tempfile.mkdtemp(prefix="capture-")
     write_capture(spark, folder)
@@ -81,6 +81,8 @@ def test_stream_restart_after_crash_equals_clean_run(spark, step):
     a = sorted(tuple(r) for r in jobs.read_ad_table(spark, clean.table).collect())
     b = sorted(tuple(r) for r in jobs.read_ad_table(spark, crashed.table).collect())
     assert a == b and len(a) == 6
+    hidden = [f for _, _, fs in os.walk(crashed.location) for f in fs if f.endswith(".superseded")]
+    assert bool(hidden) == (step == "files")
     rejects = jobs.rejects_of(spark, crashed).collect()
     assert [r["reason"] for r in rejects] == ["undecodable"]
 
