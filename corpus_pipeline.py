@@ -20,13 +20,13 @@ TOXIC_FROM = 0.3
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that the toxicity model, trained on all labels, scores below the threshold."""
     model = toxicity.train_toxicity(docs, read_table(spark, tables_dir, "labels"), F.lit(True))
-    return toxicity.score_toxicity(docs, model).where(F.col("toxicity") < TOXIC_FROM).drop("toxicity")
+    return toxicity.score_toxicity(docs, model, name="_toxicity").where(F.col("_toxicity") < TOXIC_FROM).drop("_toxicity")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group, the one with the smallest id."""
     groups = simhash.near_duplicates(spark, docs, shingle=3, max_bits=2)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace every secret in the texts by a mark."""
     found = secret_ledger.scan_versions(spark, docs, "doc_id", run_dir(spark, "secret-ledger"))
-    return secret_ledger.redacted(docs, found, "doc_id").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return secret_ledger.redacted(docs, found).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

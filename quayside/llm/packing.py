@@ -28,7 +28,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 END_OF_TEXT = "<|endoftext|>"
 AXES = 3
 BITS = 16
-PIECES = ("{key} long, start long, length long, ids_crc32 long, doc_tokens long, "
+PIECES = ("{key} string, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, ids binary")
 
 
@@ -109,7 +109,7 @@ class _Packer:
     def __init__(self, length: int, first_id: int) -> None:
         self.length, self.next_id, self.used, self.open = length, first_id, 0, []
 
-    def add(self, key: int, ids: bytes) -> Iterator[tuple]:
+    def add(self, key: str | None, ids: bytes) -> Iterator[tuple]:
         total, at = len(ids) // 4, 0
         while at < total:
             size = min(total - at, self.length - self.used)
@@ -154,7 +154,7 @@ def pack(spark: SparkSession, docs: DataFrame, vocabulary: bytes, key: str = "do
     id 0 alone.  Repeated documents are packed as often as they occur.
     """
     ranks = spark.sparkContext.broadcast(vocabulary)
-    ordered = curve_order(docs.select(F.col(key).cast("long").alias(key), text), text)
+    ordered = curve_order(docs.select(F.col(key).cast("string").alias(key), text), text)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = ordered.repartitionByRange(parts, "curve", key).sortWithinPartitions("curve", key)
     columns = PIECES.format(key=key)
@@ -180,7 +180,8 @@ def pack(spark: SparkSession, docs: DataFrame, vocabulary: bytes, key: str = "do
             yield table(rows)
         yield table(list(packer.finish()))
 
-    return ordered.drop("curve").mapInPandas(fill, columns if with_ids else columns.replace(", ids binary", ""))
+    packed = ordered.drop("curve").mapInPandas(fill, columns if with_ids else columns.replace(", ids binary", ""))
+    return packed.withColumn(key, F.col(key).cast(docs.schema[key].dataType))
 
 
 def read_vocabulary(folder: str | None = None) -> bytes:

@@ -138,10 +138,14 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, key: str = "doc_id", te
 
     A byte is removed when a string of ``length`` bytes around it also starts
     earlier in the corpus, judged on the unchanged input.  Keys must be unique
-    integers.  Null and empty texts have no bytes, and texts shorter than
-    ``length`` stay whole.
+    integers; documents without a key stay whole and are compared with none.
+    Null and empty texts have no bytes, and texts shorter than ``length`` stay whole.
     """
     docs = docs.select(F.col(key).cast("long").alias(key), text)
+    body = F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8")
+    nameless = docs.where(F.col(key).isNull()).select(key, F.length(body).cast("long").alias("n_bytes"), body.alias("kept"),
+                                                      F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"))
+    docs = docs.where(F.col(key).isNotNull())
     cuts = repeated_windows(spark, docs, key, text, length).groupBy(key).agg(F.collect_list(F.struct("start", "count")).alias("cuts"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -158,7 +162,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, key: str = "doc_id", te
                 rows.append((k, len(raw), raw[~gone].tobytes(), int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())))
             yield pd.DataFrame(rows, columns=[key, "n_bytes", "kept", "n_removed", "n_spans"])
 
-    return docs.join(cuts, key, "left").mapInPandas(cut, f"{key} long, n_bytes long, kept binary, n_removed long, n_spans long")
+    return docs.join(cuts, key, "left").mapInPandas(
+        cut, f"{key} long, n_bytes long, kept binary, n_removed long, n_spans long").unionByName(nameless)
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

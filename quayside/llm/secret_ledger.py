@@ -79,19 +79,20 @@ def scan_versions(spark: SparkSession, versions: DataFrame, key: str, ledger_pat
 
     ``secrets`` lists spans (start, rank, kind, end, rule) in code points,
     ordered by start and then by the rules' order; it is empty where nothing
-    was found.  A null text counts as empty.  Repeated texts are scanned once.
-    Each ``key`` must identify one version.  The ledger at ``ledger_path`` is
-    created when missing and only ever appended to.
+    was found.  A null text counts as empty.  Repeated texts are scanned once,
+    and every row gets its result, whatever its key.  The ledger at
+    ``ledger_path`` is created when missing and only ever appended to.
     """
     rules = rules or RULES
     text = F.coalesce("text", F.lit(""))
     hashed = versions.select(F.col(key).alias("_key"), text.alias("text"), F.sha2(text, 256).alias("blob"))
     current = F.array(*[F.lit(r.key) for r in rules])
     known = _ledger(spark, ledger_path).groupBy("blob").agg(F.flatten(F.collect_list("scanned")).alias("seen"))
-    due = (hashed.groupBy("blob").agg(F.min("_key").alias("_key")).join(known, "blob", "left")
-           .select("blob", "_key", F.array_except(current, F.coalesce("seen", F.array())).alias("pending"))
+    due = (hashed.select("blob").distinct().join(known, "blob", "left")
+           .select("blob", F.array_except(current, F.coalesce("seen", F.array())).alias("pending"))
            .where(F.size("pending") > 0))
-    found = _scan(hashed.join(due, ["blob", "_key"]), rules)
+    texts = hashed.groupBy("blob").agg(F.any_value("text").alias("text"))
+    found = _scan(texts.join(due, "blob"), rules)
     entries = due.join(found, "blob", "left").select(
         "blob", F.col("pending").alias("scanned"), F.coalesce("found", F.array()).alias("found"))
     entries.write.mode("append").parquet(ledger_path)
@@ -103,20 +104,22 @@ def scan_versions(spark: SparkSession, versions: DataFrame, key: str, ledger_pat
             .select(F.col("_key").alias(key), "blob", F.coalesce(F.sort_array(live), F.array()).alias("secrets")))
 
 
-def redacted(docs: DataFrame, secrets: DataFrame, key: str, mark: str = "[secret]") -> DataFrame:
+def redacted(docs: DataFrame, scanned: DataFrame, mark: str = "[secret]") -> DataFrame:
     """Replace every secret span of ``text`` by ``mark``; overlapping spans become one mark.
 
-    Documents without findings keep their text unchanged, null included.
+    ``scanned`` comes from :func:`scan_versions` and is matched by content, so
+    every copy of a text is redacted.  Texts without findings stay unchanged.
     """
     merged = F.expr("""
-        aggregate(secrets, struct(CAST(0 AS BIGINT) AS at, CAST('' AS STRING) AS out), (a, s) ->
+        aggregate(_secrets, struct(CAST(0 AS BIGINT) AS at, CAST('' AS STRING) AS out), (a, s) ->
             CASE WHEN s.end <= a.at THEN a
                  WHEN s.start < a.at THEN struct(s.end AS at, a.out AS out)
                  ELSE struct(s.end AS at, concat(a.out, substring(text, CAST(a.at + 1 AS INT),
                              CAST(s.start - a.at AS INT)), '%s') AS out) END,
             a -> concat(a.out, substring(text, CAST(a.at + 1 AS INT))))""" % mark.replace("'", "\\'"))
-    some = secrets.where(F.size("secrets") > 0).select(key, "secrets")
-    return docs.join(some, key, "left").withColumn("text", F.when(F.col("secrets").isNull(), F.col("text")).otherwise(merged)).drop("secrets")
+    some = scanned.where(F.size("secrets") > 0).groupBy(F.col("blob").alias("_blob")).agg(F.any_value("secrets").alias("_secrets"))
+    joined = docs.withColumn("_blob", F.sha2(F.coalesce("text", F.lit("")), 256)).join(some, "_blob", "left")
+    return joined.withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(merged)).select(docs.columns)
 
 
 def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
