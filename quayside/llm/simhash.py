@@ -65,6 +65,8 @@ def linked(values: DataFrame, max_bits: int = 2) -> DataFrame:
     """
     if max_bits not in (1, 2):
         raise ValueError("max_bits must be 1 or 2")
+    parts = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    values = values.repartition(parts, "fingerprint")  # a small table, about to grow 64-fold
     halves = values.select("fingerprint", F.expr("""
         explode(transform(sequence(0, 63), i -> struct(i AS bit,
             (CASE WHEN i < 32 THEN fingerprint & 4294967295L ELSE shiftrightunsigned(fingerprint, 32) END)

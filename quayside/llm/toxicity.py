@@ -10,7 +10,7 @@ Training runs in numpy on a bounded sample of labelled documents.
 from __future__ import annotations
 
 import re
-from collections import Counter
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -23,6 +23,7 @@ from quayside.session import read_table
 
 WORD = re.compile(r"\w+")
 PIECES = 1 << 16
+WORDS = 1 << 20
 SKETCH = 6
 CHUNK_CHARS = 1 << 20
 
@@ -36,21 +37,25 @@ def _piece_ids(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return ((code * np.uint32(2654435761)) >> np.uint32(16)).astype(np.int64), first
 
 
+def _word_ids(words: list[str]) -> np.ndarray:
+    return np.fromiter((zlib.crc32(w.encode()) % WORDS for w in words), np.int64, len(words))
+
+
 @dataclass
 class Lexicon:
     """How words and word pieces lean: smoothed log ratios of document frequencies, by class."""
 
-    words: dict[str, float]
+    words: np.ndarray
     pieces: np.ndarray
     sketch: np.ndarray = field(default_factory=lambda: np.random.default_rng(5).normal(size=(PIECES, SKETCH)).astype(np.float32))
 
     @classmethod
     def fit(cls, texts: list[list[str]], labels: np.ndarray, smoothing: float = 3.0) -> Lexicon:
-        df, pieces = (Counter(), Counter()), np.zeros((2, PIECES))
+        df, pieces = np.zeros((2, WORDS), np.float32), np.zeros((2, PIECES), np.float32)
         for words, label in zip(texts, labels):
             unique = list(set(words))
             if unique:
-                df[label].update(unique)
+                df[label, np.unique(_word_ids(unique))] += 1
                 pieces[label, np.unique(_piece_ids(unique)[0])] += 1
         n = np.maximum(np.bincount(labels, minlength=2), 1)
         rate = n[1] / n.sum()
@@ -61,16 +66,16 @@ class Lexicon:
             return np.log(share / (1 - share)) - np.log(rate / (1 - rate))
 
         if rate in (0.0, 1.0):
-            return cls({}, np.zeros(PIECES, np.float32))
-        common = {w for w, c in (df[0] + df[1]).items() if c > 2}
-        return cls({w: float(lean(df[1][w], df[0][w])) for w in common}, lean(pieces[1], pieces[0]).astype(np.float32))
+            return cls(np.zeros(WORDS, np.float32), np.zeros(PIECES, np.float32))
+        words = np.where(df.sum(0) > 2, lean(df[1], df[0]), 0)
+        return cls(words.astype(np.float32), lean(pieces[1], pieces[0]).astype(np.float32))
 
     def inputs(self, words: list[str]) -> np.ndarray:
         """One row of network inputs per word."""
         ids, first = _piece_ids(words)
         size = np.diff(np.append(first, len(ids)))[:, None]
         lean = self.pieces[ids]
-        whole = np.array([self.words.get(w, 0.0) for w in words], np.float32)
+        whole = self.words[_word_ids(words)]
         spelling = np.add.reduceat(self.sketch[ids], first) / np.sqrt(size)
         return np.column_stack([whole, np.maximum.reduceat(lean, first), np.minimum.reduceat(lean, first),
                                 np.add.reduceat(lean, first) / size[:, 0], 0.3 * spelling]).astype(np.float32)
@@ -201,7 +206,9 @@ class ToxicityModel:
         from toxic texts, ``per_text`` from clean ones.  Scores are shifted so that
         ``threshold`` is the best cut between the two.
         """
-        words, y = [WORD.findall((t or "").lower()) for t in texts], np.array(labels, np.int64)
+        known: dict[str, str] = {}
+        words = [[known.setdefault(w, w) for w in WORD.findall((t or "").lower())] for t in texts]
+        y = np.array(labels, np.int64)
         chosen = []
         for side in (0, 1):
             mine, other = range(side, len(y), 2), range(1 - side, len(y), 2)
