@@ -130,6 +130,14 @@ def require_event_time(decoded: DataFrame, millis_field: str) -> DataFrame:
 SENTINEL_VALUE = "error"
 
 
+def _variant_text(value: Column) -> Column:
+    """Text of a JSON scalar; numbers without exponent or trailing zeros."""
+    text = value.cast("string")
+    plain = F.coalesce(text.try_cast("decimal(38,19)").cast("string"), text.try_cast("decimal(38,0)").cast("string"), text)
+    short = F.when(plain.contains("."), F.regexp_replace(plain, "\\.?0+$", "")).otherwise(plain)
+    return F.when(F.schema_of_variant(value).rlike("^(DOUBLE|FLOAT|DECIMAL)"), short).otherwise(text)
+
+
 def decode_sentinel(env: DataFrame, schema: RecordSchema = DEVICE_RECORD, sentinel: str = SENTINEL_VALUE) -> DataFrame:
     """Every record decoded, failures replaced by the sentinel row; adds ``is_sentinel``.
 
@@ -148,10 +156,7 @@ def decode_sentinel(env: DataFrame, schema: RecordSchema = DEVICE_RECORD, sentin
     failed = (
         is_skipped_payload(F.col("text")) | raw.isNull() | raw.getField(CORRUPT).isNotNull() | nested
     )
-    cols = [
-        F.when(failed, F.lit(sentinel)).otherwise(raw.getField(n).cast("string")).alias(n)
-        for n in schema.names
-    ]
+    cols = [F.when(failed, F.lit(sentinel)).otherwise(_variant_text(raw.getField(n))).alias(n) for n in schema.names]
     return parsed.select("*", *cols, failed.alias("is_sentinel")).drop("_raw")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.paths import bucket_directory, bucket_label as raw_bucket_label
 from quayside.functions.text import is_valid_utf8, payload_text as text_of
-from quayside.functions.times import hour_values, minute_values, utc_wallclock, wallclock_to_instant, zone_wallclock
+from quayside.functions.times import hour_values, minute_values, utc_wallclock, zone_wallclock
 from quayside.operators import decode as D
 from quayside.operators.records import required_name
 from quayside.sources.capture import shard_records, topic_messages
@@ -115,7 +115,8 @@ def zone_partitions(spark: SparkSession, tables_dir: str, zone: str = "Asia/Shan
     rows = rows.withColumn("_local", local)
     return rows.select(
         "source_partition", "source_offset", *minute_values(F.col("_local")),
-        wallclock_to_instant(F.date_trunc("minute", F.col("_local")), zone).alias("partition_start"),
+        # Counted back from the event itself: a local minute that occurs twice a year has two starts.
+        F.timestamp_seconds(F.col("event_seconds") - F.second("_local")).alias("partition_start"),
     )
 
 

@@ -20,11 +20,13 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urllib.parse import urlparse
 
+from quayside.functions.sequence import sequence_after, sequence_key
 from quayside.functions.paths import MAX_DIRECTORY_BYTES, bucket_directory, fitting_path_value
 from quayside.functions.times import minute_values, hour_values, utc_wallclock
 from quayside.operators import decode as D
@@ -129,8 +131,8 @@ def land_ad_topic(spark: SparkSession, log_path: str, run: LandingRun, *, topic:
                   source_options: dict[str, str] | None = None) -> PartitionCommitSink:
     """Run the ad-topic table job until the log is consumed (or forever when continuous).
 
-    ``start_offsets`` (topic, kafka_partition, start_offset) applies on first
-    start only; afterwards the checkpoint decides.  Rejected messages are
+    ``start_offsets`` (topic, kafka_partition, start_offset) is saved on first
+    start and holds for the whole run; later values are ignored.  Rejected messages are
     written beside the table, one folder per batch.
     """
     storage = Storage(spark)
@@ -152,9 +154,11 @@ def land_ad_topic(spark: SparkSession, log_path: str, run: LandingRun, *, topic:
     rejects_dir = f"{run.state_dir}/rejects"
 
     log = topic_log(spark, log_path, topic, stream=True, max_files_per_trigger=max_files_per_trigger)
-    first_start = not storage.exists(f"{run.checkpoint}/offsets")
-    if start_offsets is not None and first_start:
-        starts = start_offsets.select("topic", "kafka_partition", "start_offset")
+    saved_starts = f"{run.state_dir}/start_offsets"
+    if start_offsets is not None and not storage.exists(f"{run.checkpoint}/offsets") and not storage.exists(f"{saved_starts}/_SUCCESS"):
+        start_offsets.select("topic", "kafka_partition", "start_offset").write.mode("overwrite").parquet(saved_starts)
+    if storage.exists(f"{saved_starts}/_SUCCESS"):
+        starts = spark.read.parquet(saved_starts)
         # One row per topic partition: bounded by the partition count.
         log = log.join(F.broadcast(starts), ["topic", "kafka_partition"]) \
             .where(F.col("kafka_offset") >= F.col("start_offset")).drop("start_offset")
@@ -170,7 +174,7 @@ def land_ad_topic(spark: SparkSession, log_path: str, run: LandingRun, *, topic:
             rejects = f"{rejects_dir}/batch={batch_id:012d}/attempt={uuid.uuid4().hex[:12]}"
             (rows.where(F.col("fate") == "rejected")
              .select("source_partition", "source_offset", "arrival_time", F.col("text").alias("payload"), "reason")
-             .coalesce(1).write.parquet(rejects))
+             .write.parquet(rejects))
             sink.process(rows.where(F.col("fate") == "stored"), batch_id, extra={"rejects": rejects})
             if offsets_log:
                 offsets_log.commit(rows, batch_id)
@@ -189,15 +193,22 @@ def read_ad_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).select(*AD_COLUMNS, *MINUTE)
 
 
-# Landing runs done in this session, by (application, job, capture path).  Reports
-# over a landed table inspect the run instead of landing the capture again.
-_LANDED: dict[tuple[str, str, str], LandingRun] = {}
+# Landing runs done in this session, by application, job and capture files.  Reports
+# over a landed table inspect the run instead of landing the same capture again.
+_LANDED: dict[tuple, LandingRun] = {}
+
+
+def _landing_key(spark: SparkSession, job: str, capture: str) -> tuple:
+    """Changes as soon as a file is added to the capture or rewritten with another size."""
+    return (spark.sparkContext.applicationId, job, capture, *sorted(Storage(spark).list_files(capture)))
+
+
 AD_GROUP = "ads-hive-loader"
 
 
 def landed_ads(spark: SparkSession, tables_dir: str) -> LandingRun:
     """The ad table job run once over the captured ad topic (with group offset commits)."""
-    key = (spark.sparkContext.applicationId, "ads_minute", _path(tables_dir, "ad_feed"))
+    key = _landing_key(spark, "ads_minute", _path(tables_dir, "ad_feed"))
     run = _LANDED.get(key)
     if run is None or not spark.catalog.tableExists(run.table):
         run = LandingRun.fresh(spark, "ads_minute")
@@ -253,8 +264,9 @@ def job_hive_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     for step in ("files", "write", "commit"):
         try:
             land_ad_topic(spark, path, run, fail_after=step, flush=False)
-        except Exception:
-            pass
+        except StreamingQueryException as err:
+            if "injected failure" not in str(err):
+                raise
     land_ad_topic(spark, path, run)
     return read_ad_table(spark, run.table)
 
@@ -330,7 +342,7 @@ def read_device_path(spark: SparkSession, location: str) -> DataFrame:
 
 def landed_devices(spark: SparkSession, tables_dir: str) -> LandingRun:
     """The device path job run once over the captured device topic."""
-    key = (spark.sparkContext.applicationId, "devices_hourly", _path(tables_dir, "device_feed"))
+    key = _landing_key(spark, "devices_hourly", _path(tables_dir, "device_feed"))
     run = _LANDED.get(key)
     if run is None or not Storage(spark).exists(run.location):
         run = LandingRun.fresh(spark, "devices_hourly", table=False)
@@ -378,8 +390,9 @@ def job_path_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     for step in ("files", "write", "commit"):
         try:
             land_device_topic(spark, path, run, fail_after=step, flush=False)
-        except Exception:
-            pass
+        except StreamingQueryException as err:
+            if "injected failure" not in str(err):
+                raise
     land_device_topic(spark, path, run)
     return read_device_path(spark, run.location)
 
@@ -418,15 +431,16 @@ def land_shard_stream(spark: SparkSession, log_path: str, run: LandingRun, *, po
         kind, at = resolve_start_position(position, initial_timestamp)
         floor = None
         if kind == "LATEST":
-            last = shard_log(spark, log_path).agg(F.max("approximate_arrival")).first()[0]
-            floor = {"after": last.isoformat() if last else None}
+            last = shard_log(spark, log_path).groupBy("shard_id").agg(F.max_by("sequence_number", sequence_key(F.col("sequence_number"))))
+            floor = {"after": [list(row) for row in last.collect()]}  # one row per shard
         stored = {"position": kind, "at": at.isoformat() if at else None, **(floor or {})}
         storage.write_json(start_file, stored)
     log = shard_log(spark, log_path, stream=True, max_files_per_trigger=max_files_per_trigger)
     if stored["position"] == "AT_TIMESTAMP":
         log = log.where(F.col("approximate_arrival") >= F.lit(dt.datetime.fromisoformat(stored["at"])))
     elif stored["position"] == "LATEST" and stored.get("after"):
-        log = log.where(F.col("approximate_arrival") > F.lit(dt.datetime.fromisoformat(stored["after"])))
+        seen = F.broadcast(spark.createDataFrame(stored["after"], "shard_id string, _last string"))
+        log = log.join(seen, "shard_id", "left").where(sequence_after(F.col("sequence_number"), F.col("_last"))).drop("_last")
     # Capture copies collapse in the stream's state, keyed by record: exact,
     # spread over state partitions, and never dropping a late record.
     rows = decode_shard_stream(log.dropDuplicates(SHARD_KEY))
@@ -455,7 +469,7 @@ def read_buckets(spark: SparkSession, location: str) -> DataFrame:
 
 def landed_buckets(spark: SparkSession, tables_dir: str) -> LandingRun:
     """The shard bucket job run once over the captured shard stream."""
-    key = (spark.sparkContext.applicationId, "device_buckets", _path(tables_dir, "shard_feed"))
+    key = _landing_key(spark, "device_buckets", _path(tables_dir, "shard_feed"))
     run = _LANDED.get(key)
     if run is None or not Storage(spark).exists(run.location):
         run = LandingRun.fresh(spark, "device_buckets", table=False)

@@ -64,6 +64,10 @@ class SourceDefinitionConflict(ValueError):
 
 
 SOURCE_PROPERTY_PREFIX = "quayside.source."
+# Options that describe a source.  All others may carry credentials and are never stored.
+STORED_OPTIONS = {"connector", "path", "topic", "format", "group.id", "properties.group.id", "properties.bootstrap.servers",
+                  "scan.startup.mode", "json.ignore-parse-errors", "json.fail-on-missing-field", "kafka.bootstrap.servers",
+                  "subscribe", "startingOffsets", "stream", "region", "broker_list", "source_topic", "consumer_group"}
 
 
 def ensure_source_definition(spark: SparkSession, table: str, options: dict[str, str],
@@ -72,10 +76,11 @@ def ensure_source_definition(spark: SparkSession, table: str, options: dict[str,
 
     The definition is an empty table whose properties hold the source options
     (topic, brokers, consumer group, format).  A stored definition with other
-    options is refused.  Credentials are never stored.  Returns 'created' or
+    options is refused.  Only options known to describe a
+    source are stored, so credentials never are.  Returns 'created' or
     'reused'.
     """
-    safe = {k: v for k, v in options.items() if k not in ("ak", "sk", "password", "secret")}
+    safe = {k: v for k, v in options.items() if k in STORED_OPTIONS}
     if spark.catalog.tableExists(table):
         rows = spark.sql(f"SHOW TBLPROPERTIES {quote_ident(table)}").collect()
         stored = {r["key"][len(SOURCE_PROPERTY_PREFIX):]: r["value"] for r in rows

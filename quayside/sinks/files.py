@@ -41,6 +41,10 @@ class Storage:
     def exists(self, uri: str) -> bool:
         return bool(self._fs(uri).exists(self._path(uri)))
 
+    def is_folder(self, uri: str) -> bool:
+        """Whether ``uri`` is a folder; fails when it does not exist."""
+        return bool(self._fs(uri).getFileStatus(self._path(uri)).isDirectory())
+
     def mkdirs(self, uri: str) -> None:
         self._fs(uri).mkdirs(self._path(uri))
 

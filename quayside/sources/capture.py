@@ -9,12 +9,13 @@ progress is recorded in the query's checkpoint, exactly as for a live broker.
 
 from __future__ import annotations
 
-import os
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.envelope import shard_envelope, topic_envelope
+from quayside.sinks.files import Storage
 
 TOPIC_LOG_SCHEMA = (
     "topic string, kafka_partition int, kafka_offset bigint, kafka_time timestamp, "
@@ -26,25 +27,16 @@ SHARD_LOG_SCHEMA = (
 )
 
 
-def _split(path: str) -> tuple[str, str | None]:
-    """A streaming file source needs a folder; a single file becomes folder plus name filter."""
-    if path.endswith(".parquet") and not path.endswith("/"):
-        folder, name = os.path.split(path.rstrip("/"))
-        return folder, name
-    return path, None
-
-
 def read_log(spark: SparkSession, path: str, schema: str, stream: bool = False,
              max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a capture table, as a bounded DataFrame or as a stream."""
     if not stream:
         return spark.read.schema(schema).parquet(path)
-    folder, name = _split(path)
-    reader = spark.readStream.schema(schema).format("parquet")
-    if name is not None and not os.path.isdir(path):
+    reader, folder = spark.readStream.schema(schema).format("parquet"), path
+    if not Storage(spark).is_folder(path):
+        # A streaming file source needs a folder; a single file becomes folder plus name filter.
+        folder, name = posixpath.split(path)
         reader = reader.option("pathGlobFilter", name)
-    else:
-        folder = path
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder)
