@@ -37,7 +37,7 @@ from quayside.sinks import catalog
 from quayside.sinks.files import Storage
 from quayside.sources.capture import shard_log, topic_log
 from quayside.sources.positions import resolve_start_position
-from quayside.streaming.committer import CommitPolicy, PartitionCommitSink
+from quayside.streaming.committer import CommitPolicy, PartitionCommitSink, writer_per_file
 
 AD_TOPIC = "ad-events"
 DEVICE_TOPIC = "device-events"
@@ -58,6 +58,13 @@ def _path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def _topic_source(spark: SparkSession, source: str | DataFrame, topic: str, max_files: int | None) -> DataFrame:
+    """Each message of a topic once, from a live stream or from a capture, whose files may repeat messages."""
+    if isinstance(source, DataFrame):
+        return source.where(F.col("topic") == topic)
+    return topic_log(spark, source, topic, stream=True, max_files_per_trigger=max_files).dropDuplicates(TOPIC_KEY)
+
+
 def _trigger(writer, continuous_interval: str | None):
     if continuous_interval:
         return writer.trigger(processingTime=continuous_interval)
@@ -124,13 +131,14 @@ class GroupOffsetLog:
         return dict(self.storage.read_json(f"{self.dir}/{names[-1]}")["offsets"])
 
 
-def land_ad_topic(spark: SparkSession, log_path: str, run: LandingRun, *, topic: str = AD_TOPIC,
+def land_ad_topic(spark: SparkSession, source: str | DataFrame, run: LandingRun, *, topic: str = AD_TOPIC,
                   start_offsets: DataFrame | None = None, group_id: str | None = None,
                   continuous_interval: str | None = None, max_files_per_trigger: int | None = None,
                   flush: bool = True, fail_after: str | None = None,
                   source_options: dict[str, str] | None = None) -> PartitionCommitSink:
     """Run the ad-topic table job until the log is consumed (or forever when continuous).
 
+    ``source`` is a captured topic log, or a live stream with the columns of one.
     ``start_offsets`` (topic, kafka_partition, start_offset) is saved on first
     start and holds for the whole run; later values are ignored.  Rejected messages are
     written beside the table, one folder per batch.
@@ -140,7 +148,8 @@ def land_ad_topic(spark: SparkSession, log_path: str, run: LandingRun, *, topic:
     if run.table:
         # The stream's source definition lives in the catalog beside the table;
         # a matching stored definition is reused, a conflicting one refused.
-        spec = {"connector": "capture", "path": log_path, "topic": topic, "format": "json",
+        where = {"connector": "capture", "path": source} if isinstance(source, str) else {"connector": "stream"}
+        spec = {**where, "topic": topic, "format": "json",
                 "json.ignore-parse-errors": "true", "json.fail-on-missing-field": "false",
                 **{k: v for k, v in (source_options or {}).items()}}
         if group_id:
@@ -153,7 +162,7 @@ def land_ad_topic(spark: SparkSession, log_path: str, run: LandingRun, *, topic:
     offsets_log = GroupOffsetLog(spark, run.state_dir, group_id) if group_id else None
     rejects_dir = f"{run.state_dir}/rejects"
 
-    log = topic_log(spark, log_path, topic, stream=True, max_files_per_trigger=max_files_per_trigger)
+    log = _topic_source(spark, source, topic, max_files_per_trigger)
     saved_starts = f"{run.state_dir}/start_offsets"
     if start_offsets is not None and not storage.exists(f"{run.checkpoint}/offsets") and not storage.exists(f"{saved_starts}/_SUCCESS"):
         start_offsets.select("topic", "kafka_partition", "start_offset").write.mode("overwrite").parquet(saved_starts)
@@ -162,13 +171,13 @@ def land_ad_topic(spark: SparkSession, log_path: str, run: LandingRun, *, topic:
         # One row per topic partition: bounded by the partition count.
         log = log.join(F.broadcast(starts), ["topic", "kafka_partition"]) \
             .where(F.col("kafka_offset") >= F.col("start_offset")).drop("start_offset")
-    rows = classify_ad_stream(log.dropDuplicates(TOPIC_KEY)).observe(
+    rows = classify_ad_stream(log).observe(
         "decode", F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("fate") == "stored").alias("stored"),
         F.count_if(F.col("fate") == "rejected").alias("rejected"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(TOPIC_KEY).persist()
+        rows = batch.persist()
         try:
             # Each attempt writes its rejects to a new folder; the ledger names the one that counts.
             rejects = f"{rejects_dir}/batch={batch_id:012d}/attempt={uuid.uuid4().hex[:12]}"
@@ -311,17 +320,16 @@ def device_path_policy() -> CommitPolicy:
                         approx_row_bytes=128)
 
 
-def land_device_topic(spark: SparkSession, log_path: str, run: LandingRun, *, topic: str = DEVICE_TOPIC,
+def land_device_topic(spark: SparkSession, source: str | DataFrame, run: LandingRun, *, topic: str = DEVICE_TOPIC,
                       continuous_interval: str | None = None, max_files_per_trigger: int | None = None,
                       flush: bool = True, fail_after: str | None = None) -> PartitionCommitSink:
-    """Run the device-topic path job; raises when any payload is malformed."""
+    """Run the device-topic path job over a capture or a live stream; raises when any payload is malformed."""
     Storage(spark).check_scheme(run.location)
     sink = PartitionCommitSink(spark, run.location, run.state_dir, device_path_policy(), fail_after=fail_after)
-    log = topic_log(spark, log_path, topic, stream=True, max_files_per_trigger=max_files_per_trigger)
-    rows = classify_device_stream(log.dropDuplicates(TOPIC_KEY))
+    rows = classify_device_stream(_topic_source(spark, source, topic, max_files_per_trigger))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(TOPIC_KEY).persist()
+        rows = batch.persist()
         try:
             sink.process(rows, batch_id)
         finally:
@@ -407,12 +415,35 @@ def decode_shard_stream(log: DataFrame) -> DataFrame:
     return rows.withColumn("directory", bucket_directory("name", F.col("name")))
 
 
-def land_shard_stream(spark: SparkSession, log_path: str, run: LandingRun, *, position: str | None = "TRIM_HORIZON",
+def first_position(spark: SparkSession, log_path: str, position: str | None, initial_timestamp: str | None) -> dict:
+    """Where a first start begins, as a record to keep; LATEST is the last record of each shard at this moment."""
+    kind, at = resolve_start_position(position, initial_timestamp)
+    start = {"position": kind, "at": at.isoformat() if at else None}
+    if kind == "LATEST":
+        last = F.max_by("sequence_number", sequence_key(F.col("sequence_number")))
+        start["after"] = [list(row) for row in shard_log(spark, log_path).groupBy("shard_id").agg(last).collect()]
+    return start
+
+
+def from_position(spark: SparkSession, log: DataFrame, start: dict) -> DataFrame:
+    """The records of a shard log from a kept start position on."""
+    if start["position"] == "AT_TIMESTAMP":
+        return log.where(F.col("approximate_arrival") >= F.lit(dt.datetime.fromisoformat(start["at"])))
+    if start.get("after"):
+        # One row per shard.
+        seen = F.broadcast(spark.createDataFrame(start["after"], "shard_id string, _last string"))
+        return log.join(seen, "shard_id", "left").where(sequence_after(F.col("sequence_number"), F.col("_last"))).drop("_last")
+    return log
+
+
+def land_shard_stream(spark: SparkSession, source: str | DataFrame, run: LandingRun, *, position: str | None = "TRIM_HORIZON",
                       initial_timestamp: str | None = None, writers_per_bucket: int = 1,
                       continuous_interval: str | None = None, max_files_per_trigger: int | None = None,
                       bucket_rule: F.Column | None = None, max_dir_bytes: int | None = None) -> None:
     """Run the shard bucket job: Parquet under one ``name=<value>`` directory per distinct name.
 
+    ``source`` is a captured shard log, or a live stream with the columns of one,
+    which its connector has already positioned.
     The native file sink logs committed files in ``_spark_metadata``, so
     readers never see files of a failed attempt.  Records are repartitioned by
     name first: one writer, hence one new file, per bucket and batch
@@ -425,25 +456,18 @@ def land_shard_stream(spark: SparkSession, log_path: str, run: LandingRun, *, po
     """
     storage = Storage(spark)
     storage.check_scheme(run.location)
-    start_file = f"{run.state_dir}/start_position.json"
-    stored = storage.read_json(start_file)
-    if stored is None:
-        kind, at = resolve_start_position(position, initial_timestamp)
-        floor = None
-        if kind == "LATEST":
-            last = shard_log(spark, log_path).groupBy("shard_id").agg(F.max_by("sequence_number", sequence_key(F.col("sequence_number"))))
-            floor = {"after": [list(row) for row in last.collect()]}  # one row per shard
-        stored = {"position": kind, "at": at.isoformat() if at else None, **(floor or {})}
-        storage.write_json(start_file, stored)
-    log = shard_log(spark, log_path, stream=True, max_files_per_trigger=max_files_per_trigger)
-    if stored["position"] == "AT_TIMESTAMP":
-        log = log.where(F.col("approximate_arrival") >= F.lit(dt.datetime.fromisoformat(stored["at"])))
-    elif stored["position"] == "LATEST" and stored.get("after"):
-        seen = F.broadcast(spark.createDataFrame(stored["after"], "shard_id string, _last string"))
-        log = log.join(seen, "shard_id", "left").where(sequence_after(F.col("sequence_number"), F.col("_last"))).drop("_last")
-    # Capture copies collapse in the stream's state, keyed by record: exact,
-    # spread over state partitions, and never dropping a late record.
-    rows = decode_shard_stream(log.dropDuplicates(SHARD_KEY))
+    log = source
+    if isinstance(source, str):
+        start_file = f"{run.state_dir}/start_position.json"
+        start = storage.read_json(start_file)
+        if start is None:
+            start = first_position(spark, source, position, initial_timestamp)
+            storage.write_json(start_file, start)
+        log = from_position(spark, shard_log(spark, source, stream=True, max_files_per_trigger=max_files_per_trigger), start)
+        # Capture copies collapse in the stream's state, keyed by record: exact,
+        # spread over state partitions, and never dropping a late record.
+        log = log.dropDuplicates(SHARD_KEY)
+    rows = decode_shard_stream(log)
     bucket = F.col("name") if bucket_rule is None else bucket_rule
     if max_dir_bytes is None and urlparse(run.location).scheme in ("", "file", "hdfs"):
         max_dir_bytes = MAX_DIRECTORY_BYTES
@@ -551,25 +575,26 @@ def metastore_commit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compact_table(spark: SparkSession, table: str, run: LandingRun, part_cols: list[str],
-                  target_bytes: int = 128 * 1024 * 1024, approx_row_bytes: int = 256) -> str:
-    """Rewrite every registered partition into files of about ``target_bytes`` under a new root.
+                  target_bytes: int = 128 * 1024 * 1024, approx_row_bytes: int = 256,
+                  fail_after: str | None = None) -> str:
+    """Rewrite every partition, registered or pending, into files of about ``target_bytes`` under a new root.
 
-    Run only while the stream is stopped.  The rewrite is one Spark job; then
-    the table and each partition are pointed at the new root (partitions are
-    dropped and re-added in bulk statements), and the job's state records the
-    new root so that a restarted stream appends there, keeping late rows visible.
+    Run only while the stream is stopped.  The job's state records the new
+    root before the catalog changes, so a restart finishes an interrupted
+    switch before it writes, and late rows stay visible.
     """
+    sink = PartitionCommitSink(spark, run.location, run.state_dir, ad_table_policy(table), fail_after=fail_after)
+    root = sink.current_root()
+    if not sink.storage.exists(root):
+        return root
+    sink.hide_unfinished(sink.last_ledger()["batch"] + 1)
     new_root = f"{run.location.rstrip('/')}-compacted-{unique_name('c')}"
-    rows = spark.table(table)
-    (rows.repartition(*part_cols).write
-     .option("maxRecordsPerFile", max(1, target_bytes // approx_row_bytes))
+    rows_per_file = max(1, target_bytes // approx_row_bytes)
+    rows = spark.read.schema(spark.table(table).schema).parquet(root)
+    (writer_per_file(rows, part_cols, rows_per_file).write
+     .option("maxRecordsPerFile", rows_per_file)
      .partitionBy(*part_cols).parquet(new_root))
-    parts = [[r[c] for c in part_cols] for r in rows.select(*part_cols).distinct().collect()]
-    spark.sql(f"ALTER TABLE {catalog.quote_ident(table)} SET LOCATION {catalog.sql_string(new_root)}")
-    catalog.drop_partitions(spark, table, part_cols, parts)
-    catalog.add_partitions(spark, table, part_cols, parts)
-    PartitionCommitSink(spark, run.location, run.state_dir, ad_table_policy(table)).move_root(new_root)
-    spark.catalog.refreshTable(table)
+    sink.move_root(new_root)
     return new_root
 
 

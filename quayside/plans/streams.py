@@ -19,11 +19,10 @@ from quayside.functions.sequence import sequence_key
 from quayside.operators import decode as D
 from quayside.operators.envelope import ENVELOPE, SHARD_KEY, TOPIC_KEY, shard_envelope, topic_envelope
 from quayside.operators.records import apply_hooks, required_name
-from quayside.plans.jobs import AD_TOPIC, LandingRun, land_shard_stream, landed_buckets
+from quayside.plans.jobs import AD_TOPIC, LandingRun, first_position, from_position, land_shard_stream, landed_buckets
 from quayside.session import run_dir
 from quayside.sinks.files import Storage
 from quayside.sources.capture import shard_log, topic_log
-from quayside.sources.positions import resolve_start_position
 from quayside.streaming.schedule import assign_batches
 
 
@@ -33,7 +32,7 @@ def _path(tables_dir: str, name: str) -> str:
 
 def deliver(stream: DataFrame, out_dir: str, checkpoint: str, key: list[str] | None = None,
             order: list | None = None) -> None:
-    """Run ``stream`` until caught up, writing each batch (copies collapsed) to a new folder.
+    """Run ``stream`` until caught up, writing each row (once per ``key``, over all batches) to a new folder per batch.
 
     Every attempt at a batch writes to ``out_dir/batch=<id>/attempt=<uuid>``;
     the first attempt to finish records its folder in ``out_dir/_done``, and
@@ -46,13 +45,13 @@ def deliver(stream: DataFrame, out_dir: str, checkpoint: str, key: list[str] | N
     def handle(batch: DataFrame, batch_id: int) -> None:
         if storage.exists(f"{out_dir}/_done/{batch_id:012d}.json"):
             return
-        rows = batch.dropDuplicates(key) if key else batch
-        if order:
-            rows = rows.sortWithinPartitions(*order)
+        rows = batch.sortWithinPartitions(*order) if order else batch
         folder = f"{out_dir}/batch={batch_id:012d}/attempt={uuid.uuid4().hex[:12]}"
         rows.write.parquet(folder)
         storage.write_json(f"{out_dir}/_done/{batch_id:012d}.json", {"folder": folder})
 
+    if key:
+        stream = stream.dropDuplicates(key)
     query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -159,15 +158,9 @@ def shard_resume(spark: SparkSession, tables_dir: str, before: dt.datetime = SHA
 def read_from_position(spark: SparkSession, tables_dir: str, position: str | None,
                        initial_timestamp: str | None = None) -> DataFrame:
     """A fresh shard read at LATEST, TRIM_HORIZON or AT_TIMESTAMP; a bad position fails before reading."""
-    kind, at = resolve_start_position(position, initial_timestamp)
     path = _path(tables_dir, "shard_feed")
-    log = shard_log(spark, path, stream=True)
-    if kind == "AT_TIMESTAMP":
-        log = log.where(F.col("approximate_arrival") >= F.lit(at))
-    elif kind == "LATEST":
-        last = shard_log(spark, path).agg(F.max("approximate_arrival")).first()[0]
-        if last is not None:
-            log = log.where(F.col("approximate_arrival") > F.lit(last))
+    start = first_position(spark, path, position, initial_timestamp)
+    log = from_position(spark, shard_log(spark, path, stream=True), start)
     root = run_dir(spark, "start_position")
     deliver(shard_envelope(log).select(*ENVELOPE), f"{root}/out", f"{root}/checkpoint",
             key=["source_partition", "source_offset"])
@@ -187,15 +180,14 @@ AD_STREAM_QUERY = (f"SELECT source_partition, source_offset, uuid, ad_type, even
 
 def stream_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SQL over the decoded ad stream registered as a session view; the result stays a stream."""
-    rows = D.decoded_only(D.with_event_time(D.decode_tolerant(_topic_stream(spark, tables_dir))))
-    rows.select("source_partition", "source_offset", *D.AD_EVENT.names, "event_time", *TOPIC_KEY) \
-        .createOrReplaceTempView(AD_STREAM_VIEW)
-    # The view's SQL, plus the message key so that capture copies can collapse.
-    result = spark.sql(AD_STREAM_QUERY.replace(" FROM ", f", {', '.join(TOPIC_KEY)} FROM ", 1))
+    log = topic_log(spark, _path(tables_dir, "ad_feed"), AD_TOPIC, stream=True).dropDuplicates(TOPIC_KEY)
+    rows = D.decoded_only(D.with_event_time(D.decode_tolerant(topic_envelope(log))))
+    rows.select("source_partition", "source_offset", *D.AD_EVENT.names, "event_time").createOrReplaceTempView(AD_STREAM_VIEW)
+    result = spark.sql(AD_STREAM_QUERY)
     if not result.isStreaming:
         raise RuntimeError("the view query should have stayed a stream")
     root = run_dir(spark, "stream_view")
-    deliver(result, f"{root}/out", f"{root}/checkpoint", key=TOPIC_KEY)
+    deliver(result, f"{root}/out", f"{root}/checkpoint")
     return delivered(spark, f"{root}/out", ["source_partition", "source_offset", "uuid", "ad_type", "event_time"],
                      "source_partition string, source_offset string, uuid string, ad_type int, event_time timestamp")
 
@@ -270,7 +262,7 @@ def land_shard_text(spark: SparkSession, log_path: str, out_dir: str, state_dir:
     storage = Storage(spark)
     from quayside.functions.text import payload_text
 
-    log = shard_log(spark, log_path, stream=True)
+    log = shard_log(spark, log_path, stream=True).dropDuplicates(SHARD_KEY)
     lines = shard_envelope(log).select("source_partition", "source_offset", payload_text("value").alias("value"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -282,7 +274,7 @@ def land_shard_text(spark: SparkSession, log_path: str, out_dir: str, state_dir:
         if storage.exists(f"{state_dir}/done/{batch_id:012d}.json"):
             return
         staged = f"{state_dir}/_staging/{batch_id:012d}-{uuid.uuid4().hex[:12]}"
-        (batch.dropDuplicates(["source_partition", "source_offset"]).select("value")
+        (batch.select("value")
          .write.option("maxRecordsPerFile", max_lines_per_file).text(staged))
         target = f"{out_dir}/{rec['hour']}"
         prefix = f"part-{batch_id:012d}-"

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -43,16 +46,20 @@ def add_partitions(spark: SparkSession, table: str, cols: list[str], partitions:
         spark.sql(f"ALTER TABLE {quote_ident(table)} ADD IF NOT EXISTS {specs}")
 
 
-def drop_partitions(spark: SparkSession, table: str, cols: list[str], partitions: list[list[str]],
-                    chunk: int = 200) -> None:
-    """Unregister partitions (files stay), several per statement."""
-    for i in range(0, len(partitions), chunk):
-        specs = ", ".join(partition_spec(cols, p) for p in partitions[i:i + chunk])
-        spark.sql(f"ALTER TABLE {quote_ident(table)} DROP IF EXISTS {specs}")
+def relocate_table(spark: SparkSession, table: str, root: str) -> None:
+    """Point a table and each registered partition at ``root``; every partition stays registered throughout."""
+    spark.sql(f"ALTER TABLE {quote_ident(table)} SET LOCATION {sql_string(root)}")
 
+    def relocate(folder: str) -> None:
+        pairs = [level.split("=", 1) for level in folder.split("/")]
+        spec = partition_spec([c for c, _ in pairs], [unquote(v) for _, v in pairs])
+        spark.sql(f"ALTER TABLE {quote_ident(table)} {spec} SET LOCATION {sql_string(f'{root}/{folder}')}")
 
-def set_partition_location(spark: SparkSession, table: str, cols: list[str], values: list[str], location: str) -> None:
-    spark.sql(f"ALTER TABLE {quote_ident(table)} {partition_spec(cols, values)} SET LOCATION {sql_string(location)}")
+    # The catalog takes one partition per statement, so several run at a time.
+    with ThreadPoolExecutor(8) as pool:
+        for _ in pool.map(relocate, [r["partition"] for r in registered_partitions(spark, table).collect()]):
+            pass
+    spark.catalog.refreshTable(table)
 
 
 def registered_partitions(spark: SparkSession, table: str) -> DataFrame:

@@ -4,15 +4,15 @@ Spark's file sink cannot publish a partition when the watermark passes it,
 and ``insertInto`` registers partitions as soon as files land.  This sink runs
 inside ``foreachBatch`` and, for batch ``n``:
 
-1. **Intent** - records that batch ``n`` is about to write, with the time.  If
-   an earlier attempt recorded that it finished writing ``n``, its files are
-   kept and the write is skipped (the replay delivers the same rows).  If it
-   only recorded its intent, a crash may have come after Spark committed the
-   files but before that record: the data files modified since the intent are
-   found with a Spark scan of file metadata and hidden.
+1. **Intent** - records the name of an attempt at batch ``n``, which the names
+   of its data files will carry.  If an earlier attempt recorded that it
+   finished writing ``n``, its files are kept and the write is skipped (the
+   replay delivers the same rows).  If it only recorded its intent, a crash
+   may have come after Spark committed files but before that record: the
+   files that carry its name are hidden.
 2. **Write** - appends the batch's rows under the table location, hash-
-   partitioned on the partition columns so each partition receives one file
-   per ~128 MB.  Spark's commit protocol makes the files appear together and
+   partitioned on the partition columns so each partition receives one file,
+   and one writer, per ~128 MB.  Spark's commit protocol makes the files appear together and
    does every file operation in the JVM and on executors.  After batch
    compaction moved the table to a new root, rows go there.
 3. **Decide** - aggregates the batch into per-source maxima of event time and
@@ -27,9 +27,7 @@ inside ``foreachBatch`` and, for batch ``n``:
 
 Rows never reach the driver: it sees only per-source maxima and the touched
 partitions.  Files of a new partition stay invisible to catalog readers until
-the partition is registered.  Limits: one writer per table; recovery after a
-crash relies on file modification times, so clocks of the storage and the
-driver must roughly agree.
+the partition is registered.  Limit: one writer per table.
 """
 
 from __future__ import annotations
@@ -83,6 +81,18 @@ def _dir_name(col: str, value: str) -> str:
     return f"{col}={escaped}"
 
 
+def writer_per_file(rows: DataFrame, cols: list[str], rows_per_file: int, writers: int | None = None) -> DataFrame:
+    """Partition ``rows`` for writing: one task per output partition, and one per file of those that fill several."""
+    files = F.ceil(F.count(F.lit(1)) / rows_per_file).alias("_files")
+    # At most one entry for each full file that is about to be written.
+    large = F.broadcast(rows.groupBy(*cols).agg(files).where(F.col("_files") > 1))
+    share = F.pmod(F.xxhash64(*[c for c in rows.columns if c not in cols]), F.coalesce("_files", F.lit(1)))
+    keys = [*cols, share]
+    spread = rows.join(large, cols, "left")
+    spread = spread.repartition(writers, *keys) if writers else spread.repartition(*keys)
+    return spread.select(*rows.columns)
+
+
 class PartitionCommitSink:
     """A ``foreachBatch`` handler that lands rows and publishes ready partitions."""
 
@@ -96,6 +106,7 @@ class PartitionCommitSink:
         self.storage = Storage(spark)
         self.fail_after = fail_after  # test hook: raise after the named step
         self._last: dict | None = None  # ledger of the last batch this process completed
+        self._root: str | None = None
 
     # -- ledger ---------------------------------------------------------------
     def _ledger_uri(self, batch_id: int, seq: int = 0) -> str:
@@ -123,17 +134,31 @@ class PartitionCommitSink:
             return {"batch": -1, "seq": 0, "watermark": None, "source_max": {}, "pending": []}
         return self.storage.read_json(self._ledger_uri(*ids[-1]))
 
+    def _moves(self) -> list[str]:
+        return sorted(n for n in self.storage.list_dir(f"{self.state_dir}/roots") if n.endswith(".json")
+                      and not n.startswith("."))
+
     def current_root(self) -> str:
-        """Where new files go: the table root, or the root batch compaction last moved it to."""
-        names = sorted(n for n in self.storage.list_dir(f"{self.state_dir}/roots") if n.endswith(".json")
-                       and not n.startswith("."))
-        if not names:
-            return self.location
-        return self.storage.read_json(f"{self.state_dir}/roots/{names[-1]}")["root"]
+        """Where new files go: the table root, or the root batch compaction last moved it to.
+
+        The first call finishes a move that was interrupted.  The table moves only
+        while no stream runs, so later calls use the same answer.
+        """
+        if self._root is None:
+            moves = self._moves()
+            self._root = self.storage.read_json(f"{self.state_dir}/roots/{moves[-1]}")["root"] if moves else self.location
+            if moves and not self.storage.exists(f"{self.state_dir}/moved/{moves[-1]}"):
+                if self.policy.table:
+                    catalog.relocate_table(self.spark, self.policy.table, self._root)
+                self.storage.write_json(f"{self.state_dir}/moved/{moves[-1]}", {"root": self._root})
+        return self._root
 
     def move_root(self, new_root: str) -> None:
-        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        self.storage.write_json(f"{self.state_dir}/roots/{stamp}.json", {"root": new_root})
+        """Switch the table to ``new_root``, which holds a copy of all its rows."""
+        self.storage.write_json(f"{self.state_dir}/roots/{len(self._moves()):06d}.json", {"root": new_root})
+        self._maybe_fail("move", self.last_ledger()["batch"])
+        self._root = None
+        self.current_root()
 
     def _maybe_fail(self, step: str, batch_id: int) -> None:
         if self.fail_after == step:
@@ -147,22 +172,16 @@ class PartitionCommitSink:
                        if n.startswith("%012d-" % batch_id) and n.endswith(".json"))
         return [self.storage.read_json(f"{folder}/{n}") for n in names]
 
-    def _recover(self, batch_id: int) -> None:
-        """Hide data files an interrupted attempt at ``batch_id`` may have committed.
-
-        Only this job writes under its root, so every data file modified after
-        the earliest intent of the batch belongs to an earlier attempt at it.
-        """
-        intents = self._intents(batch_id)
-        root = self.current_root()
-        if not intents or not self.storage.exists(root):
+    def hide_unfinished(self, batch_id: int) -> None:
+        """Hide the data files of attempts at ``batch_id`` that never recorded a finished write."""
+        if self.storage.exists(self._written_uri(batch_id)):
             return
-        since = min(dt.datetime.fromisoformat(i["started_at"]) for i in intents)
-        files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                 .option("pathGlobFilter", "*.parquet").load(root)
-                 .where(F.col("modificationTime") >= F.lit(since)).select("path").collect())
-        for r in files:
-            self.storage.hide(r["path"])
+        for intent in self._intents(batch_id):
+            if self.storage.exists(intent["root"]):
+                files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                         .option("pathGlobFilter", f"{intent['files']}-*").load(intent["root"]).select("path"))
+                for r in files.toLocalIterator():
+                    self.storage.hide(r["path"])
 
     def _written_uri(self, batch_id: int) -> str:
         return f"{self.state_dir}/written/{batch_id:012d}.json"
@@ -174,19 +193,18 @@ class PartitionCommitSink:
             # An earlier attempt finished writing this batch (Spark commits a
             # write as a whole); a replay delivers the same rows, so keep them.
             return
-        self._recover(batch_id)
+        self.hide_unfinished(batch_id)
         attempt = uuid.uuid4().hex[:12]
+        name = f"part-{batch_id:012d}-{attempt}"
         self.storage.write_json(f"{self.state_dir}/intents/{batch_id:012d}-{attempt}.json",
-                                {"batch": batch_id, "started_at": dt.datetime.now(dt.timezone.utc).isoformat()})
-        # Hash-partition on the partition columns so that each output partition
-        # gets one writer (one file, rolled at the row cap) per batch.  The
-        # writer count stays at the session's shuffle width: the cost of a
+                                {"batch": batch_id, "files": name, "root": self.current_root()})
+        # The writer count stays at the session's shuffle width: the cost of a
         # small batch is per file, so it must not be coalesced into one task.
         writers = pol.writers or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        (rows.select(*pol.data_cols, *cols)
-         .repartition(writers, *cols)
+        (writer_per_file(rows.select(*pol.data_cols, *cols), cols, pol.rows_per_file, writers)
          .write.mode("append")
          .option("maxRecordsPerFile", pol.rows_per_file)
+         .option("mapreduce.output.basename", name)
          .partitionBy(*cols)
          .parquet(self.current_root()))
         self._maybe_fail("files", batch_id)

@@ -7,7 +7,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.plans import jobs
+from quayside.plans import jobs, streams
+from quayside.sources.capture import TOPIC_LOG_SCHEMA, topic_log
+from quayside.streaming.committer import PartitionCommitSink, writer_per_file
 
 T = 1617171790000  # 2021-03-31 06:23:10 UTC, in epoch milliseconds
 # Made-up ad events for the test: one batch per list, as (offset, event time in ms).
@@ -51,8 +53,6 @@ def test_timeline_batch_by_batch(spark):
     run = jobs.LandingRun.fresh(spark, "timeline")
     sink = None
     from quayside.sinks import catalog
-    from quayside.sources.capture import topic_log
-    from quayside.streaming.committer import PartitionCommitSink
 
     catalog.create_partitioned_table(spark, run.table, jobs.AD_TABLE_DDL, jobs.MINUTE, run.location)
     sink = PartitionCommitSink(spark, run.location, run.state_dir, jobs.ad_table_policy(run.table))
@@ -106,3 +106,80 @@ def test_restart_after_flush_with_appended_capture(spark):
     a = sorted(tuple(r) for r in jobs.read_ad_table(spark, clean.table).collect())
     b = sorted(tuple(r) for r in jobs.read_ad_table(spark, run.table).collect())
     assert a == b and len(b) == 6
+
+
+def uuids(rows):
+    return sorted(r["uuid"] for r in rows.collect())
+
+
+def test_recovery_does_not_depend_on_file_times(spark):
+    folder = tempfile.mkdtemp(prefix="capture-")
+    write_capture(spark, folder)
+    run = jobs.LandingRun.fresh(spark, "clock")
+
+    def data_files():
+        return [f"{d}/{f}" for d, _, fs in os.walk(run.location) for f in fs if f.endswith(".parquet")]
+
+    sink = PartitionCommitSink(spark, run.location, run.state_dir, jobs.ad_table_policy(None))
+    batches = [jobs.classify_ad_stream(topic_log(spark, f"{folder}/batch-{i}.parquet")) for i in range(2)]
+    sink.process(batches[0], 0)
+    for f in data_files():
+        os.utime(f, (4e9, 4e9))  # the storage's clock runs far ahead
+    sink.fail_after = "files"
+    with pytest.raises(RuntimeError, match="injected failure"):
+        sink.process(batches[1], 1)
+    for f in data_files():
+        if f"part-{1:012d}" in f:
+            os.utime(f, (1, 1))  # ... and now far behind
+    PartitionCommitSink(spark, run.location, run.state_dir, jobs.ad_table_policy(None)).process(batches[1], 1)
+    assert uuids(spark.read.parquet(run.location)) == ["u0", "u1", "u2"]
+
+
+@pytest.mark.parametrize("crash", [None, "move"])
+def test_compaction_keeps_pending_partitions_and_later_rows(spark, crash):
+    folder, later = tempfile.mkdtemp(prefix="capture-"), tempfile.mkdtemp(prefix="capture-later-")
+    write_capture(spark, later)
+    for i in range(3):
+        os.rename(f"{later}/batch-{i}.parquet", f"{folder}/batch-{i}.parquet")
+    run = jobs.LandingRun.fresh(spark, "compacted")
+    jobs.land_ad_topic(spark, folder, run, max_files_per_trigger=1, flush=False)
+    assert uuids(jobs.read_ad_table(spark, run.table)) == ["u0", "u1"]
+    if crash:
+        with pytest.raises(RuntimeError, match="injected failure"):
+            jobs.compact_table(spark, run.table, run, jobs.MINUTE, fail_after=crash)
+    else:
+        jobs.compact_table(spark, run.table, run, jobs.MINUTE)
+    assert uuids(jobs.read_ad_table(spark, run.table)) == ["u0", "u1"]
+    for i in range(3, len(BATCHES)):
+        os.rename(f"{later}/batch-{i}.parquet", f"{folder}/batch-{i}.parquet")
+    jobs.land_ad_topic(spark, folder, run, max_files_per_trigger=1)
+    rows = spark.table(run.table)
+    assert uuids(rows) == ["u0", "u1", "u2", "u3", "u4", "u5"]
+    assert all("-compacted-" in f for f in rows.inputFiles())
+
+
+def test_one_large_partition_is_written_by_several_tasks(spark):
+    rows = spark.range(1000).selectExpr("id", "if(id < 990, 'hot', 'cold') AS m")
+    spread = writer_per_file(rows, ["m"], 100, 8)
+    tasks = spread.withColumn("task", F.spark_partition_id()).groupBy("m").agg(F.count_distinct("task").alias("n"), F.count("*").alias("rows"))
+    got = {r["m"]: (r["n"], r["rows"]) for r in tasks.collect()}
+    assert got["cold"] == (1, 10) and got["hot"][0] > 3 and got["hot"][1] == 990
+
+
+def test_reads_deliver_a_message_repeated_in_a_later_file_once(spark):
+    root = tempfile.mkdtemp(prefix="capture-")
+    os.mkdir(f"{root}/ad_feed.parquet")
+    write_capture(spark, f"{root}/ad_feed.parquet")
+    log = topic_log(spark, f"{root}/ad_feed.parquet", stream=True, max_files_per_trigger=1)
+    streams.deliver(log, f"{root}/out", f"{root}/checkpoint", key=jobs.TOPIC_KEY)
+    offsets = streams.delivered(spark, f"{root}/out", ["kafka_offset"])
+    assert sorted(r[0] for r in offsets.collect()) == list(range(7))
+
+
+def test_the_table_job_lands_a_stream_it_is_given(spark):
+    folder = tempfile.mkdtemp(prefix="capture-")
+    write_capture(spark, folder)
+    live = spark.readStream.schema(TOPIC_LOG_SCHEMA).parquet(folder).where("kafka_offset < 5").dropDuplicates(jobs.TOPIC_KEY)
+    run = jobs.LandingRun.fresh(spark, "live")
+    jobs.land_ad_topic(spark, live, run)
+    assert uuids(jobs.read_ad_table(spark, run.table)) == ["u0", "u1", "u2", "u3", "u4"]
