@@ -36,17 +36,15 @@ def topic_envelope(log: DataFrame) -> DataFrame:
     )
 
 
-def kafka_envelope(records: DataFrame) -> DataFrame:
-    """Envelope of Spark's Kafka source rows (``key, value, topic, partition, offset, timestamp``)."""
-    return topic_envelope(
-        records.select(
-            F.col("topic"),
-            F.col("partition").alias("kafka_partition"),
-            F.col("offset").alias("kafka_offset"),
-            F.col("timestamp").alias("kafka_time"),
-            F.col("key").alias("msg_key"),
-            F.col("value"),
-        )
+def kafka_log(records: DataFrame) -> DataFrame:
+    """Rows of Spark's Kafka source under the column names of a captured topic log."""
+    return records.select(
+        F.col("topic"),
+        F.col("partition").alias("kafka_partition"),
+        F.col("offset").alias("kafka_offset"),
+        F.col("timestamp").alias("kafka_time"),
+        F.col("key").alias("msg_key"),
+        F.col("value"),
     )
 
 

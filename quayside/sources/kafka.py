@@ -1,4 +1,4 @@
-"""Live topic reads through Spark's Kafka source, yielding the standard envelope.
+"""Live topic reads through Spark's Kafka source, with the columns of a captured topic log.
 
 Needs the ``spark-sql-kafka`` package on the classpath.  Progress lives in the
 query's checkpoint; ``starting`` applies only to a query's first start.
@@ -11,7 +11,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators.envelope import kafka_envelope
+from quayside.operators.envelope import kafka_log
 
 
 def starting_options(starting: str | dict | dt.datetime = "earliest") -> dict[str, str]:
@@ -27,7 +27,7 @@ def starting_options(starting: str | dict | dt.datetime = "earliest") -> dict[st
 
 def read_topic(spark: SparkSession, brokers: str, topic: str, starting: str | dict | dt.datetime = "earliest",
                group_id: str | None = None, options: dict[str, str] | None = None) -> DataFrame:
-    """Unbounded read of one topic by broker list, as the source envelope."""
+    """Unbounded read of one topic by broker list, as the landing jobs take it."""
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", brokers)
               .option("subscribe", topic)
@@ -38,7 +38,7 @@ def read_topic(spark: SparkSession, brokers: str, topic: str, starting: str | di
         reader = reader.option("kafka.group.id", group_id)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    return kafka_envelope(reader.load())
+    return kafka_log(reader.load())
 
 
 def group_start_offsets(starts: DataFrame) -> dict:

@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.operators.envelope import kafka_log
 from quayside.plans import jobs, streams
 from quayside.sources.capture import TOPIC_LOG_SCHEMA, topic_log
 from quayside.streaming.committer import PartitionCommitSink, writer_per_file
@@ -179,7 +180,9 @@ def test_reads_deliver_a_message_repeated_in_a_later_file_once(spark):
 def test_the_table_job_lands_a_stream_it_is_given(spark):
     folder = tempfile.mkdtemp(prefix="capture-")
     write_capture(spark, folder)
-    live = spark.readStream.schema(TOPIC_LOG_SCHEMA).parquet(folder).where("kafka_offset < 5").dropDuplicates(jobs.TOPIC_KEY)
+    broker = spark.readStream.schema(TOPIC_LOG_SCHEMA).parquet(folder).where("kafka_offset < 5").dropDuplicates(jobs.TOPIC_KEY)
+    live = kafka_log(broker.selectExpr("msg_key AS key", "value", "topic", "kafka_partition AS partition",
+                                       "kafka_offset AS offset", "kafka_time AS timestamp", "0 AS timestampType"))
     run = jobs.LandingRun.fresh(spark, "live")
     jobs.land_ad_topic(spark, live, run)
     assert uuids(jobs.read_ad_table(spark, run.table)) == ["u0", "u1", "u2", "u3", "u4"]
