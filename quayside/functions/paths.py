@@ -53,19 +53,6 @@ def bucket_directory(field: str, value: Column) -> Column:
     return F.concat(F.lit(f"{field}="), escape_path_value(value))
 
 
-# Longest directory name (bytes) local file systems and HDFS accept by default.
-MAX_DIRECTORY_BYTES = 255
-
-
-def fitting_path_value(field: str, value: Column, max_bytes: int | None = MAX_DIRECTORY_BYTES) -> Column:
-    """``value``, or a shortened stand-in when ``field=<escaped value>`` would exceed ``max_bytes``.
-
-    The stand-in keeps the first 40 characters and adds '~' and 16 hex digits
-    of the value's SHA-256, so distinct values never share a directory.  Object
-    stores have no such limit: pass ``max_bytes=None`` to keep every value.
-    """
-    if max_bytes is None:
-        return value
-    too_long = F.octet_length(escape_path_value(value)) + len(field) + 1 > max_bytes
-    short = F.concat(F.substring(value, 1, 40), F.lit("~"), F.substring(F.sha2(value, 256), 1, 16))
-    return F.when(too_long, short).otherwise(value)
+def bucket_digest(field: str, value: Column) -> Column:
+    """Fixed-length stand-in for :func:`bucket_directory`, one for each distinct directory."""
+    return F.sha2(bucket_directory(field, value), 256)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from urllib.parse import urlparse
 
 from quayside.functions.sequence import sequence_after, sequence_key
-from quayside.functions.paths import MAX_DIRECTORY_BYTES, bucket_directory, fitting_path_value
+from quayside.functions.paths import bucket_digest, bucket_directory, unescape_path_value
 from quayside.functions.times import minute_values, hour_values, utc_wallclock
 from quayside.operators import decode as D
 from quayside.operators.envelope import SHARD_KEY, TOPIC_KEY, shard_envelope, topic_envelope
@@ -406,7 +406,9 @@ def job_path_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- shard stream -> buckets
-BUCKET_SCHEMA = "deviceId string, record_name string, name string"
+BUCKET_SCHEMA = "deviceId string, record_name string, bucket_value string"
+# Storage that refuses directory names over 255 bytes, by URI scheme.
+SHORT_NAME_STORAGE = {"", "file", "hdfs", "viewfs"}
 
 
 def decode_shard_stream(log: DataFrame) -> DataFrame:
@@ -439,8 +441,8 @@ def from_position(spark: SparkSession, log: DataFrame, start: dict) -> DataFrame
 def land_shard_stream(spark: SparkSession, source: str | DataFrame, run: LandingRun, *, position: str | None = "TRIM_HORIZON",
                       initial_timestamp: str | None = None, writers_per_bucket: int = 1,
                       continuous_interval: str | None = None, max_files_per_trigger: int | None = None,
-                      bucket_rule: F.Column | None = None, max_dir_bytes: int | None = None) -> None:
-    """Run the shard bucket job: Parquet under one ``name=<value>`` directory per distinct name.
+                      bucket_rule: F.Column | None = None, named_directories: bool | None = None) -> None:
+    """Run the shard bucket job: Parquet in one directory per distinct name.
 
     ``source`` is a captured shard log, or a live stream with the columns of one,
     which its connector has already positioned.
@@ -449,10 +451,11 @@ def land_shard_stream(spark: SparkSession, source: str | DataFrame, run: Landing
     name first: one writer, hence one new file, per bucket and batch
     (``writers_per_bucket`` spreads a hot bucket over more writers).
     ``bucket_rule`` replaces the name field as the directory value with any
-    caller-supplied expression over the decoded record.  On file systems with a
-    directory-name limit (local, HDFS: 255 bytes) an over-long bucket value is
-    stored under a shortened, hash-suffixed directory; the raw value always
-    stays in the files' ``record_name`` column.
+    caller-supplied expression over the decoded record.  Object stores get
+    ``name=<value>`` directories.  Local disks and HDFS cannot hold every such
+    name, so there all buckets lie in ``bucket=<digest>`` directories;
+    ``named_directories`` overrides the choice.  The files themselves keep the
+    whole name and bucket value, so readers see the same rows either way.
     """
     storage = Storage(spark)
     storage.check_scheme(run.location)
@@ -469,16 +472,17 @@ def land_shard_stream(spark: SparkSession, source: str | DataFrame, run: Landing
         log = log.dropDuplicates(SHARD_KEY)
     rows = decode_shard_stream(log)
     bucket = F.col("name") if bucket_rule is None else bucket_rule
-    if max_dir_bytes is None and urlparse(run.location).scheme in ("", "file", "hdfs"):
-        max_dir_bytes = MAX_DIRECTORY_BYTES
-    bucket = fitting_path_value("name", bucket, max_dir_bytes)
-    rows = rows.select("deviceId", F.col("name").alias("record_name"), bucket.alias("name"))
+    if named_directories is None:
+        named_directories = urlparse(run.location).scheme not in SHORT_NAME_STORAGE
+    folder = "name" if named_directories else "bucket"
+    rows = rows.select("deviceId", F.col("name").alias("record_name"), bucket.alias("bucket_value"),
+                       (bucket if named_directories else bucket_digest("name", bucket)).alias(folder))
     if writers_per_bucket > 1:
         salt = F.pmod(F.xxhash64("deviceId", "record_name"), F.lit(writers_per_bucket))
-        rows = rows.repartition("name", salt)
+        rows = rows.repartition(folder, salt)
     else:
-        rows = rows.repartition("name")
-    writer = (rows.writeStream.format("parquet").partitionBy("name")
+        rows = rows.repartition(folder)
+    writer = (rows.writeStream.format("parquet").partitionBy(folder)
               .option("checkpointLocation", run.checkpoint).option("path", run.location))
     query = _trigger(writer, continuous_interval).start()
     query.awaitTermination()
@@ -518,11 +522,9 @@ def job_bucket_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bucket_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per written directory: records in it and the name value a reader gets back."""
-    run = landed_buckets(spark, tables_dir)
-    rows = spark.read.schema("deviceId string, record_name string, name string").parquet(run.location)
-    per = rows.groupBy(bucket_directory("name", F.col("record_name")).alias("directory"),
-                       F.col("name").alias("read_name")).agg(F.count(F.lit(1)).alias("rows"))
-    return per.groupBy("directory").agg(F.first("read_name").alias("read_name"), F.sum("rows").alias("rows"))
+    rows = job_bucket(spark, tables_dir).groupBy("directory").agg(F.count(F.lit(1)).alias("rows"))
+    value = F.substring("directory", len("name=") + 1, 1 << 30)
+    return rows.select("directory", unescape_path_value(value).alias("read_name"), "rows")
 
 
 # --------------------------------------------------------------------------- reports over landed files

@@ -19,7 +19,7 @@ from quayside.functions.sequence import sequence_key
 from quayside.operators import decode as D
 from quayside.operators.envelope import ENVELOPE, SHARD_KEY, TOPIC_KEY, shard_envelope, topic_envelope
 from quayside.operators.records import apply_hooks, required_name
-from quayside.plans.jobs import AD_TOPIC, LandingRun, first_position, from_position, land_shard_stream, landed_buckets
+from quayside.plans.jobs import AD_TOPIC, BUCKET_SCHEMA, LandingRun, first_position, from_position, land_shard_stream, landed_buckets
 from quayside.session import run_dir
 from quayside.sinks.files import Storage
 from quayside.sources.capture import shard_log, topic_log
@@ -196,7 +196,7 @@ def stream_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sink_parallelism(spark: SparkSession, tables_dir: str, seconds: int = 5) -> DataFrame:
     """Per bucket directory: records, 5-second arrival batches that delivered to it, and data files."""
     run = landed_buckets(spark, tables_dir)
-    files = spark.read.schema("deviceId string, record_name string, name string").parquet(run.location)
+    files = spark.read.schema(BUCKET_SCHEMA).parquet(run.location)
     per_dir = files.select(bucket_directory("name", F.col("record_name")).alias("directory"),
                            F.col("_metadata.file_path").alias("_f"))
     stats = per_dir.groupBy("directory").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("_f").alias("files"))
@@ -215,9 +215,9 @@ def custom_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = LandingRun.fresh(spark, "device_groups", table=False)
     rule = F.lower(F.trim(F.col("name")))
     land_shard_stream(spark, _path(tables_dir, "shard_feed"), run, bucket_rule=rule)
-    rows = spark.read.schema("deviceId string, record_name string, name string").parquet(run.location)
-    return rows.select("deviceId", F.col("record_name").alias("name"), F.col("name").alias("bucket"),
-                       bucket_directory("name", F.col("name")).alias("directory"))
+    rows = spark.read.schema(BUCKET_SCHEMA).parquet(run.location)
+    return rows.select("deviceId", F.col("record_name").alias("name"), F.col("bucket_value").alias("bucket"),
+                       bucket_directory("name", F.col("bucket_value")).alias("directory"))
 
 
 def normalise_names(records: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.functions.paths import escape_path_value, fitting_path_value, unescape_path_value
+from quayside.functions.paths import escape_path_value, unescape_path_value
 from quayside.functions.sequence import sequence_key
 from quayside.plans.metastore import partition_start_time, replay_partition_events
 from quayside.plans.settings import settings_check
@@ -30,12 +30,6 @@ def test_unescape_accepts_either_case_and_keeps_stray_percent(spark):
     assert [r[0] for r in df.select(unescape_path_value(F.col("v"))).collect()] == ["x=y", "%A", "a%2", None]
 
 
-def test_long_bucket_values_get_distinct_short_directories(spark):
-    df = spark.createDataFrame([("x" * 500,), ("x" * 499 + "y",), ("short",)], "v string")
-    out = [r[0] for r in df.select(fitting_path_value("name", F.col("v"))).collect()]
-    assert out[2] == "short" and out[0] != out[1] and all(len(v) < 100 for v in out[:2])
-
-
 def test_sequence_numbers_compare_as_integers(spark):
     seqs = ["9", "10", "49394070637453791822704399310534107546550725829744102672", "100"]
     df = spark.createDataFrame([(s,) for s in seqs], "s string")

@@ -1,6 +1,7 @@
 """Captures in every form of path, start positions that survive a restart, and decoded values at their edges."""
 
 import datetime as dt
+import json
 
 import pytest
 
@@ -81,3 +82,19 @@ def test_numbers_become_their_shortest_decimal_text(spark):
     env = spark.createDataFrame(rows, "source_partition string, source_offset string, arrival_time timestamp, value binary")
     got = {r["source_offset"]: r["deviceId"] for r in decode_sentinel(env).collect()}
     assert [got[str(i)] for i in range(len(numbers))] == list(numbers.values())
+
+
+@pytest.mark.parametrize("named", [None, True])
+def test_every_bucket_reads_back_whole(spark, folder, named):
+    names = ["a/b", "007", "", ".hidden", "__HIVE_DEFAULT_PARTITION__", "x"] + ([] if named else ["x" * 500, "x" * 499 + "y"])
+    rows = [("shardId-0", str(i), "k", T0, json.dumps({"deviceId": f"d{i}", "name": n}).encode()) for i, n in enumerate(names)]
+    path = f"{folder}/shard_feed.parquet"
+    spark.createDataFrame(rows, SHARD_LOG_SCHEMA).write.parquet(path)
+    run = jobs.LandingRun.fresh(spark, "device_buckets", table=False)
+    jobs.land_shard_stream(spark, path, run, named_directories=named)
+    got = {r["deviceId"]: (r["name"], r["directory"]) for r in jobs.read_buckets(spark, run.location).collect()}
+    assert [got[f"d{i}"][0] for i in range(len(names))] == names
+    if not named:
+        assert len({d for _, d in got.values()}) == len(names) - 1
+        read = {r["read_name"]: r["rows"] for r in jobs.bucket_sink(spark, folder).collect()}
+        assert read == {**{n: 1 for n in names if n not in ("", "__HIVE_DEFAULT_PARTITION__")}, None: 2}
