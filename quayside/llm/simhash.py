@@ -66,13 +66,14 @@ def linked(values: DataFrame, max_bits: int = 2) -> DataFrame:
     if max_bits not in (1, 2):
         raise ValueError("max_bits must be 1 or 2")
     parts = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    values = values.repartition(parts, "fingerprint")  # a small table, about to grow 64-fold
+    spread = F.hash("fingerprint")  # small tables about to grow 64-fold; a repartition by the column itself would be optimised away
+    values = values.repartition(parts, spread)
     halves = values.select("fingerprint", F.expr("""
         explode(transform(sequence(0, 63), i -> struct(i AS bit,
             (CASE WHEN i < 32 THEN fingerprint & 4294967295L ELSE shiftrightunsigned(fingerprint, 32) END)
             & ~shiftleft(1L, i % 32) AS rest)))""").alias("k")).select("fingerprint", "k.*")
     shared = halves.groupBy("bit", "rest").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    candidates = halves.join(shared, ["bit", "rest"], "left_semi").select("fingerprint").distinct()
+    candidates = halves.join(shared, ["bit", "rest"], "left_semi").select("fingerprint").distinct().repartition(parts, spread)
     near = ("array_append(transform(sequence(0, 63), i -> fingerprint ^ shiftleft(1L, i)), fingerprint)" if max_bits == 2 else
             "transform(sequence(0, 63), i -> struct(i, fingerprint & ~shiftleft(1L, i)))")
     points = candidates.select("fingerprint", F.explode(F.expr(near)).alias("point"))
