@@ -37,12 +37,21 @@ class SecretRule:
         return f"{self.kind}@{self.version}"
 
 
+#: A private key from its BEGIN line to its END line.  Where the END line is missing, the key ends with its base64
+#: lines, the last of which may be short.  Line ends may be escaped, as in JSON.
+_BREAK = "(?:\\\\[nr]|[\\s>\"',])"
+_KEY_NAME = "[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+PRIVATE_KEY = (
+    f"-----BEGIN {_KEY_NAME}(?:(?:(?!-----)[\\s\\S])*+-----END {_KEY_NAME}"
+    f"|(?:{_BREAK}*+(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset): [^\\n\\\\]*+)*+"
+    f"(?:{_BREAK}*+[A-Za-z0-9+/]{{16,}}+={{0,2}}+)++(?:{_BREAK}++[A-Za-z0-9+/]++={{0,2}}+(?=[ \\t\\r]*+(?:[\\n\\\\\"']|$)))?+|)")
+
 RULES = [
     SecretRule("assign", "(?i)(password|passwd|secret|token|api_?key)[\"']?\\x20*[:=]\\x20*[\"']?([A-Za-z0-9+/_.=-]+)",
                "(?i)(?:passw|secret|token|api_?key)[^:=]{0,9}\\x20*[:=]", group=2, min_length=6),
     SecretRule("access", "AKIA[A-Z0-9]{16,}", "AKIA"),
     SecretRule("hex", "[0-9a-f]{24,}", "[0-9a-f]{24}"),
-    SecretRule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", "PRIVATE KEY-----"),
+    SecretRule("private_key", PRIVATE_KEY, "PRIVATE KEY", version=2),
     SecretRule("github", "gh[pousr]_[A-Za-z0-9]{36,}", "gh[pousr]_"),
     SecretRule("slack", "xox[abprs]-[A-Za-z0-9-]{10,}", "xox[abprs]-"),
     SecretRule("google", "AIza[0-9A-Za-z_-]{35}", "AIza"),

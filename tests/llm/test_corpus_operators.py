@@ -137,6 +137,21 @@ def test_secret_ledger_scans_each_blob_once_and_redacts(spark):
     assert {r["path"]: r["text"] for r in secret_ledger.redacted(versions, again).collect()}["v2"] == "[secret] and [secret]"
 
 
+def test_whole_private_keys_are_redacted(spark):
+    body = "\n".join(["MIIEvQ+/" * 8] * 700 + ["c2hvcnQ="])  # made up, no real key
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    texts = {f"a\n{begin}\n{body}\n{end}\nb c": "a\n[secret]\nb c",
+             f"a\n{begin}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n{body}\nand more text": "a\n[secret]\nand more text",
+             f"{begin}\n{body[:200]}": "[secret]",
+             '{"key": "' + f"{begin}\n{body}\n{end}\n".replace("\n", "\\n") + '", "id": 1}': '{"key": "[secret]\\n", "id": 1}',
+             '{"key": "' + f"{begin}\n{body}".replace("\n", "\\n") + '", "id": 1}': '{"key": "[secret]", "id": 1}',
+             f"{begin}\n{body}\n{end}\nb\n{begin}\n{body}\n{end}": "[secret]\nb\n[secret]",
+             f"A file starts with {begin} and then goes on.": "A file starts with [secret] and then goes on."}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = secret_ledger.scan_versions(spark, docs, "doc_id", run_dir(spark, "ledger"))
+    assert [r["text"] for r in secret_ledger.redacted(docs, found).orderBy("doc_id").collect()] == list(texts.values())
+
+
 def test_license_phrases_and_suppression(docs, spark):
     texts = ["CC BY-NC cc by nc 4.0", "licensed under the GNU Lesser General Public License, version 2.1",
              "Released under the MIT License, or the Apache License, Version 2.0", None, "a b"]
