@@ -171,6 +171,21 @@ def test_benchmark_items_are_found_verbatim_and_paraphrased(spark):
     assert {(r["doc_id"], r["item_id"]) for r in leaks.collect()} == {(1, 1), (2, 1)}
 
 
+def test_copies_of_a_thousand_items_are_all_found(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghijklmnoprstuvw", k=rng.randint(3, 9))) for _ in range(12000)]
+    odds = np.cumsum(1 / np.arange(10, 12010)).tolist()
+
+    def varied(n):
+        return " ".join(rng.choices(words, cum_weights=odds, k=n))
+
+    items = [(i, varied(rng.randint(15, 59))) for i in range(1000)]
+    texts = [(i, f"{varied(rng.randint(20, 90))} {t} {varied(60)}") for i, t in items] + [(1000 + i, varied(150)) for i in range(500)]
+    leaks = decontaminate.find_benchmark_passages(spark, spark.createDataFrame(texts, "doc_id long, text string").repartition(8),
+                                                  spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in leaks.collect()) == [(i, i) for i in range(1000)]
+
+
 def test_conversations_are_rebuilt_from_quotes(spark):
     rows = [(1, 1, "ann", "Hello there\nHow are you?"), (2, 2, "bob", "ann wrote:\n> How are you?\nFine"),
             (3, 3, "eve", "Hello there"), (4, 4, "ann", "> Fine\n>> How are you?\nGood"), (5, 5, "dan", None), (6, 6, "bob", "> Hello there\nHi eve")]
