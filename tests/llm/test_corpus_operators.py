@@ -186,6 +186,18 @@ def test_copies_of_a_thousand_items_are_all_found(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in leaks.collect()) == [(i, i) for i in range(1000)]
 
 
+def test_copies_made_of_common_words_are_found(spark):
+    def found(texts, items):
+        leaks = decontaminate.find_benchmark_passages(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                                      spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+        return sorted((r["doc_id"], r["item_id"]) for r in leaks.collect())
+
+    item, short = prose(15, 71), "to be or not to be"
+    rare = [" ".join(f"w{i}x{k}" for k in range(60)) for i in range(200)]
+    assert found([f"{t} {item} {t}" if i % 2 else t for i, t in enumerate(rare)], [item]) == [(i, 0) for i in range(1, 200, 2)]
+    assert found([f"{rare[0]} {item} {rare[1]}", f"{short}, {rare[2]}", f"{item} {short}"], [item, short]) == [(0, 0), (1, 1), (2, 0), (2, 1)]
+
+
 def test_conversations_are_rebuilt_from_quotes(spark):
     rows = [(1, 1, "ann", "Hello there\nHow are you?"), (2, 2, "bob", "ann wrote:\n> How are you?\nFine"),
             (3, 3, "eve", "Hello there"), (4, 4, "ann", "> Fine\n>> How are you?\nGood"), (5, 5, "dan", None), (6, 6, "bob", "> Hello there\nHi eve")]
