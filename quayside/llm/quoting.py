@@ -15,7 +15,9 @@ from quayside.llm.components import components
 from quayside.llm.tables import written
 
 MARKS = "^((?:[ \\t]*>)+)[ \\t]?"
-ATTRIBUTION = "^.{0,200}\\b(wrote|writes|schrieb|a écrit|escribió)[^:]{0,80}:[ \\t]*$"
+#: A line that announces a quote: the next line that is not empty is quoted one level deeper.
+ATTRIBUTION = ("(?md)^((?:[ \\t]*>)*+).{0,200}\\b(?:wrote|writes|schrieb|a écrit|escribió)[^:\\n]{0,80}:[ \\t\\r]*\\n"
+               "(?=(?:\\1?[ \\t\\r]*\\n)*+\\1[ \\t]*>)")
 SPANS = 1000
 
 
@@ -25,11 +27,10 @@ def _normal(line: Column) -> Column:
 
 def quoted_lines(messages: DataFrame) -> DataFrame:
     """One row per line with words: message_id, sent_at, ``level`` (0: its own), ``line_hash`` and ``size``."""
-    lines = messages.select("message_id", "sent_at", F.explode_outer(F.split("text", "\n")).alias("line"))
+    lines = messages.select("message_id", "sent_at", F.explode_outer(F.split(F.regexp_replace("text", ATTRIBUTION, ""), "\n")).alias("line"))
     marks = F.regexp_extract("line", MARKS, 1)
     plain = _normal(F.regexp_replace("line", MARKS, ""))
-    attribution = F.col("line").rlike(ATTRIBUTION)
-    return lines.where(~attribution).select(
+    return lines.select(
         "message_id", "sent_at", (F.length(marks) - F.length(F.replace(marks, F.lit(">"), F.lit("")))).alias("level"),
         F.sha2(plain, 256).alias("line_hash"), F.length(plain).alias("size")).where("size > 0")
 
@@ -57,7 +58,7 @@ def link_quotes(lines: DataFrame) -> DataFrame:
 
 def own_text(text: Column) -> Column:
     """The text without quoted lines and the lines that announce them."""
-    mine = F.filter(F.split(text, "\n"), lambda line: ~line.rlike(MARKS) & ~line.rlike(ATTRIBUTION))
+    mine = F.filter(F.split(F.regexp_replace(text, ATTRIBUTION, ""), "\n"), lambda line: ~line.rlike(MARKS))
     return F.trim(F.array_join(mine, "\n"))
 
 

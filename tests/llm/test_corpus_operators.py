@@ -207,6 +207,13 @@ def test_conversations_are_rebuilt_from_quotes(spark):
                    6: (3, 1, 3, "Hi eve"), 5: (5, 0, None, None)}
 
 
+def test_own_lines_that_end_like_an_attribution_stay(spark):
+    rows = [(1, 1, "ann", "Here is the function I wrote:\n\ndef f(): pass"), (2, 2, "bob", "Hi\nann wrote:\n\n> Here is the function I wrote:\nNice")]
+    got = {r["message_id"]: (r["parent_id"], r["text"]) for r in quoting.build_conversations(
+        spark, spark.createDataFrame(rows, "message_id long, sent_at long, role string, text string")).collect()}
+    assert got == {1: (None, rows[0][3]), 2: (1, "Hi\n\nNice")}
+
+
 @pytest.mark.parametrize("module, label, least", [(toxicity.toxicity_scores, "toxic", 0.9), (quality_model.quality_scores, "quality", 0.98)])
 def test_held_out_accuracy(spark, data_root, module, label, least):
     folder = os.path.join(data_root, "sf0.1")
