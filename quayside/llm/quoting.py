@@ -3,7 +3,8 @@
 Lines that begin with ``>`` are quoted, at a level given by the number of
 marks.  Every quoted line is normalised, hashed and joined to the latest
 earlier message that wrote the same line itself; the message that wrote most of
-the text quoted at the first level is the one replied to.
+the text quoted at the first level is the one replied to.  Where no source of
+that level is known, the next deeper level decides.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ def quoted_lines(messages: DataFrame) -> DataFrame:
 
 
 def link_quotes(lines: DataFrame) -> DataFrame:
-    """Join each first-level quoted line to the latest earlier message that wrote it: message_id, ``source``, ``size``.
+    """Join each quoted line to the latest earlier message that wrote it: message_id, ``level``, ``source``, ``size``.
 
     Time is cut into spans.  The search runs within a line's span, and a short
     table of each span's last writer answers for the spans before, so a line
@@ -44,16 +45,16 @@ def link_quotes(lines: DataFrame) -> DataFrame:
     """
     bounds = lines.agg(F.min("sent_at"), F.max("sent_at")).first()
     low, width = bounds[0] or 0, max(((bounds[1] or 0) - (bounds[0] or 0)) // SPANS, 0) + 1
-    timed = lines.where("level < 2").withColumn("span", F.floor((F.col("sent_at") - low) / width))
+    timed = lines.withColumn("span", F.floor((F.col("sent_at") - low) / width))
     writer = F.when(F.col("level") == 0, F.struct("sent_at", "message_id"))
     within = Window.partitionBy("line_hash", "span").orderBy("sent_at").rangeBetween(Window.unboundedPreceding, -1)
-    near = timed.withColumn("near", F.max(writer).over(within)).where("level = 1")
+    near = timed.withColumn("near", F.max(writer).over(within)).where("level > 0")
     last = timed.where("level = 0").groupBy("line_hash", "span").agg(F.max(F.struct("sent_at", "message_id")).alias("last"))
     asked = near.where("near IS NULL").select("line_hash", "span").distinct()
     before = Window.partitionBy("line_hash").orderBy("span").rangeBetween(Window.unboundedPreceding, -1)
     far = asked.join(last, ["line_hash", "span"], "full").withColumn("far", F.max("last").over(before)).select("line_hash", "span", "far")
     found = near.join(far, ["line_hash", "span"], "left")
-    return found.select("message_id", "size", F.coalesce("near", "far").alias("source")).where("source IS NOT NULL")
+    return found.select("message_id", "level", "size", F.coalesce("near", "far").alias("source")).where("source IS NOT NULL")
 
 
 def own_text(text: Column) -> Column:
@@ -72,8 +73,8 @@ def build_conversations(spark: SparkSession, messages: DataFrame) -> DataFrame:
     sending.  Of equally good sources the latest wins.
     """
     messages = messages.select("message_id", "sent_at", "role", "text")
-    votes = link_quotes(written(spark, quoted_lines(messages), "quoted-lines")).groupBy("message_id", "source").agg(F.sum("size").alias("size"))
-    best = votes.groupBy("message_id").agg(F.max(F.struct("size", "source")).alias("best"))
+    votes = link_quotes(written(spark, quoted_lines(messages), "quoted-lines")).groupBy("message_id", "level", "source").agg(F.sum("size").alias("size"))
+    best = votes.groupBy("message_id").agg(F.max(F.struct((-F.col("level")).alias("near"), "size", "source")).alias("best"))
     parents = written(spark, best.select("message_id", F.col("best.source.message_id").alias("parent_id")), "replies")
     groups = components(spark, parents.select(F.col("message_id").alias("a"), F.col("parent_id").alias("b")))
     placed = (messages.join(parents, "message_id", "left")

@@ -214,6 +214,14 @@ def test_own_lines_that_end_like_an_attribution_stay(spark):
     assert got == {1: (None, rows[0][3]), 2: (1, "Hi\n\nNice")}
 
 
+def test_deeper_quotes_link_when_the_first_level_has_no_source(spark):
+    rows = [(1, 1, "ann", "Shall we go?"), (2, 2, "bob", "Or stay?"), (3, 3, "eve", "> 😀\n>> Shall we go?\n>>> Or stay?\nYes"),
+            (4, 4, "dan", "> Or stay?\n>> Shall we go?\n>> Shall we go?\nNo"), (5, 5, "ann", ">>> Or stay?\nWell")]
+    got = {r["message_id"]: r["parent_id"] for r in quoting.build_conversations(
+        spark, spark.createDataFrame(rows, "message_id long, sent_at long, role string, text string")).collect()}
+    assert got == {1: None, 2: None, 3: 1, 4: 2, 5: 2}
+
+
 @pytest.mark.parametrize("module, label, least", [(toxicity.toxicity_scores, "toxic", 0.9), (quality_model.quality_scores, "quality", 0.98)])
 def test_held_out_accuracy(spark, data_root, module, label, least):
     folder = os.path.join(data_root, "sf0.1")
