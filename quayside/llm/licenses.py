@@ -67,12 +67,12 @@ NOTICES = [
     ("under", "(?:licen[cs]ed|released|distributed|published|available|provided|covered) under (?:the )?(?:terms of )?NAME(?: licen[cs]e)?", 3),
     ("under", "(?:use|redistribute|copy|modify) (?:it |this \\S+ )?under (?:the )?(?:terms of )?NAME(?: licen[cs]e)?", 3),
     ("dedicated", "dedicated to NAME", 3),
-    ("license", "licen[cs]e(?:d)?(?: is| type| name)? NAME", 2),
-    ("license", "NAME(?: public)? licen[cs]e", 2),
+    ("licen", "licen[cs]e(?:d)?(?: is| type| name)? NAME", 2),
+    ("licen", "NAME(?: public)? licen[cs]e", 2),
     ("agree", "agree to (?:the )?(?:terms of )?NAME", 2),
 ]
 #: A text without any of these notices names no license and is not searched further.
-ANCHORS = (" licen[cs]e | spdx | dedicated  to | agree  to "
+ANCHORS = (" licen[cs]ed? | spdx | dedicated  to | agree  to "
            "| (?:licen[cs]ed|released|distributed|published|available|provided|covered|use|redistribute|copy|modify)  (?:it  |this  \\S+  )?under ")
 
 
@@ -84,6 +84,10 @@ class Signature:
     pattern: str
     strength: int
 
+    def spaced(self) -> str:
+        """The pattern as it applies to a stream of :func:`word_stream`."""
+        return f" {self.pattern} ".replace(" ", "  ").replace("  ?", "(?:  )?")[1:-1]
+
 
 def signatures() -> list[Signature]:
     """Every license name in every form of notice."""
@@ -129,8 +133,7 @@ def detections(docs: DataFrame, key: str, rules: list[Signature] | None = None)
     """
     rules = rules or signatures()
     table = F.from_json(F.lit(json.dumps([
-        {"rule": i, "label": r.label, "cue": r.cue, "keywords": r.keywords, "strength": r.strength,
-         "pattern": f" {r.pattern} ".replace(" ", "  ").replace("  ?", "(?:  )?")[1:-1]} for i, r in enumerate(rules)])),
+        {"rule": i, "label": r.label, "cue": r.cue, "keywords": r.keywords, "strength": r.strength, "pattern": r.spaced()} for i, r in enumerate(rules)])),
         "array<struct<rule: int, label: string, cue: string, keywords: array<string>, strength: int, pattern: string>>")
     stream = F.col("stream")
     words = F.split(F.lit(" ".join(sorted({w for r in rules for w in (r.cue, *r.keywords)}))), " ")

@@ -161,6 +161,18 @@ def test_license_phrases_and_suppression(docs, spark):
                     3: (0, 0, None, None, []), 4: (2, 0, None, None, [])}
 
 
+def labels_of(spark, texts):
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "doc_id")
+    return [r["labels"] for r in found.orderBy("doc_id").collect()]
+
+
+def test_license_gates_drop_no_match(spark):
+    texts = ["MIT Licence", "Licensed MIT", "licenced BSD 3", "x licence: ISC", "license type Apache 2.0", "SPDX-Licence-Identifier: MIT"]
+    streams = [f" {'  '.join(re.findall('[a-z0-9]+', t.lower()))} " for t in texts]
+    ungated = [sorted({s.label for s in licenses.signatures() if re.search(s.spaced(), x)}) for x in streams]
+    assert labels_of(spark, texts) == ungated and all(ungated)
+
+
 def test_benchmark_items_are_found_verbatim_and_paraphrased(spark):
     item = prose(40, 7)
     loose = " ".join(w for i, w in enumerate(item.split()) if i % 8)
