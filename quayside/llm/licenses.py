@@ -35,6 +35,9 @@ NAMES = [
     ("gpl-1", "gnu gpl", "(?:the )?(?:gnu general public licen[cs]e|gnu gpl|gpl)(?: version| v)? ?1(?: 0)?"),
     ("gpl-2", "gnu gpl", "(?:the )?(?:gnu general public licen[cs]e|gnu gpl|gpl)(?: version| v)? ?2(?: 0)?"),
     ("gpl-3", "gnu gpl", "(?:the )?(?:gnu general public licen[cs]e|gnu gpl|gpl)(?: version| v)? ?3(?: 0)?"),
+    ("gpl", "gnu gpl", "(?:the )?(?:gnu general public licen[cs]e|gnu gpl|gpl)"),
+    ("lgpl", "gnu lgpl", "(?:the )?(?:gnu (?:lesser|library) general public licen[cs]e|gnu lgpl|lgpl)"),
+    ("agpl", "affero agpl", "(?:the )?(?:gnu affero general public licen[cs]e|gnu agpl|agpl)"),
     ("lgpl-2", "gnu lgpl", "(?:the )?(?:gnu (?:lesser|library) general public licen[cs]e|gnu lgpl|lgpl)(?: version| v)? ?2(?: 0)?"),
     ("lgpl-2.1", "gnu lgpl", "(?:the )?(?:gnu (?:lesser|library) general public licen[cs]e|gnu lgpl|lgpl)(?: version| v)? ?2 1"),
     ("lgpl-3", "gnu lgpl", "(?:the )?(?:gnu (?:lesser|library) general public licen[cs]e|gnu lgpl|lgpl)(?: version| v)? ?3(?: 0)?"),
@@ -69,10 +72,42 @@ NOTICES = [
     ("dedicated", "dedicated to NAME", 3),
     ("licen", "licen[cs]e(?:d)?(?: is| type| name)? NAME", 2),
     ("licen", "NAME(?: public)? licen[cs]e", 2),
+    ("subject", "subject to (?:the )?(?:terms of )?NAME", 3),
     ("agree", "agree to (?:the )?(?:terms of )?NAME", 2),
 ]
+_GNU = "(?:\\S+ (?:it |this \\S+ )?under (?:the )?(?:terms of )?)?(?:the )?gnu "
+_HEADER = " as published by the free software foundation(?: either)?(?: version)? "
+_BSD = "redistribution and use in source and binary forms with or without modification are permitted"
+#: Wording that identifies a license without its title: label, a word that it contains, pattern over words.
+WORDINGS = [
+    ("gpl-1", "foundation", f"{_GNU}general public licen[cs]e{_HEADER}1"),
+    ("gpl-2", "foundation", f"{_GNU}general public licen[cs]e{_HEADER}2"),
+    ("gpl-3", "foundation", f"{_GNU}general public licen[cs]e{_HEADER}3"),
+    ("lgpl-2", "foundation", f"{_GNU}(?:lesser|library) general public licen[cs]e{_HEADER}2"),
+    ("lgpl-2.1", "foundation", f"{_GNU}(?:lesser|library) general public licen[cs]e{_HEADER}2 1"),
+    ("lgpl-3", "foundation", f"{_GNU}(?:lesser|library) general public licen[cs]e{_HEADER}3"),
+    ("agpl-3", "foundation", f"{_GNU}affero general public licen[cs]e{_HEADER}3"),
+    ("gpl-2", "1991", "gnu general public licen[cs]e version 2 june 1991"),
+    ("gpl-3", "2007", "gnu general public licen[cs]e version 3 29 june 2007"),
+    ("lgpl-2.1", "1999", "gnu lesser general public licen[cs]e version 2 1 february 1999"),
+    ("lgpl-3", "2007", "gnu lesser general public licen[cs]e version 3 29 june 2007"),
+    ("agpl-3", "2007", "gnu affero general public licen[cs]e version 3 19 november 2007"),
+    ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("boost-1", "hereby", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("ofl-1.1", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("isc", "hereby", "permission to use copy modify (?:and |or |and or )?distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd-2-clause", "redistribution", _BSD),
+    ("bsd-3-clause", "redistribution", f"{_BSD}(?: \\S+){{0,200}}? (?:neither the names? of|the names? of the author) \\S+"),
+    ("bsd-4-clause", "redistribution", f"{_BSD}(?: \\S+){{0,200}}? all advertising materials mentioning features(?:(?: \\S+){{0,100}}? (?:neither the names? of|the names? of the author) \\S+ \\S+)?"),
+    ("zlib", "altered", "altered source versions must be plainly marked as such and must not be misrepresented as being the original software"),
+    ("apache-2", "apache", "apache org licenses licen[cs]e 2 0"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "fuck", "you just do what the fuck you want to"),
+    ("cc0", "deed", "associated a work with this deed has dedicated the work to the public domain"),
+]
 #: A text without any of these notices names no license and is not searched further.
 ANCHORS = (" licen[cs]ed? | spdx | dedicated  to | agree  to "
+           "| subject  to | " + " | ".join(sorted({word for _, word, _ in WORDINGS})) + " "
            "| (?:licen[cs]ed|released|distributed|published|available|provided|covered|use|redistribute|copy|modify)  (?:it  |this  \\S+  )?under ")
 
 
@@ -90,9 +125,10 @@ class Signature:
 
 
 def signatures() -> list[Signature]:
-    """Every license name in every form of notice."""
+    """Every license name in every form of notice, and the wordings."""
     return [Signature(label, cue, tuple(keywords.split()), notice.replace("NAME", f"(?:{name})"), strength)
-            for cue, notice, strength in NOTICES for label, keywords, name in NAMES]
+            for cue, notice, strength in NOTICES for label, keywords, name in NAMES] + [
+            Signature(label, word, (word,), pattern, 4) for label, word, pattern in WORDINGS]
 
 
 def word_stream(text: Column) -> Column:

@@ -173,6 +173,20 @@ def test_license_gates_drop_no_match(spark):
     assert labels_of(spark, texts) == ungated and all(ungated)
 
 
+def test_licenses_are_known_by_their_wording(spark):
+    header = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License"
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that: 1. Keep this. "
+    texts = {header.format("General Public License", 3): "gpl-3", header.format("Lesser General Public License", "2.1"): "lgpl-2.1",
+             header.format("Affero General Public License", 3): "agpl-3", "Released under the GPL.": "gpl", "licensed under the GNU LGPL": "lgpl",
+             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files": "mit",
+             "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
+             bsd: "bsd-2-clause", bsd + "Neither the name of the owner nor others": "bsd-3-clause",
+             bsd + "All advertising materials mentioning features must say so. Neither the name of the owner nor others": "bsd-4-clause",
+             "Subject to the terms of the Mozilla Public License, v. 2.0": "mpl-2", "http://www.apache.org/licenses/LICENSE-2.0": "apache-2",
+             "Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.": "zlib"}
+    assert labels_of(spark, texts) == [[label] for label in texts.values()]
+
+
 def test_benchmark_items_are_found_verbatim_and_paraphrased(spark):
     item = prose(40, 7)
     loose = " ".join(w for i, w in enumerate(item.split()) if i % 8)
