@@ -9,35 +9,25 @@ into sequences whose lengths are powers of two, which need no padding.
 
 from __future__ import annotations
 
-import base64
-import os
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.llm.tables import written
+from quayside.llm.tokens import encode_marked, load_tokenizer, read_vocabulary
 from quayside.session import read_table
 
-#: How the byte-level vocabulary splits text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-END_OF_TEXT = "<|endoftext|>"
 AXES = 3
 BITS = 16
 PIECES = ("{key} string, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, ids binary")
 
 
-def load_tokenizer(vocabulary: bytes) -> tiktoken.Encoding:
-    """Tokenizer from a rank file: one base64 token and its id on each line."""
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
-
-
 def project(text: str | None, directions: np.ndarray) -> np.ndarray:
     """Mean direction of the text's byte pairs; the origin for texts of under two bytes."""
     raw = np.frombuffer((text or "").encode(), np.uint8)
@@ -86,21 +76,17 @@ def curve_order(docs: DataFrame, text: str = "text", seed: int = 7) -> DataFrame
         for batch in texts:
             yield pd.Series([project(t, directions) for t in batch])
 
-    placed = docs.select(point(text).alias("p"))
-    scale = placed.agg(*[f(F.col("p")[i]) for f in (F.avg, F.stddev_pop) for i in range(AXES)]).first()
+    placed = written(docs.sparkSession, docs.withColumn("_point", point(text)), "points")
+    scale = placed.agg(*[f(F.col("_point")[i]) for f in (F.avg, F.stddev_pop) for i in range(AXES)]).first()
     mean = np.array([v or 0.0 for v in scale[:AXES]])
     spread = np.array([v or 1.0 for v in scale[AXES:]])
 
     @F.pandas_udf("long")
-    def place(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
-            if len(batch):
-                points = (np.stack([project(t, directions) for t in batch]) - mean) / spread
-                yield pd.Series(hilbert((2 ** BITS - 1) / (1 + np.exp(-1.7 * np.clip(points, -9, 9)))))
-            else:
-                yield pd.Series([], dtype="int64")
+    def place(points: pd.Series) -> pd.Series:
+        scaled = (np.stack(points) - mean) / spread if len(points) else np.zeros((0, AXES))
+        return pd.Series(hilbert((2 ** BITS - 1) / (1 + np.exp(-1.7 * np.clip(scaled, -9, 9)))))
 
-    return docs.withColumn("curve", place(text))
+    return placed.withColumn("curve", place("_point")).drop("_point")
 
 
 class _Packer:
@@ -171,9 +157,7 @@ def pack(spark: SparkSession, docs: DataFrame, vocabulary: bytes, key: str = "do
         for batch in batches:
             rows: list[tuple] = []
             for doc, body in zip(batch[key], batch[text]):
-                body = body or ""
-                ids = tokenizer.encode(body, allowed_special="all") if END_OF_TEXT in body else tokenizer.encode_ordinary(body)
-                rows.extend(packer.add(doc, np.array([*ids, 0], "<u4").tobytes()))
+                rows.extend(packer.add(doc, np.array([*encode_marked(tokenizer, body or ""), 0], "<u4").tobytes()))
                 if len(rows) >= 5000:
                     yield table(rows)
                     rows = []
@@ -184,12 +168,6 @@ def pack(spark: SparkSession, docs: DataFrame, vocabulary: bytes, key: str = "do
     return packed.withColumn(key, F.col(key).cast(docs.schema[key].dataType))
 
 
-def read_vocabulary(folder: str | None = None) -> bytes:
-    """The rank file of the 50k byte-level vocabulary in ``folder``, by default the one TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        return file.read()
-
-
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document's tokens lie in sequences of 1024."""
     docs = read_table(spark, tables_dir, "documents")
