@@ -169,8 +169,9 @@ def land_ad_topic(spark: SparkSession, source: str | DataFrame, run: LandingRun,
     if storage.exists(f"{saved_starts}/_SUCCESS"):
         starts = spark.read.parquet(saved_starts)
         # One row per topic partition: bounded by the partition count.
-        log = log.join(F.broadcast(starts), ["topic", "kafka_partition"]) \
-            .where(F.col("kafka_offset") >= F.col("start_offset")).drop("start_offset")
+        # A partition added to the topic later has no start offset and is read from its beginning.
+        log = log.join(F.broadcast(starts), ["topic", "kafka_partition"], "left") \
+            .where(F.coalesce(F.col("kafka_offset") >= F.col("start_offset"), F.lit(True))).drop("start_offset")
     rows = classify_ad_stream(log).observe(
         "decode", F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("fate") == "stored").alias("stored"),
@@ -593,7 +594,9 @@ def compact_table(spark: SparkSession, table: str, run: LandingRun, part_cols: l
     new_root = f"{run.location.rstrip('/')}-compacted-{unique_name('c')}"
     rows_per_file = max(1, target_bytes // approx_row_bytes)
     rows = spark.read.schema(spark.table(table).schema).parquet(root)
-    (writer_per_file(rows, part_cols, rows_per_file).write
+    # A fixed number of writers: the cost lies in the number of files, and small rows would end up in one task.
+    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (writer_per_file(rows, part_cols, rows_per_file, writers).write
      .option("maxRecordsPerFile", rows_per_file)
      .partitionBy(*part_cols).parquet(new_root))
     sink.move_root(new_root)

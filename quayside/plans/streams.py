@@ -278,10 +278,8 @@ def land_shard_text(spark: SparkSession, log_path: str, out_dir: str, state_dir:
          .write.option("maxRecordsPerFile", max_lines_per_file).text(staged))
         target = f"{out_dir}/{rec['hour']}"
         prefix = f"part-{batch_id:012d}-"
-        for old in storage.list_dir(target):
-            if old.startswith(prefix):
-                # Left by an interrupted attempt at this batch.
-                storage.hide(f"{target}/{old}")
+        # Left by an interrupted attempt at this batch.
+        storage.hide([f"{target}/{old}" for old in storage.list_dir(target) if old.startswith(prefix)])
         parts = sorted(p for p, _ in storage.list_files(staged, recursive=False)
                        if p.rsplit("/", 1)[1].startswith("part-"))
         storage.move_many([(p, f"{target}/{prefix}{k:05d}.txt") for k, p in enumerate(parts)])

@@ -46,3 +46,14 @@ def run_dir(spark: SparkSession, label: str) -> str:
 def unique_name(label: str) -> str:
     """A catalog-safe identifier that no earlier run in the session used."""
     return f"{label}_{uuid.uuid4().hex[:10]}"
+
+
+def list_in_few_tasks(spark: SparkSession) -> None:
+    """Let partition folders be listed by a few tasks for each core, unless the session says otherwise.
+
+    A minute-partitioned table has thousands of small folders.  Spark's default starts one task for each of them,
+    which takes longer than the listing itself.
+    """
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if spark.conf.get(setting) == "10000":
+        spark.conf.set(setting, str(8 * spark.sparkContext.defaultParallelism))

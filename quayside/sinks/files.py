@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
@@ -110,14 +111,23 @@ class Storage:
         out.close()
         return bool(fs.rename(self._path(tmp_uri), self._path(uri)))
 
-    def hide(self, uri: str) -> None:
-        """Make a superseded data file invisible to readers without deleting it.
+    def hide(self, uris: list[str]) -> None:
+        """Make superseded data files of one file system invisible to readers without deleting them.
 
-        It is renamed to ``.<name>.superseded`` in the same folder: readers skip
-        names starting with '.', and the storage reports list it for clean-up.
+        They are renamed to ``.<name>.superseded`` in the same folder: readers skip
+        names starting with '.', and the storage reports list them for clean-up.
         """
-        head, name = uri.rsplit("/", 1)
-        self._fs(uri).rename(self._path(uri), self._path(f"{head}/.{name}.superseded"))
+        if not uris:
+            return
+        fs = self._fs(uris[0])
+
+        def rename(uri: str) -> None:
+            head, name = uri.rsplit("/", 1)
+            fs.rename(self._path(uri), self._path(f"{head}/.{name}.superseded"))
+
+        with ThreadPoolExecutor(16) as pool:
+            for _ in pool.map(rename, uris):
+                pass
 
     def read_json(self, uri: str):
         if not self.exists(uri):

@@ -42,6 +42,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.paths import DEFAULT_PARTITION_NAME, ESCAPED_CHARACTERS
+from quayside.session import list_in_few_tasks
 from quayside.sinks import catalog
 from quayside.sinks.files import Storage
 
@@ -104,6 +105,7 @@ class PartitionCommitSink:
         self.policy = policy
         self.query_id = query_id
         self.storage = Storage(spark)
+        list_in_few_tasks(spark)
         self.fail_after = fail_after  # test hook: raise after the named step
         self._last: dict | None = None  # ledger of the last batch this process completed
         self._root: str | None = None
@@ -180,8 +182,7 @@ class PartitionCommitSink:
             if self.storage.exists(intent["root"]):
                 files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                          .option("pathGlobFilter", f"{intent['files']}-*").load(intent["root"]).select("path"))
-                for r in files.toLocalIterator():
-                    self.storage.hide(r["path"])
+                self.storage.hide([r["path"] for r in files.collect()])
 
     def _written_uri(self, batch_id: int) -> str:
         return f"{self.state_dir}/written/{batch_id:012d}.json"

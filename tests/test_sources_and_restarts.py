@@ -47,6 +47,18 @@ def test_start_offsets_hold_after_a_crash_in_the_first_batch(spark, folder):
     assert sorted(r["uuid"] for r in jobs.read_ad_table(spark, run.table).collect()) == ["u2", "u3"]
 
 
+def test_partitions_added_after_a_migration_are_landed(spark, folder):
+    path = f"{folder}/ads.parquet"
+    spark.createDataFrame([ad(i) for i in range(4)], TOPIC_LOG_SCHEMA).write.parquet(path)
+    starts = spark.createDataFrame([("ad-events", 0, 2)], "topic string, kafka_partition int, start_offset bigint")
+    run = jobs.LandingRun.fresh(spark, "ads_minute")
+    jobs.land_ad_topic(spark, path, run, start_offsets=starts)
+    added = [("ad-events", 7, *ad(i, "new")[2:]) for i in range(2)]
+    spark.createDataFrame([ad(4), *added], TOPIC_LOG_SCHEMA).write.mode("append").parquet(path)
+    jobs.land_ad_topic(spark, path, run, start_offsets=starts)
+    assert sorted(r["uuid"] for r in jobs.read_ad_table(spark, run.table).collect()) == ["new0", "new1", "u2", "u3", "u4"]
+
+
 def test_latest_keeps_new_records_of_every_shard(spark, folder):
     def record(shard, number, minute):
         data = f'{{"deviceId": "d{number}", "name": "n"}}'
