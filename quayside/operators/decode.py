@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.functions.numbers import integer_is_bad, json_integer
 from quayside.functions.text import is_skipped_payload, payload_text
@@ -51,6 +52,11 @@ class RecordSchema:
     def ddl(self) -> str:
         return ", ".join(f"`{n}` {t}" for n, t in self.fields)
 
+    @classmethod
+    def from_ddl(cls, ddl: str) -> RecordSchema:
+        """The schema that :meth:`ddl` describes."""
+        return cls(tuple((f.name, f.dataType.simpleString()) for f in StructType.fromDDL(ddl)))
+
 
 # Ad events of the minute-partitioned table job.
 AD_EVENT = RecordSchema((("uuid", "string"), ("date", "string"), ("ad_type", "int"),
@@ -64,25 +70,45 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "mode": "PERMISSIVE", "columnNam
 _LENIENT_JSON = {"allowSingleQuotes": "true", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 
+def _variant_text(value: Column) -> Column:
+    """Text of a JSON value: a string as it is, anything else as compact JSON, numbers without exponent or trailing zeros."""
+    text = value.cast("string")
+    plain = F.coalesce(text.try_cast("decimal(38,19)").cast("string"), text.try_cast("decimal(38,0)").cast("string"), text)
+    short = F.when(plain.contains("."), F.regexp_replace(plain, "\\.?0+$", "")).otherwise(plain)
+    return F.when(F.schema_of_variant(value).rlike("^(DOUBLE|FLOAT|DECIMAL)"), short).otherwise(text)
+
+
 def _typed(raw: Column, schema: RecordSchema) -> list[Column]:
+    """Typed fields of a payload parsed into text.
+
+    The parser writes a fraction or an exponent as ``100.0`` or ``1.0E30``.  A text field that reads like that is
+    looked up once more as a variant, which tells such a number from a string and has its shortest form.
+    """
+    texts = [n for n, t in schema.fields if t == "string"]
+    exact = F.from_json(json_text(F.col("text")), ", ".join(f"`{n}` variant" for n in texts), _STANDARD_JSON) if texts else None
     cols = []
     for name, type_name in schema.fields:
         field = raw.getField(name)
         if type_name == "string":
-            cols.append(field.alias(name))
+            number = F.when(field.rlike(r"^-?\d+\.\d+(E-?\d+)?$"), _variant_text(exact.getField(name)))
+            cols.append(F.coalesce(number, field).alias(name))
         else:
             cols.append(json_integer(field, type_name).alias(name))
     return cols
 
 
+def json_text(text: Column) -> Column:
+    """What the JSON parser reads: the text without a leading byte-order mark."""
+    return F.when(text.startswith("\ufeff"), F.substring(text, 2, 2 ** 31 - 1)).otherwise(text)
+
+
 def parse_payloads(env: DataFrame, schema: RecordSchema, options: dict | None = None) -> DataFrame:
     """Add ``text``, ``_raw`` (text-typed fields) and ``status`` to an envelope."""
-    text = payload_text("value")
-    parsed = env.withColumn("text", text).withColumn(
-        "_raw", F.from_json(F.col("text"), schema.text_ddl(), options or _STANDARD_JSON)
+    parsed = env.withColumn("text", payload_text("value")).withColumn(
+        "_raw", F.from_json(json_text(F.col("text")), schema.text_ddl(), options or _STANDARD_JSON)
     )
     status = (
-        F.when(is_skipped_payload(F.col("text")), F.lit(SKIPPED))
+        F.when(is_skipped_payload(json_text(F.col("text"))), F.lit(SKIPPED))
         .when(F.col("_raw").isNull() | F.col("_raw").getField(CORRUPT).isNotNull(), F.lit(UNDECODABLE))
         .otherwise(F.lit(DECODED))
     )
@@ -130,14 +156,6 @@ def require_event_time(decoded: DataFrame, millis_field: str) -> DataFrame:
 SENTINEL_VALUE = "error"
 
 
-def _variant_text(value: Column) -> Column:
-    """Text of a JSON scalar; numbers without exponent or trailing zeros."""
-    text = value.cast("string")
-    plain = F.coalesce(text.try_cast("decimal(38,19)").cast("string"), text.try_cast("decimal(38,0)").cast("string"), text)
-    short = F.when(plain.contains("."), F.regexp_replace(plain, "\\.?0+$", "")).otherwise(plain)
-    return F.when(F.schema_of_variant(value).rlike("^(DOUBLE|FLOAT|DECIMAL)"), short).otherwise(text)
-
-
 def decode_sentinel(env: DataFrame, schema: RecordSchema = DEVICE_RECORD, sentinel: str = SENTINEL_VALUE) -> DataFrame:
     """Every record decoded, failures replaced by the sentinel row; adds ``is_sentinel``.
 
@@ -188,8 +206,8 @@ def classify_ad_messages(env: DataFrame, schema: RecordSchema = AD_EVENT) -> Dat
 
 def missing_fields(decoded: DataFrame, schema: RecordSchema = AD_EVENT) -> DataFrame:
     """For decoded payloads: absent schema fields, JSON-null fields, unknown key count."""
-    keys = F.json_object_keys(F.col("text"))
-    raw = F.from_json(F.col("text"), schema.text_ddl(), _STANDARD_JSON)
+    keys = F.json_object_keys(json_text(F.col("text")))
+    raw = F.from_json(json_text(F.col("text")), schema.text_ddl(), _STANDARD_JSON)
     missing = F.array_compact(F.array(*[
         F.when(~F.array_contains(keys, F.lit(n)), F.lit(n)) for n in schema.names
     ]))

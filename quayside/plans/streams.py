@@ -23,6 +23,8 @@ from quayside.plans.jobs import AD_TOPIC, BUCKET_SCHEMA, LandingRun, first_posit
 from quayside.session import run_dir
 from quayside.sinks.files import Storage
 from quayside.sources.capture import shard_log, topic_log
+from quayside.sources.positions import resolve_start_position
+from quayside.sources.shards import read_shards, split_by_shard
 from quayside.streaming.schedule import assign_batches
 
 
@@ -120,11 +122,10 @@ def _shard_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shard_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every record of all shards from TRIM_HORIZON, once, with its envelope."""
+    """Every record of all shards from TRIM_HORIZON, once, with its envelope, through one reader per shard."""
     root = run_dir(spark, "shard_scan")
-    env = _shard_stream(spark, tables_dir).select(*ENVELOPE)
-    deliver(env, f"{root}/out", f"{root}/checkpoint", key=["source_partition", "source_offset"],
-            order=["source_partition", sequence_key(F.col("source_offset"))])
+    split_by_shard(shard_log(spark, _path(tables_dir, "shard_feed")), f"{root}/log")
+    deliver(shard_envelope(read_shards(spark, f"{root}/log")).select(*ENVELOPE), f"{root}/out", f"{root}/checkpoint")
     return delivered(spark, f"{root}/out", ENVELOPE)
 
 
@@ -167,9 +168,16 @@ def read_from_position(spark: SparkSession, tables_dir: str, position: str | Non
     return delivered(spark, f"{root}/out", ENVELOPE)
 
 
+# Settings of three fresh reads, as operators write them: a position and, for AT_TIMESTAMP, its time.
+START_SETTINGS = [("TRIM_HORIZON", None), (" latest", None), ("AT_TIMESTAMP", "2026-05-08T00:00:00Z")]
+
+
 def start_position(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A fresh shard read from the oldest retained record (TRIM_HORIZON)."""
-    return read_from_position(spark, tables_dir, "TRIM_HORIZON")
+    """What a fresh shard read delivers from each kind of start position; all settings are checked before any read."""
+    kinds = [resolve_start_position(*setting)[0] for setting in START_SETTINGS]
+    reads = [read_from_position(spark, tables_dir, *setting).select(F.lit(kind).alias("position"), *ENVELOPE)
+             for kind, setting in zip(kinds, START_SETTINGS)]
+    return reads[0].unionByName(reads[1]).unionByName(reads[2])
 
 
 # Name of the session view over the decoded ad stream.

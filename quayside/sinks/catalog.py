@@ -74,7 +74,23 @@ SOURCE_PROPERTY_PREFIX = "quayside.source."
 # Options that describe a source.  All others may carry credentials and are never stored.
 STORED_OPTIONS = {"connector", "path", "topic", "format", "group.id", "properties.group.id", "properties.bootstrap.servers",
                   "scan.startup.mode", "json.ignore-parse-errors", "json.fail-on-missing-field", "kafka.bootstrap.servers",
-                  "subscribe", "startingOffsets", "stream", "region", "broker_list", "source_topic", "consumer_group"}
+                  "subscribe", "startingOffsets", "stream", "region", "broker_list", "source_topic", "consumer_group",
+                  "schema.fields", "event-time.millis"}
+
+
+class UnknownSource(LookupError):
+    """No stream-source definition is stored under the name."""
+
+
+def source_definition(spark: SparkSession, table: str) -> dict[str, str]:
+    """The options stored for a stream source."""
+    if not spark.catalog.tableExists(table):
+        raise UnknownSource(f"no stored source {table}")
+    rows = spark.sql(f"SHOW TBLPROPERTIES {quote_ident(table)}").collect()
+    options = {r["key"][len(SOURCE_PROPERTY_PREFIX):]: r["value"] for r in rows if r["key"].startswith(SOURCE_PROPERTY_PREFIX)}
+    if not options:
+        raise UnknownSource(f"{table} is no stored source")
+    return options
 
 
 def ensure_source_definition(spark: SparkSession, table: str, options: dict[str, str],
@@ -89,9 +105,7 @@ def ensure_source_definition(spark: SparkSession, table: str, options: dict[str,
     """
     safe = {k: v for k, v in options.items() if k in STORED_OPTIONS}
     if spark.catalog.tableExists(table):
-        rows = spark.sql(f"SHOW TBLPROPERTIES {quote_ident(table)}").collect()
-        stored = {r["key"][len(SOURCE_PROPERTY_PREFIX):]: r["value"] for r in rows
-                  if r["key"].startswith(SOURCE_PROPERTY_PREFIX)}
+        stored = source_definition(spark, table)
         if stored != safe:
             raise SourceDefinitionConflict(f"{table} is defined with {stored}, not {safe}")
         return "reused"

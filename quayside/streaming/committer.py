@@ -214,7 +214,8 @@ class PartitionCommitSink:
     def _decide(self, rows: DataFrame, ledger: dict) -> tuple[dict, list[list[str]]]:
         pol = self.policy
         src = rows.groupBy(pol.source_col).agg(F.max(pol.event_seconds_col).alias("m")).collect()
-        touched = rows.groupBy(*pol.partition_cols).agg(F.min(pol.start_seconds_col).alias("s")).collect()
+        touched = rows.groupBy(*pol.partition_cols).agg(
+            F.min(pol.start_seconds_col).alias("s"), F.count(F.lit(1)).alias("n")).collect()
         source_max = dict(ledger["source_max"])
         for r in src:
             k = str(r[pol.source_col])
@@ -229,7 +230,7 @@ class PartitionCommitSink:
         ready = [list(k) for k, s in pending.items() if watermark is not None and watermark > s + pol.delay_seconds]
         for k in ready:
             pending.pop(tuple(k))
-        new = {"watermark": watermark, "source_max": source_max,
+        new = {"watermark": watermark, "source_max": source_max, "rows": sum(r["n"] for r in touched),
                "pending": [list(k) + [s] for k, s in sorted(pending.items())]}
         return new, ready
 
@@ -277,6 +278,10 @@ class PartitionCommitSink:
     def ledgers(self) -> list[dict]:
         return [self.storage.read_json(self._ledger_uri(*i)) for i in self._ledger_ids()]
 
+    def rows_landed(self) -> int:
+        """Rows written by all completed batches."""
+        return sum(entry.get("rows", 0) for entry in self.ledgers())
+
     def flush(self) -> list[list[str]]:
         """Commit every pending partition, whatever the watermark; a second flush commits nothing."""
         ledger = self.last_ledger()
@@ -284,6 +289,7 @@ class PartitionCommitSink:
         self._commit(ready)
         ledger = dict(ledger, pending=[], flushed=True, seq=ledger.get("seq", 0) + 1)
         ledger.pop("rejects", None)
+        ledger.pop("rows", None)
         self.storage.write_json(self._ledger_uri(ledger["batch"], ledger["seq"]), ledger)
         self._last = ledger
         return ready

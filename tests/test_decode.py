@@ -150,7 +150,7 @@ def test_event_time_truncates_toward_zero(spark):
 
 
 def brute_force_fields(payload: bytes):
-    obj, _ = json.JSONDecoder().raw_decode(payload.decode("utf-8", errors="replace").lstrip(_WS))
+    obj, _ = json.JSONDecoder().raw_decode(payload.decode("utf-8", errors="replace").removeprefix("\ufeff").lstrip(_WS))
     names = D.AD_EVENT.names
     missing = [n for n in names if n not in obj]
     nulls = [n for n in names if n in obj and obj[n] is None]

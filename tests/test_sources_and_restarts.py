@@ -5,9 +5,10 @@ import json
 
 import pytest
 
-from quayside.operators.decode import decode_sentinel
+from quayside.operators.decode import DEVICE_RECORD, decode_sentinel, decode_tolerant
 from quayside.plans import decoding, jobs
 from quayside.sources.capture import SHARD_LOG_SCHEMA, TOPIC_LOG_SCHEMA, topic_log
+from quayside.sources.shards import read_shards, split_by_shard
 
 T0 = dt.datetime(2026, 10, 25, 1, 30, 20, tzinfo=dt.timezone.utc)
 
@@ -88,11 +89,12 @@ def test_local_minutes_start_where_their_events_lie_when_clocks_go_back(spark, f
     assert sorted((str(r["source_offset"]), r["h"], r["m"], r["s"]) for r in rows) == [("0", "02", "30", start), ("1", "02", "30", start - 3600)]
 
 
-def test_numbers_become_their_shortest_decimal_text(spark):
+@pytest.mark.parametrize("decode", [decode_sentinel, lambda env: decode_tolerant(env, DEVICE_RECORD)])
+def test_numbers_become_their_shortest_decimal_text(spark, decode):
     numbers = {"1e2": "100", "1e-7": "0.0000001", "2.50": "2.5", "100": "100", "-0.5": "-0.5"}
     rows = [("s", str(i), T0, f'{{"deviceId": {n}, "name": "x"}}'.encode()) for i, n in enumerate(numbers)]
     env = spark.createDataFrame(rows, "source_partition string, source_offset string, arrival_time timestamp, value binary")
-    got = {r["source_offset"]: r["deviceId"] for r in decode_sentinel(env).collect()}
+    got = {r["source_offset"]: r["deviceId"] for r in decode(env).collect()}
     assert [got[str(i)] for i in range(len(numbers))] == list(numbers.values())
 
 
@@ -110,3 +112,38 @@ def test_every_bucket_reads_back_whole(spark, folder, named):
         assert len({d for _, d in got.values()}) == len(names) - 1
         read = {r["read_name"]: r["rows"] for r in jobs.bucket_sink(spark, folder).collect()}
         assert read == {**{n: 1 for n in names if n not in ("", "__HIVE_DEFAULT_PARTITION__")}, None: 2}
+
+
+def test_each_shard_has_its_own_reader_and_position(spark, folder):
+    """Numbers above 2**64 whose text order differs from their order as integers; record 9 is captured twice."""
+    big = 10 ** 30
+
+    def capture(numbers, name):
+        rows = [(f"shardId-{s}", str(n), "k", T0 + dt.timedelta(seconds=n % 97), b"\xff{%d}" % n) for s, n in numbers]
+        split_by_shard(spark.createDataFrame(rows + rows[:1], SHARD_LOG_SCHEMA), f"{folder}/{name}")
+        return {(f"shardId-{s}", str(n)) for s, n in numbers}
+
+    read = []
+
+    def run(name):
+        stream = read_shards(spark, f"{folder}/{name}")
+
+        def handle(batch, _):
+            parts = batch.rdd.glom().collect()
+            assert all(len({r["shard_id"] for r in part}) <= 1 for part in parts)
+            assert all([int(r["sequence_number"]) for r in part] == sorted(int(r["sequence_number"]) for r in part) for part in parts)
+            read.extend(r for part in parts for r in part)
+
+        stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+
+    first = [(0, 9), (0, 10), (0, big), (1, 5)]
+    want = capture(first, "log")
+    run("log")
+    assert sorted((r["shard_id"], r["sequence_number"]) for r in read) == sorted(want)
+    assert {r["sequence_number"]: (r["approximate_arrival"], bytes(r["data"])) for r in read}["10"] == (T0.replace(tzinfo=None) + dt.timedelta(seconds=10), b"\xff{10}")
+    read.clear()
+    capture(first + [(0, big + 1), (1, 11), (2, 1)], "grown")
+    positions = {"shardId-0": str(big), "shardId-1": "5"}
+    rest = read_shards(spark, f"{folder}/grown", after=positions)
+    rest.writeStream.foreachBatch(lambda b, _: read.extend(b.collect())).trigger(availableNow=True).start().awaitTermination()
+    assert sorted((r["shard_id"], r["sequence_number"]) for r in read) == [("shardId-0", str(big + 1)), ("shardId-1", "11"), ("shardId-2", "1")]
