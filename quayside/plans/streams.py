@@ -25,6 +25,7 @@ from quayside.sinks.files import Storage
 from quayside.sources.capture import shard_log, topic_log
 from quayside.sources.positions import resolve_start_position
 from quayside.sources.shards import read_shards, split_by_shard
+from quayside.streaming.rolling import land_rolling_text
 from quayside.streaming.schedule import assign_batches
 
 
@@ -305,3 +306,14 @@ def text_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "shard_text")
     land_shard_text(spark, _path(tables_dir, "shard_feed"), f"{root}/out", f"{root}/state", f"{root}/checkpoint")
     return spark.read.text(f"{root}/out/*").select(F.col("value").alias("line"))
+
+
+def text_sink_rolling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each text file of the shard stream under the default rolling limits: its times, lines and bytes.
+
+    The clock is the records' arrival time, so a replay of the captured log rolls its files as the live stream did.
+    """
+    root = run_dir(spark, "rolling_text")
+    split_by_shard(shard_log(spark, _path(tables_dir, "shard_feed")), f"{root}/log")
+    sink = land_rolling_text(spark, read_shards(spark, f"{root}/log"), f"{root}/text", f"{root}/state", f"{root}/checkpoint")
+    return sink.closed_files().withColumnRenamed("shard", "source_partition")
