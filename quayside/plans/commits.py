@@ -33,7 +33,7 @@ def _floor_start(seconds_col: str, unit: int) -> F.Column:
 
 # Columns the replay reports need from each classified ad message.
 _REPLAY_COLUMNS = ["source_partition", "source_offset", "kafka_partition", "arrival_time", "fate", "reason",
-                   "event_seconds", "event_time", "logday", "h", "m", "batch", "batch_start", "partition_start"]
+                   "event_seconds", "event_time", "ad_type", "logday", "h", "m", "batch", "batch_start", "partition_start"]
 
 
 def _replayed_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,14 +95,19 @@ def partition_commit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return s.select(*MINUTE_PARTITION, "first_commit", "commits", "rows_at_first_commit", "rows")
 
 
-def late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored ad rows delivered after their partition's first commit; kept, and committed again."""
+def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored ad messages delivered after their partition's first commit, with all replay columns."""
     msgs = _replayed_ads(spark, tables_dir)
     rows = stored_ads_batched(spark, tables_dir, msgs)
     s = ad_commit_schedule(spark, tables_dir, msgs).where(F.col("first_batch").isNotNull())
-    late = rows.join(s.select(*MINUTE_PARTITION, "first_batch", "first_commit"), MINUTE_PARTITION) \
+    return rows.join(s.select(*MINUTE_PARTITION, "first_batch", "first_commit"), MINUTE_PARTITION) \
         .where(F.col("batch") > F.col("first_batch"))
-    return late.select("source_partition", "source_offset", *MINUTE_PARTITION, "batch_start", "first_commit")
+
+
+def late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored ad rows delivered after their partition's first commit; kept, and committed again."""
+    return late_messages(spark, tables_dir).select(
+        "source_partition", "source_offset", *MINUTE_PARTITION, "batch_start", "first_commit")
 
 
 def batch_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -154,3 +154,31 @@ def bucket_label(spark: SparkSession, tables_dir: str) -> DataFrame:
         bucket_directory("name", F.col("name")).alias("directory"),
         "rows",
     )
+
+
+# What the variant type calls each kind of JSON value; all other type names are numbers.
+_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array", "VOID": "null"}
+
+
+def field_types(decoded: DataFrame) -> DataFrame:
+    """Each top-level field of decoded payloads with its JSON type; a repeated key counts once, with its last value.
+
+    Adds ``field`` and ``json_type`` to the payload's columns, in one row per field.
+    """
+    fields = F.from_json(D.json_text(F.col("text")), "map<string,variant>")
+    keys = F.reverse(F.map_keys("_fields"))
+    entries = F.filter(F.map_entries("_fields"), lambda e, i: F.array_position(keys, e["key"]) == F.size(keys) - i)
+    rows = decoded.withColumn("_fields", fields).withColumn("_entry", F.explode(entries)).drop("_fields")
+    name = F.regexp_extract(F.schema_of_variant("_entry.value"), "^[A-Z]+", 0)
+    kind = F.coalesce(F.create_map(*[F.lit(x) for pair in _JSON_TYPES.items() for x in pair])[name], F.lit("number"))
+    return rows.select("*", F.col("_entry.key").alias("field"), kind.alias("json_type")).drop("_entry")
+
+
+def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and value types that decodable ad payloads carry, with how many messages and since when."""
+    # Objects inside payloads may repeat keys as well; the last value wins there too.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    decoded = D.decoded_only(D.parse_payloads(ad_messages(spark, tables_dir), D.AD_EVENT)).select("text", "arrival_time")
+    return field_types(decoded).groupBy("field", "json_type").agg(
+        F.first(F.col("field").isin(D.AD_EVENT.names)).alias("in_schema"), F.count(F.lit(1)).alias("messages"),
+        F.min("arrival_time").alias("first_seen"), F.max("arrival_time").alias("last_seen"))

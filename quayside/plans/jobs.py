@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
@@ -135,13 +136,15 @@ def land_ad_topic(spark: SparkSession, source: str | DataFrame, run: LandingRun,
                   start_offsets: DataFrame | None = None, group_id: str | None = None,
                   continuous_interval: str | None = None, max_files_per_trigger: int | None = None,
                   flush: bool = True, fail_after: str | None = None,
-                  source_options: dict[str, str] | None = None) -> PartitionCommitSink:
+                  source_options: dict[str, str] | None = None,
+                  on_commit: Callable[[list[list[str]], str], None] | None = None) -> PartitionCommitSink:
     """Run the ad-topic table job until the log is consumed (or forever when continuous).
 
     ``source`` is a captured topic log, or a live stream with the columns of one.
     ``start_offsets`` (topic, kafka_partition, start_offset) is saved on first
     start and holds for the whole run; later values are ignored.  Rejected messages are
-    written beside the table, one folder per batch.
+    written beside the table, one folder per batch.  ``on_commit`` is called with the partitions that each
+    batch, or the final flush, has registered.
     """
     storage = Storage(spark)
     storage.check_scheme(run.location)
@@ -158,7 +161,7 @@ def land_ad_topic(spark: SparkSession, source: str | DataFrame, run: LandingRun,
         catalog.create_partitioned_table(spark, run.table, AD_TABLE_DDL, MINUTE, run.location,
                                          {"partition.time-extractor.timestamp-pattern": "$logday $h:$m:00",
                                           "sink.partition-commit.delay": "1 min"})
-    sink = PartitionCommitSink(spark, run.location, run.state_dir, ad_table_policy(run.table), fail_after=fail_after)
+    sink = PartitionCommitSink(spark, run.location, run.state_dir, ad_table_policy(run.table), fail_after=fail_after, on_commit=on_commit)
     offsets_log = GroupOffsetLog(spark, run.state_dir, group_id) if group_id else None
     rejects_dir = f"{run.state_dir}/rejects"
 
@@ -594,9 +597,7 @@ def compact_table(spark: SparkSession, table: str, run: LandingRun, part_cols: l
     new_root = f"{run.location.rstrip('/')}-compacted-{unique_name('c')}"
     rows_per_file = max(1, target_bytes // approx_row_bytes)
     rows = spark.read.schema(spark.table(table).schema).parquet(root)
-    # A fixed number of writers: the cost lies in the number of files, and small rows would end up in one task.
-    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (writer_per_file(rows, part_cols, rows_per_file, writers).write
+    (writer_per_file(rows, part_cols, rows_per_file).write
      .option("maxRecordsPerFile", rows_per_file)
      .partitionBy(*part_cols).parquet(new_root))
     sink.move_root(new_root)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.paths import unescape_path_value
+from quayside.plans.metastore import PARTITION_STATE_SQL, PARTITION_TIME_SQL, partition_start_time, replay_partition_events
 from quayside.session import read_table
 
 # Spark's and the landing jobs' rolling and compaction target: 128 MiB.
@@ -133,6 +134,43 @@ def partition_reconcile(spark: SparkSession, tables_dir: str,
     return both.select("table_name", "location", status.alias("status"))
 
 
+# Partitions that start before this instant expire.
+RETENTION_CUTOFF = dt.datetime(2026, 5, 8, tzinfo=dt.timezone.utc)
+# Time-partitioned tables, and how many partition folders their objects lie in.
+EXPIRING_TABLES = {"ads_minute": ["logday", "h", "m"], "devices_hourly": ["logday", "h"]}
+
+
+def deletable_objects(listing: DataFrame, kept_locations: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """Objects of expired partition folders that lie under no kept partition's ``location``.
+
+    An object lies under a location that equals one of its parent folders, so the two meet in an equi-join on the
+    folders' names, however deep either lies.
+    """
+    segs = F.split("object_key", "/", -1)
+    start = F.lit(None).cast("timestamp")
+    for table, cols in EXPIRING_TABLES.items():
+        levels = [F.get(segs, F.lit(i + 2)) for i in range(len(cols))]
+        named = F.size(segs) > len(cols) + 2
+        for col, level in zip(cols, levels):
+            named &= level.startswith(f"{col}=")
+        values = F.array(*[F.substring(level, len(col) + 2, 1 << 30) for col, level in zip(cols, levels)])
+        start = F.when((segs[1] == table) & named, partition_start_time(values)).otherwise(start)
+    old = listing.select("object_key", "bucket", "size_bytes", segs[1].alias("table_name"), start.alias("partition_start")) \
+        .where(F.col("partition_start") < F.lit(cutoff))
+    uri = F.concat(F.lit("s3a://"), "bucket", F.lit("/"), "object_key")
+    parts = F.split(uri, "/", -1)
+    folders = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
+    held = old.select("object_key", F.explode(folders).alias("location")).join(kept_locations.select("location"), "location", "left_semi")
+    return old.join(held, "object_key", "left_anti").select("object_key", "table_name", "partition_start", "size_bytes")
+
+
+def retention_sweep(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = RETENTION_CUTOFF) -> DataFrame:
+    """Objects that can be deleted once the partitions that start before ``cutoff`` are unregistered."""
+    partitions = replay_partition_events(read_table(spark, tables_dir, "partition_log"))
+    expires = F.coalesce(partition_start_time(F.col("partition_values")) < F.lit(cutoff), F.lit(False))
+    return deletable_objects(read_table(spark, tables_dir, "storage_listing"), partitions.where(~expires), cutoff)
+
+
 # The same reports as DuckDB SQL over the same tables (registered as views by name), for tests.
 _KEYS_SQL = """(SELECT *, string_split(object_key, '/') AS segs,
   ends_with(object_key, '.parquet')
@@ -174,3 +212,20 @@ SELECT prefix, logday, h, count(*) FILTER (WHERE live) AS data_files, bool_or(ma
             WHEN count(*) FILTER (WHERE live) > 0 THEN 'open' ELSE 'empty_marker' END AS status
 FROM r WHERE live OR marker GROUP BY ALL
 """
+
+RETENTION_SWEEP_SQL = f"""
+WITH state AS ({PARTITION_STATE_SQL}), times AS ({PARTITION_TIME_SQL}),
+kept AS (SELECT s.location FROM state s JOIN times t USING (table_name, partition_values)
+         WHERE t.start_time IS NULL OR t.start_time >= TIMESTAMP '2026-05-08 00:00:00'),
+objects AS (
+  SELECT object_key, size_bytes, 's3a://' || bucket || '/' || object_key AS uri, split_part(object_key, '/', 2) AS table_name,
+    CASE WHEN regexp_matches(object_key, '^[^/]*/ads_minute/logday=\\d{{4}}-\\d\\d-\\d\\d/h=\\d\\d/m=\\d\\d/')
+           THEN try_strptime(regexp_replace(object_key, '^[^/]*/ads_minute/logday=([^/]*)/h=([^/]*)/m=([^/]*)/.*$', '\\1 \\2:\\3', 's'), '%Y-%m-%d %H:%M')
+         WHEN regexp_matches(object_key, '^[^/]*/devices_hourly/logday=\\d{{4}}-\\d\\d-\\d\\d/h=\\d\\d/')
+           THEN try_strptime(regexp_replace(object_key, '^[^/]*/devices_hourly/logday=([^/]*)/h=([^/]*)/.*$', '\\1 \\2', 's'), '%Y-%m-%d %H')
+    END AS partition_start
+  FROM storage_listing)
+SELECT object_key, table_name, partition_start, size_bytes FROM objects o
+WHERE partition_start < TIMESTAMP '2026-05-08 00:00:00'
+  AND NOT EXISTS (SELECT 1 FROM kept WHERE starts_with(o.uri, kept.location || '/'))
+"""

@@ -62,6 +62,15 @@ def relocate_table(spark: SparkSession, table: str, root: str) -> None:
     spark.catalog.refreshTable(table)
 
 
+def point_partitions(spark: SparkSession, table: str, cols: list[str], locations: dict[tuple[str, ...], str]) -> None:
+    """Register each partition at its location, or move it there when it is registered already."""
+    for values, location in locations.items():
+        spec, where = partition_spec(cols, list(values)), f"LOCATION {sql_string(location)}"
+        spark.sql(f"ALTER TABLE {quote_ident(table)} ADD IF NOT EXISTS {spec} {where}")
+        spark.sql(f"ALTER TABLE {quote_ident(table)} {spec} SET {where}")
+    spark.catalog.refreshTable(table)
+
+
 def registered_partitions(spark: SparkSession, table: str) -> DataFrame:
     return spark.sql(f"SHOW PARTITIONS {quote_ident(table)}")
 

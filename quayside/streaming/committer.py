@@ -36,6 +36,7 @@ import datetime as dt
 import logging
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,22 +84,27 @@ def _dir_name(col: str, value: str) -> str:
 
 
 def writer_per_file(rows: DataFrame, cols: list[str], rows_per_file: int, writers: int | None = None) -> DataFrame:
-    """Partition ``rows`` for writing: one task per output partition, and one per file of those that fill several."""
+    """Partition ``rows`` for writing: one task per output partition, and one per file of those that fill several.
+
+    The number of writing tasks is fixed, by default at the session's shuffle partitions: the cost of many small
+    files lies in their number, and rows that are few in bytes would otherwise end up in a single task.
+    """
+    writers = writers or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     files = F.ceil(F.count(F.lit(1)) / rows_per_file).alias("_files")
     # At most one entry for each full file that is about to be written.
     large = F.broadcast(rows.groupBy(*cols).agg(files).where(F.col("_files") > 1))
     share = F.pmod(F.xxhash64(*[c for c in rows.columns if c not in cols]), F.coalesce("_files", F.lit(1)))
     keys = [*cols, share]
     spread = rows.join(large, cols, "left")
-    spread = spread.repartition(writers, *keys) if writers else spread.repartition(*keys)
-    return spread.select(*rows.columns)
+    return spread.repartition(writers, *keys).select(*rows.columns)
 
 
 class PartitionCommitSink:
     """A ``foreachBatch`` handler that lands rows and publishes ready partitions."""
 
     def __init__(self, spark: SparkSession, location: str, state_dir: str, policy: CommitPolicy,
-                 query_id: str = "q", fail_after: str | None = None):
+                 query_id: str = "q", fail_after: str | None = None,
+                 on_commit: Callable[[list[list[str]], str], None] | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
         self.state_dir = state_dir.rstrip("/")
@@ -106,6 +112,7 @@ class PartitionCommitSink:
         self.query_id = query_id
         self.storage = Storage(spark)
         list_in_few_tasks(spark)
+        self.on_commit = on_commit  # told of published partitions, with a label that a replay repeats
         self.fail_after = fail_after  # test hook: raise after the named step
         self._last: dict | None = None  # ledger of the last batch this process completed
         self._root: str | None = None
@@ -199,10 +206,7 @@ class PartitionCommitSink:
         name = f"part-{batch_id:012d}-{attempt}"
         self.storage.write_json(f"{self.state_dir}/intents/{batch_id:012d}-{attempt}.json",
                                 {"batch": batch_id, "files": name, "root": self.current_root()})
-        # The writer count stays at the session's shuffle width: the cost of a
-        # small batch is per file, so it must not be coalesced into one task.
-        writers = pol.writers or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        (writer_per_file(rows.select(*pol.data_cols, *cols), cols, pol.rows_per_file, writers)
+        (writer_per_file(rows.select(*pol.data_cols, *cols), cols, pol.rows_per_file, pol.writers)
          .write.mode("append")
          .option("maxRecordsPerFile", pol.rows_per_file)
          .option("mapreduce.output.basename", name)
@@ -234,7 +238,7 @@ class PartitionCommitSink:
                "pending": [list(k) + [s] for k, s in sorted(pending.items())]}
         return new, ready
 
-    def _commit(self, ready: list[list[str]]) -> None:
+    def _commit(self, ready: list[list[str]], label: str) -> None:
         pol = self.policy
         if not ready:
             return
@@ -245,6 +249,8 @@ class PartitionCommitSink:
             for values in ready:
                 rel = "/".join(_dir_name(c, v) for c, v in zip(pol.partition_cols, values))
                 self.storage.touch(f"{root}/{rel}/_SUCCESS")
+        if self.on_commit:
+            self.on_commit(ready, label)
 
     # -- entry points ---------------------------------------------------------
     def process(self, rows: DataFrame, batch_id: int, extra: dict | None = None) -> list[list[str]]:
@@ -262,7 +268,7 @@ class PartitionCommitSink:
         t_publish = time.monotonic()
         new, ready = self._decide(rows, ledger)
         t_decide = time.monotonic()
-        self._commit(ready)
+        self._commit(ready, f"{batch_id:012d}-{0:04d}")
         self._maybe_fail("commit", batch_id)
         t_commit = time.monotonic()
         new["batch"] = batch_id
@@ -286,7 +292,7 @@ class PartitionCommitSink:
         """Commit every pending partition, whatever the watermark; a second flush commits nothing."""
         ledger = self.last_ledger()
         ready = [p[:-1] for p in ledger["pending"]]
-        self._commit(ready)
+        self._commit(ready, f"{ledger['batch']:012d}-{ledger.get('seq', 0) + 1:04d}")
         ledger = dict(ledger, pending=[], flushed=True, seq=ledger.get("seq", 0) + 1)
         ledger.pop("rejects", None)
         ledger.pop("rows", None)

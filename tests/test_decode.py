@@ -171,3 +171,22 @@ def test_missing_fields_match_brute_force(spark, data_root):
 def test_decoding_stays_in_the_jvm(spark, data_root):
     plan = decoding.decode_audit(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_field_types_match_brute_force(spark, data_root):
+    tables = f"{data_root}/odd"
+    kinds = {str: "string", bool: "boolean", int: "number", float: "number", dict: "object", list: "array", type(None): "null"}
+    want = {}
+    for r in D.decoded_only(D.decode_tolerant(decoding.ad_messages(spark, tables))).select("value", "arrival_time").collect():
+        obj, _ = json.JSONDecoder(strict=False).raw_decode(r["value"].decode("utf-8", errors="replace").removeprefix("\ufeff").lstrip(_WS))
+        for field, value in obj.items():
+            n, first, last = want.get((field, kinds[type(value)]), (0, r["arrival_time"], r["arrival_time"]))
+            want[field, kinds[type(value)]] = (n + 1, min(first, r["arrival_time"]), max(last, r["arrival_time"]))
+    got = {(r["field"], r["json_type"]): (r["messages"], r["first_seen"], r["last_seen"]) for r in decoding.schema_drift(spark, tables).collect()}
+    assert got == want
+
+
+def test_repeated_keys_count_once_at_any_depth(spark):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    rows = spark.createDataFrame([('{"a": 1, "b": {"x": 1, "x": 2}, "a": "last"}',)], "text string")
+    assert sorted((r["field"], r["json_type"]) for r in decoding.field_types(rows).collect()) == [("a", "string"), ("b", "object")]
