@@ -27,41 +27,54 @@ from quayside.session import read_table
 
 #: A block of documents is written once it holds this many links and documents; one document is never split.
 BLOCK_LINKS = 3_000_000
+#: Tokens compared at first where a one-to-one stretch may begin.
+FIRST_STEP = 4
 METRICS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
-def align(a: list[int], b: list[int]) -> tuple[list[int], list[int], list[int], list[int]]:
-    """Where groups start in either list of token ends, and the linked tokens of either list.
+def align(a: list[int], b: list[int]) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
+    """Groups and links of two rising lists of token ends with the same last end.
 
-    Both lists rise and have the same last end.
+    Both come as runs (i, j, n): n groups that start at tokens i and j, i + 1 and j + 1 and so on, or n such links.
     """
-    starts_a: list[int] = []
-    starts_b: list[int] = []
-    links_a: list[int] = []
-    links_b: list[int] = []
+    groups: list[tuple[int, int, int]] = []
+    links: list[tuple[int, int, int]] = []
     i = j = 0
     while i < len(a):
-        width, growing = 1, True
+        first, width, growing = i, FIRST_STEP, True
         while width and i < len(a):
             if a[i:i + width] == b[j:j + width]:
-                width = min(width, len(a) - i)
-                for out, at in ((starts_a, i), (starts_b, j), (links_a, i), (links_b, j)):
-                    out.extend(range(at, at + width))
                 i, j = i + width, j + width
                 width = width * 2 if growing else width // 2
             else:
                 growing, width = False, width // 2
+        if i >= len(a):  # the last slices were cut short, by as much on either side
+            i, j = len(a), len(b)
+        if i > first:
+            groups.append((first, j - (i - first), i - first))
+            links.append(groups[-1])
         if i == len(a):
             break
-        starts_a.append(i)
-        starts_b.append(j)
-        end_a = end_b = -1
-        while end_a != end_b or end_a < 0:
-            end_a, end_b = a[i], b[j]
-            links_a.append(i)
-            links_b.append(j)
-            i, j = i + (end_a <= end_b), j + (end_b <= end_a)
-    return starts_a, starts_b, links_a, links_b
+        groups.append((i, j, 1))
+        end_a, end_b = a[i], b[j]
+        while end_a != end_b:
+            links.append((i, j, 1))
+            if end_a < end_b:
+                i += 1
+                end_a = a[i]
+            else:
+                j += 1
+                end_b = b[j]
+        links.append((i, j, 1))
+        i, j = i + 1, j + 1
+    return groups, links
+
+
+def spread(runs: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The two token numbers of every entry of the runs."""
+    i, j, n = np.array(runs).T
+    within = np.arange(n.sum()) - np.repeat(n.cumsum() - n, n)
+    return np.repeat(i, n) + within, np.repeat(j, n) + within
 
 
 def piece_bytes(piece: str) -> bytes:
@@ -71,18 +84,22 @@ def piece_bytes(piece: str) -> bytes:
     return piece.replace("▁", " ").encode()
 
 
-def describe_groups(a: list[int], b: list[int], starts_a: list[int], starts_b: list[int]) -> str:
+def describe_groups(a: list[str], b: list[str], groups: list[tuple[int, int, int]]) -> str:
     """``a1,a2|b1;a3|b2,b3``: the ids of each group, in order."""
-    a_text, b_text = list(map(str, a)), list(map(str, b))
-    return ";".join(",".join(a_text[i:k]) + "|" + ",".join(b_text[j:m]) for i, k, j, m in zip(
-        starts_a, [*starts_a[1:], len(a)], starts_b, [*starts_b[1:], len(b)]))
+    out = []
+    for (i, j, n), (i_next, j_next, _) in zip(groups, [*groups[1:], (len(a), len(b), 0)]):
+        if i_next - i == j_next - j == n:
+            out.extend(map("|".join, zip(a[i:i_next], b[j:j_next])))
+        else:
+            out.append(",".join(a[i:i_next]) + "|" + ",".join(b[j:j_next]))
+    return ";".join(out)
 
 
 def align_documents(spark: SparkSession, docs: DataFrame, vocabulary: bytes, piece_model: bytes, key: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """Per document the counts of tokens, groups and links of both tokenizers, and how common its links are.
 
-    The byte-level tokenizer (A) reads a space and the text; the sentence-piece tokenizer (B) adds that space itself.
+    The byte-level tokenizer (A), which can spell any text, reads a space and the text; the sentence-piece tokenizer (B) adds that space itself.
     ``n_best`` counts the links whose pair of ids is the most frequent of its B id over all documents, ``count_sum``
     adds up the frequency of each link's pair.  ``groups`` is the SHA-256 of :func:`describe_groups`.  Null and empty
     texts, and those that a tokenizer alters, have no tokens: all counts are 0 and ``groups`` is empty.  Repeated
@@ -97,12 +114,14 @@ def align_documents(spark: SparkSession, docs: DataFrame, vocabulary: bytes, pie
         a_bytes = [tokenizer.decode_single_token_bytes(i) for i in range(tokenizer.n_vocab - 1)]
         b_bytes = [piece_bytes(pieces.id_to_piece(i)) for i in range(pieces.get_piece_size())]
         a_size, b_size = np.array(list(map(len, a_bytes))), np.array(list(map(len, b_bytes)))
+        names = list(map(str, range(max(len(a_bytes), len(b_bytes)))))
         rows: list[list] = []
         pairs: list[np.ndarray] = []
         held = 0
 
         def block() -> pd.DataFrame:
-            distinct, at, count = np.unique(np.concatenate(pairs), return_inverse=True, return_counts=True)
+            at, distinct = pd.factorize(np.concatenate(pairs))
+            count = np.bincount(at, minlength=len(distinct))
             cuts = np.cumsum([len(p) for p in pairs])[:-1]
             out = pd.DataFrame(rows, columns=["key", *METRICS, "groups"])
             out["links"] = [part.tobytes() for part in np.split(at.astype(np.int32), cuts)]
@@ -121,16 +140,19 @@ def align_documents(spark: SparkSession, docs: DataFrame, vocabulary: bytes, pie
                 a = encode_plain(tokenizer, " " + body) if body else []
                 b = pieces.encode(body) if body else []
                 whole = (" " + (body or "")).encode()
-                if not a or b"".join(map(b_bytes.__getitem__, b)) != whole or b"".join(map(a_bytes.__getitem__, a)) != whole:
+                if not a or b"".join(map(b_bytes.__getitem__, b)) != whole:
                     rows.append([doc, 0, 0, 0, 0, ""])
                     pairs.append(np.zeros(0, np.int64))
                     continue
                 a_ids, b_ids = np.array(a), np.array(b)
-                starts_a, starts_b, links_a, links_b = align(a_size[a_ids].cumsum().tolist(), b_size[b_ids].cumsum().tolist())
-                groups = hashlib.sha256(describe_groups(a, b, starts_a, starts_b).encode()).hexdigest()
-                rows.append([doc, len(a), len(b), len(starts_a), len(links_a), groups])
-                pairs.append(a_ids[links_a] << 32 | b_ids[links_b])
-                held += len(links_a)
+                a_ends, b_ends = a_size[a_ids].cumsum().tolist(), b_size[b_ids].cumsum().tolist()
+                groups, links = align(a_ends, b_ends)
+                linked_a, linked_b = spread(links)
+                text_of = describe_groups([names[t] for t in a], [names[t] for t in b], groups)
+                rows.append([doc, len(a), len(b), sum(n for _, _, n in groups), len(linked_a),
+                             hashlib.sha256(text_of.encode()).hexdigest()])
+                pairs.append(a_ids[linked_a] << 32 | b_ids[linked_b])
+                held += len(linked_a)
         if rows:
             yield block()
 

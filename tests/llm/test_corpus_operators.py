@@ -274,3 +274,18 @@ def test_network_gradients():
             sides.append(loss())
         net.p[name][at] = value
         assert abs((sides[0] - sides[1]) / 2e-4 - slope[at]) < 1e-4
+
+
+def test_items_with_a_fifth_of_their_words_replaced_are_found(spark):
+    rng = random.Random(11)
+    items = [prose(rng.randint(25, 60), 5000 + i).split() for i in range(60)]
+    texts = []
+    for i, item in enumerate(items):
+        changed = set(rng.sample(range(len(item)), len(item) // 5))
+        body = [rng.choice(VOCABULARY) if k in changed else w for k, w in enumerate(item)]
+        texts.append(f"{prose(80, 6000 + i)} {' '.join(body)} {prose(80, 7000 + i)}")
+    docs = spark.createDataFrame(list(enumerate(texts)) + [(1000 + i, prose(200, 8000 + i)) for i in range(60)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_benchmark_passages(spark, docs, benchmark).collect()}
+    assert len(found & {(i, i) for i in range(60)}) >= 54
+    assert all(d == i for d, i in found)
