@@ -72,6 +72,12 @@ def _trigger(writer, continuous_interval: str | None):
     return writer.trigger(availableNow=True)
 
 
+def run_stream(rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, continuous_interval: str | None = None) -> None:
+    """Give each micro-batch to ``handle``, until the source is consumed or forever when continuous."""
+    writer = rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    _trigger(writer, continuous_interval).start().awaitTermination()
+
+
 # --------------------------------------------------------------------------- ad topic -> table
 @dataclass
 class LandingRun:
@@ -194,9 +200,7 @@ def land_ad_topic(spark: SparkSession, source: str | DataFrame, run: LandingRun,
         finally:
             rows.unpersist()
 
-    writer = rows.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint)
-    query = _trigger(writer, continuous_interval).start()
-    query.awaitTermination()
+    run_stream(rows, handle, run.checkpoint, continuous_interval)
     if flush:
         sink.flush()
     return sink
@@ -319,6 +323,11 @@ def classify_device_stream(log: DataFrame) -> DataFrame:
     return rows.withColumn("partition_start_seconds", F.col("event_seconds") - F.pmod(F.col("event_seconds"), F.lit(3600)))
 
 
+def device_events(spark: SparkSession, source: str | DataFrame, topic: str = DEVICE_TOPIC, max_files: int | None = None) -> DataFrame:
+    """The device topic as a stream of decoded events, from a capture or a live stream."""
+    return classify_device_stream(_topic_source(spark, source, topic, max_files))
+
+
 def device_path_policy() -> CommitPolicy:
     return CommitPolicy(partition_cols=HOUR, delay_seconds=3600, success_marker=True, data_cols=DEVICE_COLUMNS,
                         approx_row_bytes=128)
@@ -330,7 +339,7 @@ def land_device_topic(spark: SparkSession, source: str | DataFrame, run: Landing
     """Run the device-topic path job over a capture or a live stream; raises when any payload is malformed."""
     Storage(spark).check_scheme(run.location)
     sink = PartitionCommitSink(spark, run.location, run.state_dir, device_path_policy(), fail_after=fail_after)
-    rows = classify_device_stream(_topic_source(spark, source, topic, max_files_per_trigger))
+    rows = device_events(spark, source, topic, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
@@ -339,9 +348,7 @@ def land_device_topic(spark: SparkSession, source: str | DataFrame, run: Landing
         finally:
             rows.unpersist()
 
-    writer = rows.writeStream.foreachBatch(handle).option("checkpointLocation", run.checkpoint)
-    query = _trigger(writer, continuous_interval).start()
-    query.awaitTermination()
+    run_stream(rows, handle, run.checkpoint, continuous_interval)
     if flush:
         sink.flush()
     return sink
