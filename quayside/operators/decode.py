@@ -78,14 +78,14 @@ def _variant_text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value).rlike("^(DOUBLE|FLOAT|DECIMAL)"), short).otherwise(text)
 
 
-def _typed(raw: Column, schema: RecordSchema) -> list[Column]:
+def _typed(raw: Column, schema: RecordSchema, options: dict | None = None) -> list[Column]:
     """Typed fields of a payload parsed into text.
 
     The parser writes a fraction or an exponent as ``100.0`` or ``1.0E30``.  A text field that reads like that is
     looked up once more as a variant, which tells such a number from a string and has its shortest form.
     """
     texts = [n for n, t in schema.fields if t == "string"]
-    exact = F.from_json(json_text(F.col("text")), ", ".join(f"`{n}` variant" for n in texts), _STANDARD_JSON) if texts else None
+    exact = F.from_json(json_text(F.col("text")), ", ".join(f"`{n}` variant" for n in texts), options or _STANDARD_JSON) if texts else None
     cols = []
     for name, type_name in schema.fields:
         field = raw.getField(name)
@@ -115,11 +115,15 @@ def parse_payloads(env: DataFrame, schema: RecordSchema, options: dict | None =
     return parsed.withColumn("status", status)
 
 
-def decode_tolerant(env: DataFrame, schema: RecordSchema = AD_EVENT) -> DataFrame:
-    """Envelope plus ``text``, ``status`` and the typed fields (NULL unless decoded)."""
-    parsed = parse_payloads(env, schema)
+def decode_tolerant(env: DataFrame, schema: RecordSchema = AD_EVENT, single_quotes: bool = False) -> DataFrame:
+    """Envelope plus ``text``, ``status`` and the typed fields (NULL unless decoded).
+
+    With ``single_quotes``, keys and strings may stand in single quotes too.
+    """
+    options = _LENIENT_JSON if single_quotes else _STANDARD_JSON
+    parsed = parse_payloads(env, schema, options)
     raw = F.when(F.col("status") == DECODED, F.col("_raw"))
-    return parsed.select("*", *_typed(raw, schema)).drop("_raw")
+    return parsed.select("*", *_typed(raw, schema, options)).drop("_raw")
 
 
 def decoded_only(decoded: DataFrame) -> DataFrame:

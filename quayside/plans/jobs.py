@@ -114,9 +114,13 @@ class GroupOffsetLog:
     Kept as small JSON files beside the job's state, one per batch, each holding
     for every partition read so far the offset after its last consumed message.  They serve
     monitoring and migration; the checkpoint alone decides where a restart resumes.
+    ``publish`` receives them as ``{(topic, partition): offset}``, to commit them to the brokers.  A batch
+    that is replayed after a crash publishes again, so no commit is missed.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, group_id: str):
+    def __init__(self, spark: SparkSession, state_dir: str, group_id: str | None,
+                 publish: Callable[[dict[tuple[str, int], int]], None] | None = None):
+        self.publish = publish
         self.storage = Storage(spark)
         self.dir = f"{state_dir}/group_offsets"
         self.group_id = group_id
@@ -129,6 +133,8 @@ class GroupOffsetLog:
             k = f"{r['topic']}|{r['kafka_partition']}"
             offsets[k] = max(int(r["o"]), offsets.get(k, 0))
         self.storage.write_json(f"{self.dir}/{batch_id:012d}.json", {"group_id": self.group_id, "offsets": offsets})
+        if self.publish:
+            self.publish({(k.rsplit("|", 1)[0], int(k.rsplit("|", 1)[1])): o for k, o in offsets.items()})
 
     def latest(self) -> dict[str, int]:
         """The group's committed offsets: the newest record, which holds every partition."""
@@ -143,14 +149,16 @@ def land_ad_topic(spark: SparkSession, source: str | DataFrame, run: LandingRun,
                   continuous_interval: str | None = None, max_files_per_trigger: int | None = None,
                   flush: bool = True, fail_after: str | None = None,
                   source_options: dict[str, str] | None = None,
-                  on_commit: Callable[[list[list[str]], str], None] | None = None) -> PartitionCommitSink:
+                  on_commit: Callable[[list[list[str]], str], None] | None = None,
+                  on_offsets: Callable[[dict[tuple[str, int], int]], None] | None = None) -> PartitionCommitSink:
     """Run the ad-topic table job until the log is consumed (or forever when continuous).
 
     ``source`` is a captured topic log, or a live stream with the columns of one.
     ``start_offsets`` (topic, kafka_partition, start_offset) is saved on first
     start and holds for the whole run; later values are ignored.  Rejected messages are
     written beside the table, one folder per batch.  ``on_commit`` is called with the partitions that each
-    batch, or the final flush, has registered.
+    batch, or the final flush, has registered.  ``on_offsets`` is called after each durably written batch with the
+    next offset of every partition read so far.
     """
     storage = Storage(spark)
     storage.check_scheme(run.location)
@@ -168,7 +176,7 @@ def land_ad_topic(spark: SparkSession, source: str | DataFrame, run: LandingRun,
                                          {"partition.time-extractor.timestamp-pattern": "$logday $h:$m:00",
                                           "sink.partition-commit.delay": "1 min"})
     sink = PartitionCommitSink(spark, run.location, run.state_dir, ad_table_policy(run.table), fail_after=fail_after, on_commit=on_commit)
-    offsets_log = GroupOffsetLog(spark, run.state_dir, group_id) if group_id else None
+    offsets_log = GroupOffsetLog(spark, run.state_dir, group_id, on_offsets) if group_id or on_offsets else None
     rejects_dir = f"{run.state_dir}/rejects"
 
     log = _topic_source(spark, source, topic, max_files_per_trigger)
@@ -244,14 +252,6 @@ def table_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job_hive(spark, tables_dir).groupBy(*MINUTE).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def rejects_of(spark: SparkSession, run: LandingRun) -> DataFrame:
-    """The rejects output of a run: the folder each batch's ledger entry names."""
-    sink = PartitionCommitSink(spark, run.location, run.state_dir, ad_table_policy(run.table))
-    paths = [e["rejects"] for e in sink.ledgers() if e.get("rejects")]
-    return spark.read.schema("source_partition string, source_offset string, arrival_time timestamp, "
-                             "payload string, reason string").parquet(*paths)
-
-
 def group_offset_commit(spark: SparkSession, tables_dir: str, group_id: str = "ads-hive-loader") -> DataFrame:
     """The group's committed offsets after the table job consumed the ad topic."""
     if group_id == AD_GROUP:

@@ -172,7 +172,7 @@ def retention_sweep(spark: SparkSession, tables_dir: str, cutoff: dt.datetime =
 
 
 # The same reports as DuckDB SQL over the same tables (registered as views by name), for tests.
-_KEYS_SQL = """(SELECT *, string_split(object_key, '/') AS segs,
+KEYS_SQL = """(SELECT *, string_split(object_key, '/') AS segs,
   ends_with(object_key, '.parquet')
   AND NOT coalesce(list_bool_or(list_transform(string_split(object_key, '/')[3:],
                                                lambda s: starts_with(s, '_') OR starts_with(s, '.'))), false) AS live
@@ -182,7 +182,7 @@ COMPACTION_PLAN_SQL = f"""
 WITH f AS (
   SELECT segs[1] AS prefix, segs[2] AS table_name, array_to_string(segs[3:len(segs) - 1], '/') AS partition,
          size_bytes
-  FROM {_KEYS_SQL} WHERE live),
+  FROM {KEYS_SQL} WHERE live),
 p AS (SELECT prefix, table_name, partition, count(*) AS files, sum(size_bytes) AS bytes FROM f GROUP BY ALL)
 SELECT prefix, table_name, partition, files, CAST(bytes AS BIGINT) AS bytes,
        CAST(greatest(1, ceil(bytes / 134217728)) AS BIGINT) AS planned
@@ -195,7 +195,7 @@ SELECT object_key, size_bytes, last_modified, kind FROM (
          CASE WHEN list_contains(segs[3:], '_staging') THEN 'staging'
               WHEN list_contains(segs[3:], '_temporary') THEN 'temporary'
               WHEN starts_with(segs[-1], '.') AND ends_with(segs[-1], '.inprogress') THEN 'inprogress' END AS kind
-  FROM {_KEYS_SQL}
+  FROM {KEYS_SQL}
   WHERE NOT ends_with(object_key, '/') AND last_modified < TIMESTAMPTZ '2026-05-10 00:00:00+00')
 WHERE kind IS NOT NULL
 """
@@ -204,7 +204,7 @@ MARKER_AUDIT_SQL = f"""
 WITH r AS (
   SELECT segs[1] AS prefix, substr(segs[3], 8) AS logday, substr(segs[4], 3) AS h, live,
          segs[5] = '_SUCCESS' AS marker
-  FROM {_KEYS_SQL}
+  FROM {KEYS_SQL}
   WHERE segs[2] = 'devices_hourly' AND len(segs) = 5
     AND starts_with(segs[3], 'logday=') AND starts_with(segs[4], 'h='))
 SELECT prefix, logday, h, count(*) FILTER (WHERE live) AS data_files, bool_or(marker) AS has_marker,

@@ -71,6 +71,13 @@ def point_partitions(spark: SparkSession, table: str, cols: list[str], locations
     spark.catalog.refreshTable(table)
 
 
+def drop_partitions(spark: SparkSession, table: str, cols: list[str], partitions: list[list[str]], chunk: int = 200) -> None:
+    """Unregister partitions of an external table; their files stay."""
+    for i in range(0, len(partitions), chunk):
+        specs = ", ".join(partition_spec(cols, p) for p in partitions[i:i + chunk])
+        spark.sql(f"ALTER TABLE {quote_ident(table)} DROP IF EXISTS {specs}")
+
+
 def registered_partitions(spark: SparkSession, table: str) -> DataFrame:
     return spark.sql(f"SHOW PARTITIONS {quote_ident(table)}")
 

@@ -27,6 +27,10 @@ SHARD_LOG_SCHEMA = (
 )
 
 
+# A first start over a long backlog reads it in batches of at most this size, in capture files.
+BATCH_BYTES = 64 * 1024 ** 3
+
+
 def read_log(spark: SparkSession, path: str, schema: str, stream: bool = False,
              max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a capture table, as a bounded DataFrame or as a stream."""
@@ -39,6 +43,8 @@ def read_log(spark: SparkSession, path: str, schema: str, stream: bool = False,
         reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     return reader.load(folder)
 
 

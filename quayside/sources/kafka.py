@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.operators.envelope import kafka_log
 
 
+# A first start over a long backlog reads it in batches of at most this many messages.
+BATCH_MESSAGES = 100_000_000
+
+
 def starting_options(starting: str | dict | dt.datetime = "earliest") -> dict[str, str]:
     """Spark Kafka options for a first start: 'earliest', 'latest', per-partition offsets, or a time."""
     if isinstance(starting, dt.datetime):
@@ -31,7 +35,8 @@ def read_topic(spark: SparkSession, brokers: str, topic: str, starting: str | di
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", brokers)
               .option("subscribe", topic)
-              .option("failOnDataLoss", "true"))
+              .option("failOnDataLoss", "true")
+              .option("maxOffsetsPerTrigger", str(BATCH_MESSAGES)))
     for k, v in starting_options(starting).items():
         reader = reader.option(k, v)
     if group_id:

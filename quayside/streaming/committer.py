@@ -51,6 +51,8 @@ log = logging.getLogger(__name__)
 
 # Rolling size of the landed Parquet files.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# Files of a partition below this size say little about the size of a row.
+TELLING_BYTES = 1024 * 1024
 
 
 @dataclass
@@ -63,7 +65,7 @@ class CommitPolicy:
     table: str | None = None          # register in this catalog table ...
     success_marker: bool = False      # ... and/or write _SUCCESS into the directory
     target_file_bytes: int = TARGET_FILE_BYTES
-    approx_row_bytes: int = 512       # turns the byte target into a row cap per file
+    approx_row_bytes: int = 512       # turns the byte target into a row cap per file, until written files tell
     source_col: str = "kafka_partition"
     event_seconds_col: str = "event_seconds"
     start_seconds_col: str = "partition_start_seconds"
@@ -72,7 +74,11 @@ class CommitPolicy:
 
     @property
     def rows_per_file(self) -> int:
-        return max(1, self.target_file_bytes // max(1, self.approx_row_bytes))
+        return self.rows_of(None)
+
+    def rows_of(self, row_bytes: float | None) -> int:
+        """Rows that fill a file, given the size of a row where it is known."""
+        return max(1, int(self.target_file_bytes / (row_bytes or self.approx_row_bytes)))
 
 
 def _dir_name(col: str, value: str) -> str:
@@ -194,7 +200,7 @@ class PartitionCommitSink:
     def _written_uri(self, batch_id: int) -> str:
         return f"{self.state_dir}/written/{batch_id:012d}.json"
 
-    def _write(self, rows: DataFrame, batch_id: int) -> None:
+    def _write(self, rows: DataFrame, batch_id: int, rows_per_file: int) -> None:
         pol = self.policy
         cols = pol.partition_cols
         if self.storage.exists(self._written_uri(batch_id)):
@@ -206,16 +212,26 @@ class PartitionCommitSink:
         name = f"part-{batch_id:012d}-{attempt}"
         self.storage.write_json(f"{self.state_dir}/intents/{batch_id:012d}-{attempt}.json",
                                 {"batch": batch_id, "files": name, "root": self.current_root()})
-        (writer_per_file(rows.select(*pol.data_cols, *cols), cols, pol.rows_per_file, pol.writers)
+        (writer_per_file(rows.select(*pol.data_cols, *cols), cols, rows_per_file, pol.writers)
          .write.mode("append")
-         .option("maxRecordsPerFile", pol.rows_per_file)
+         .option("maxRecordsPerFile", rows_per_file)
          .option("mapreduce.output.basename", name)
          .partitionBy(*cols)
          .parquet(self.current_root()))
         self._maybe_fail("files", batch_id)
         self.storage.write_json(self._written_uri(batch_id), {"batch": batch_id})
 
-    def _decide(self, rows: DataFrame, ledger: dict) -> tuple[dict, list[list[str]]]:
+    def _partition_dir(self, values: list[str]) -> str:
+        levels = "/".join(_dir_name(c, v) for c, v in zip(self.policy.partition_cols, values))
+        return f"{self.current_root()}/{levels}"
+
+    def _row_bytes(self, batch_id: int, values: list[str], n: int) -> float | None:
+        """Stored size of a row, from the files a batch wrote to the partition that received most rows."""
+        files = self.storage.list_files(self._partition_dir(values), recursive=False)
+        size = sum(b for f, b in files if f.rsplit("/", 1)[1].startswith(f"part-{batch_id:012d}-"))
+        return size / n if size >= TELLING_BYTES else None
+
+    def _decide(self, rows: DataFrame, ledger: dict, batch_id: int) -> tuple[dict, list[list[str]]]:
         pol = self.policy
         src = rows.groupBy(pol.source_col).agg(F.max(pol.event_seconds_col).alias("m")).collect()
         touched = rows.groupBy(*pol.partition_cols).agg(
@@ -235,7 +251,10 @@ class PartitionCommitSink:
         for k in ready:
             pending.pop(tuple(k))
         new = {"watermark": watermark, "source_max": source_max, "rows": sum(r["n"] for r in touched),
-               "pending": [list(k) + [s] for k, s in sorted(pending.items())]}
+               "pending": [list(k) + [s] for k, s in sorted(pending.items())], "row_bytes": ledger.get("row_bytes")}
+        if touched:
+            most = max(touched, key=lambda r: r["n"])
+            new["row_bytes"] = self._row_bytes(batch_id, [most[c] for c in pol.partition_cols], most["n"]) or new["row_bytes"]
         return new, ready
 
     def _commit(self, ready: list[list[str]], label: str) -> None:
@@ -245,10 +264,8 @@ class PartitionCommitSink:
         if pol.table:
             catalog.add_partitions(self.spark, pol.table, pol.partition_cols, ready)
         if pol.success_marker:
-            root = self.current_root()
             for values in ready:
-                rel = "/".join(_dir_name(c, v) for c, v in zip(pol.partition_cols, values))
-                self.storage.touch(f"{root}/{rel}/_SUCCESS")
+                self.storage.touch(f"{self._partition_dir(values)}/_SUCCESS")
         if self.on_commit:
             self.on_commit(ready, label)
 
@@ -263,10 +280,10 @@ class PartitionCommitSink:
             return []
         ledger = self.last_ledger(before=batch_id)
         clock = time.monotonic()
-        self._write(rows, batch_id)
+        self._write(rows, batch_id, self.policy.rows_of(ledger.get("row_bytes")))
         self._maybe_fail("write", batch_id)
         t_publish = time.monotonic()
-        new, ready = self._decide(rows, ledger)
+        new, ready = self._decide(rows, ledger, batch_id)
         t_decide = time.monotonic()
         self._commit(ready, f"{batch_id:012d}-{0:04d}")
         self._maybe_fail("commit", batch_id)

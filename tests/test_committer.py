@@ -3,12 +3,14 @@
 import datetime as dt
 import os
 import tempfile
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from quayside.operators.envelope import kafka_log
 from quayside.plans import jobs, streams
+from quayside.plans import rejects as rejected
 from quayside.sources.capture import TOPIC_LOG_SCHEMA, topic_log
 from quayside.streaming.committer import PartitionCommitSink, writer_per_file
 
@@ -84,7 +86,7 @@ def test_stream_restart_after_crash_equals_clean_run(spark, step):
     assert a == b and len(a) == 6
     hidden = [f for _, _, fs in os.walk(crashed.location) for f in fs if f.endswith(".superseded")]
     assert bool(hidden) == (step == "files")
-    rejects = jobs.rejects_of(spark, crashed).collect()
+    rejects = rejected.rejects_of(spark, crashed).collect()
     assert [r["reason"] for r in rejects] == ["undecodable"]
 
 
@@ -186,3 +188,30 @@ def test_the_table_job_lands_a_stream_it_is_given(spark):
     run = jobs.LandingRun.fresh(spark, "live")
     jobs.land_ad_topic(spark, live, run)
     assert uuids(jobs.read_ad_table(spark, run.table)) == ["u0", "u1", "u2", "u3", "u4"]
+
+
+def test_files_near_their_target_for_wide_rows(spark, tmp_path):
+    """The first batch rests on the assumed row size, the next on what the first one wrote."""
+    policy = replace(jobs.ad_table_policy(None), target_file_bytes=4 << 20, approx_row_bytes=100, data_cols=["uuid"])
+    sink = PartitionCommitSink(spark, f"{tmp_path}/data", f"{tmp_path}/state", policy)
+    rows = spark.range(12_000).selectExpr("0 kafka_partition", "0L event_seconds", "0L partition_start_seconds", "'2026-05-04' logday", "'00' h", "'00' m", "id")
+    wide = rows.withColumn("uuid", F.concat(*[F.sha2(F.concat("id", F.lit(f"-{i}")), 512) for i in range(12)]))
+    sizes = []
+    for batch in (0, 1):
+        sink.process(wide, batch)
+        sizes.append([b for f, b in sink.storage.list_files(f"{tmp_path}/data") if f"/part-{batch:012d}-" in f])
+    assert max(sizes[0]) > 8 << 20 and max(sizes[1]) < 5 << 20 and sum(sizes[1]) / len(sizes[1]) > 1 << 20
+
+
+def test_offsets_follow_durable_batches(spark):
+    folder = tempfile.mkdtemp(prefix="capture-")
+    write_capture(spark, folder)
+    run = jobs.LandingRun.fresh(spark, "offsets")
+    seen = []
+
+    def publish(offsets):
+        sink = PartitionCommitSink(spark, run.location, run.state_dir, jobs.ad_table_policy(run.table))
+        seen.append((offsets["ad-events", 0], sink.rows_landed()))
+
+    jobs.land_ad_topic(spark, folder, run, max_files_per_trigger=1, on_offsets=publish)
+    assert seen == [(2, 2), (3, 3), (4, 4), (5, 5), (7, 6)]
