@@ -523,10 +523,16 @@ def job_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def job_bucket_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The bucket job run, stopped and restarted from its checkpoint; each record read back once."""
+    """The bucket job stopped inside a batch, restarted, and restarted again; each record read back once."""
     run = LandingRun.fresh(spark, "device_buckets", table=False)
     path = _path(tables_dir, "shard_feed")
-    land_shard_stream(spark, path, run)
+    fails = F.when(F.pmod(F.xxhash64("source_offset"), F.lit(7)) == 0, F.raise_error(F.lit("injected failure"))).otherwise(F.col("name"))
+    try:
+        land_shard_stream(spark, path, run, bucket_rule=fails)
+    except StreamingQueryException as err:
+        if "injected failure" not in str(err):
+            raise
+    land_shard_stream(spark, path, run, position="LATEST")
     land_shard_stream(spark, path, run, position="LATEST")
     return read_buckets(spark, run.location)
 
