@@ -18,6 +18,7 @@ from quayside.session import read_table
 
 GAP = "[ \\t-\\r]+"
 SYMBOLS = "[#*$%&|<>]+"
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
 @dataclass(frozen=True)
@@ -75,15 +76,27 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     return covered.drop("_words", "_lines", "_windows", "_bits", "_repeated")
 
 
-def rank_rules(measured: DataFrame, rules: list[Rule], sample_rows: int = 2000) -> list[Rule]:
-    """Order rules by rejections per second, both measured on at most ``sample_rows`` documents."""
-    sample = measured.limit(sample_rows).persist()
-    total = max(sample.count(), 1)
+def rank_rules(sample: DataFrame, rules: list[Rule]) -> list[Rule]:
+    """Order rules by rejections per second, both taken from a small measured sample.
+
+    The time of a run without any rule is subtracted, so job start-up counts
+    for none of them.
+    """
+    def seconds(flag: Column) -> float:
+        tries = []
+        for _ in range(2):
+            began = time.perf_counter()
+            sample.agg(F.count_if(flag)).collect()
+            tries.append(time.perf_counter() - began)
+        return min(tries)
+
+    sample.persist()
+    rejected = sample.agg(F.count(F.lit(1)), *[F.count_if(r.rejects).alias(r.name) for r in rules]).first()
+    idle = seconds(F.col("n_words") < 0)
     gain = {}
     for rule in rules:
-        began = time.perf_counter()
-        rejected = sample.where(rule.rejects).count()
-        gain[rule.name] = (rejected / total) / max(time.perf_counter() - began, 1e-4)
+        cost = max(seconds(rule.rejects) - idle, 1e-3)
+        gain[rule.name] = rejected[rule.name] / cost
     sample.unpersist()
     return sorted(rules, key=lambda rule: (-gain[rule.name], rule.name))
 
@@ -98,9 +111,12 @@ def apply_rules(docs: DataFrame, text: str = "text", rules: list[Rule] | None =
     rule of the cascade that rejected the document; an empty table gives an
     empty result.  Existing columns with these names are replaced.
     """
-    taken = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "rejected_by", "kept"]
-    measured = with_measures(docs.drop(*taken), text)
-    ranked = rank_rules(measured, rules or default_rules(F.coalesce(F.col(text), F.lit(""))), sample_rows)
+    taken = [*MEASURES, "base_failed", "rejected_by", "kept"]
+    docs = docs.drop(*taken)
+    # Eight tasks, however large the table is, and each stops reading once it has enough rows.
+    sample = with_measures(docs.coalesce(8).limit(sample_rows), text)
+    ranked = rank_rules(sample, rules or default_rules(F.coalesce(F.col(text), F.lit(""))))
+    measured = with_measures(docs, text)
     base = (F.col("n_words") < min_words) | (F.col("n_repeat_words") * 100 > F.col("n_words") * max_repeat_pct)
     cascade = F.when(F.col("base_failed"), F.lit("base"))
     for rule in ranked:
@@ -112,5 +128,4 @@ def apply_rules(docs: DataFrame, text: str = "text", rules: list[Rule] | None =
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Base measures and the filter's verdict for every document."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return apply_rules(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                                    "base_failed", "kept")
+    return apply_rules(docs).select("doc_id", *MEASURES, "base_failed", "kept")
