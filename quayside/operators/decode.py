@@ -66,6 +66,9 @@ DEVICE_EVENT = RecordSchema((("deviceId", "string"), ("name", "string"), ("ctime
 # Device records of the field-bucketed shard job.
 DEVICE_RECORD = RecordSchema((("deviceId", "string"), ("name", "string")))
 
+# How the parser writes a fraction or an exponent into a text field; strings can look the same.
+_LONG_NUMBER = r"^-?\d+\.\d+(E-?\d+)?$"
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 _LENIENT_JSON = {"allowSingleQuotes": "true", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
@@ -90,13 +93,35 @@ def _typed(raw: Column, schema: RecordSchema, options: dict | None = None) -> li
     for name, type_name in schema.fields:
         field = raw.getField(name)
         if type_name == "string":
-            number = F.when(field.rlike(r"^-?\d+\.\d+(E-?\d+)?$"), _variant_text(exact.getField(name)))
+            number = F.when(field.rlike(_LONG_NUMBER), _variant_text(exact.getField(name)))
             cols.append(F.coalesce(number, field).alias(name))
         else:
             cols.append(json_integer(field, type_name).alias(name))
     return cols
 
 
+def text_field(name: str) -> Column:
+    """A field of a decoded payload's ``text``, converted like a text field of the tolerant decode."""
+    schema = RecordSchema(((name, "string"),))
+    return _typed(F.from_json(json_text(F.col("text")), schema.text_ddl(), _LENIENT_JSON), schema, _LENIENT_JSON)[0]
+
+
+def text_list_field(name: str) -> Column:
+    """The elements of an array in the payload ``text``, each as text; NULL unless the field is an array."""
+    def parsed(element: str) -> Column:
+        return F.from_json(json_text(F.col("text")), f"`{name}` array<{element}>", _LENIENT_JSON).getField(name)
+
+    pairs = F.arrays_zip(parsed("string").alias("plain"), parsed("variant").alias("exact"))
+    short = F.transform(pairs, lambda e: F.coalesce(F.when(e["plain"].rlike(_LONG_NUMBER), _variant_text(e["exact"])), e["plain"]))
+    return F.when(F.exists(parsed("string"), lambda e: e.rlike(_LONG_NUMBER)), short).otherwise(parsed("string"))
+
+
+def number_field(parent: str, name: str) -> Column:
+    """A JSON number inside the object ``parent`` of the payload ``text``; NULL for anything else and beyond a double's range."""
+    value = F.from_json(json_text(F.col("text")), f"`{parent}` struct<`{name}` double>", _LENIENT_JSON).getField(parent).getField(name)
+    return F.when(F.abs(value) < float("inf"), value)
+
+
 def json_text(text: Column) -> Column:
     """What the JSON parser reads: the text without a leading byte-order mark."""
     return F.when(text.startswith("\ufeff"), F.substring(text, 2, 2 ** 31 - 1)).otherwise(text)

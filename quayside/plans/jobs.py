@@ -18,11 +18,11 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urllib.parse import urlparse
@@ -81,12 +81,17 @@ def run_stream(rows: DataFrame, handle: Callable[[DataFrame, int], None], checkp
 # --------------------------------------------------------------------------- ad topic -> table
 @dataclass
 class LandingRun:
-    """Where one run of a landing job keeps its output and state."""
+    """Where one run of a landing job keeps its output and state.
+
+    ``fields`` are columns that the ad table holds besides its own, as
+    expressions over a message's payload ``text``.
+    """
 
     location: str
     state_dir: str
     checkpoint: str
     table: str | None = None
+    fields: dict[str, Column] = field(default_factory=dict)
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str, table: bool = True) -> "LandingRun":
@@ -103,11 +108,27 @@ def classify_ad_stream(log: DataFrame) -> DataFrame:
     return rows.withColumn("partition_start_seconds", start)
 
 
-def ad_table_policy(table: str | None) -> CommitPolicy:
-    return CommitPolicy(partition_cols=MINUTE, delay_seconds=60, table=table, data_cols=AD_COLUMNS,
+def with_fields(rows: DataFrame, fields: dict[str, Column]) -> DataFrame:
+    return rows.select("*", *[value.alias(name) for name, value in fields.items()])
+
+
+def ad_table_policy(table: str | None, fields: Iterable[str] = ()) -> CommitPolicy:
+    return CommitPolicy(partition_cols=MINUTE, delay_seconds=60, table=table, data_cols=[*AD_COLUMNS, *fields],
                         approx_row_bytes=256)
 
 
+def create_ad_table(spark: SparkSession, run: LandingRun) -> None:
+    """Create the run's minute-partitioned table if absent."""
+    catalog.create_partitioned_table(spark, run.table, AD_TABLE_DDL, MINUTE, run.location,
+                                     {"partition.time-extractor.timestamp-pattern": "$logday $h:$m:00",
+                                      "sink.partition-commit.delay": "1 min"})
+
+
+def successor_file(run: LandingRun) -> str:
+    """Exists once another run has taken over the table."""
+    return f"{run.state_dir}/successor.json"
+
+
 class GroupOffsetLog:
     """Consumer-group offsets committed after each durably written batch.
 
@@ -162,6 +183,8 @@ def land_ad_topic(spark: SparkSession, source: str | DataFrame, run: LandingRun,
     """
     storage = Storage(spark)
     storage.check_scheme(run.location)
+    if storage.exists(successor_file(run)):
+        raise ValueError(f"another run has taken over {run.table}; continue with the one that the upgrade returned")
     if run.table:
         # The stream's source definition lives in the catalog beside the table;
         # a matching stored definition is reused, a conflicting one refused.
@@ -172,10 +195,8 @@ def land_ad_topic(spark: SparkSession, source: str | DataFrame, run: LandingRun,
         if group_id:
             spec["group.id"] = group_id
         catalog.ensure_source_definition(spark, f"{run.table}_src", spec, f"{run.state_dir}/source_definition")
-        catalog.create_partitioned_table(spark, run.table, AD_TABLE_DDL, MINUTE, run.location,
-                                         {"partition.time-extractor.timestamp-pattern": "$logday $h:$m:00",
-                                          "sink.partition-commit.delay": "1 min"})
-    sink = PartitionCommitSink(spark, run.location, run.state_dir, ad_table_policy(run.table), fail_after=fail_after, on_commit=on_commit)
+        create_ad_table(spark, run)
+    sink = PartitionCommitSink(spark, run.location, run.state_dir, ad_table_policy(run.table, run.fields), fail_after=fail_after, on_commit=on_commit)
     offsets_log = GroupOffsetLog(spark, run.state_dir, group_id, on_offsets) if group_id or on_offsets else None
     rejects_dir = f"{run.state_dir}/rejects"
 
@@ -189,7 +210,7 @@ def land_ad_topic(spark: SparkSession, source: str | DataFrame, run: LandingRun,
         # A partition added to the topic later has no start offset and is read from its beginning.
         log = log.join(F.broadcast(starts), ["topic", "kafka_partition"], "left") \
             .where(F.coalesce(F.col("kafka_offset") >= F.col("start_offset"), F.lit(True))).drop("start_offset")
-    rows = classify_ad_stream(log).observe(
+    rows = with_fields(classify_ad_stream(log), run.fields).observe(
         "decode", F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("fate") == "stored").alias("stored"),
         F.count_if(F.col("fate") == "rejected").alias("rejected"))
@@ -602,7 +623,7 @@ def compact_table(spark: SparkSession, table: str, run: LandingRun, part_cols: l
     root before the catalog changes, so a restart finishes an interrupted
     switch before it writes, and late rows stay visible.
     """
-    sink = PartitionCommitSink(spark, run.location, run.state_dir, ad_table_policy(table), fail_after=fail_after)
+    sink = PartitionCommitSink(spark, run.location, run.state_dir, ad_table_policy(table, run.fields), fail_after=fail_after)
     root = sink.current_root()
     if not sink.storage.exists(root):
         return root

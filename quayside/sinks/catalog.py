@@ -71,6 +71,14 @@ def point_partitions(spark: SparkSession, table: str, cols: list[str], locations
     spark.catalog.refreshTable(table)
 
 
+def add_columns(spark: SparkSession, table: str, columns: dict[str, str]) -> None:
+    """Add columns (name to type) that the table lacks, before its partition columns."""
+    present = set(spark.table(table).columns)
+    missing = [f"{quote_ident(name)} {kind}" for name, kind in columns.items() if name not in present]
+    if missing:
+        spark.sql(f"ALTER TABLE {quote_ident(table)} ADD COLUMNS ({', '.join(missing)})")
+
+
 def drop_partitions(spark: SparkSession, table: str, cols: list[str], partitions: list[list[str]], chunk: int = 200) -> None:
     """Unregister partitions of an external table; their files stay."""
     for i in range(0, len(partitions), chunk):
