@@ -193,7 +193,7 @@ def decode_sentinel(env: DataFrame, schema: RecordSchema = DEVICE_RECORD, sentin
     """
     variant_ddl = ", ".join(f"`{n}` variant" for n in schema.names) + f", `{CORRUPT}` string"
     parsed = env.withColumn("text", payload_text("value")).withColumn(
-        "_raw", F.from_json(F.col("text"), variant_ddl, _LENIENT_JSON)
+        "_raw", F.from_json(json_text(F.col("text")), variant_ddl, _LENIENT_JSON)
     )
     raw = F.col("_raw")
     nested = F.lit(False)
@@ -201,7 +201,7 @@ def decode_sentinel(env: DataFrame, schema: RecordSchema = DEVICE_RECORD, sentin
         kind = F.schema_of_variant(raw.getField(name))
         nested = nested | F.coalesce(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(False))
     failed = (
-        is_skipped_payload(F.col("text")) | raw.isNull() | raw.getField(CORRUPT).isNotNull() | nested
+        is_skipped_payload(json_text(F.col("text"))) | raw.isNull() | raw.getField(CORRUPT).isNotNull() | nested
     )
     cols = [F.when(failed, F.lit(sentinel)).otherwise(_variant_text(raw.getField(n))).alias(n) for n in schema.names]
     return parsed.select("*", *cols, failed.alias("is_sentinel")).drop("_raw")

@@ -438,7 +438,7 @@ def job_path_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- shard stream -> buckets
-BUCKET_SCHEMA = "deviceId string, record_name string, bucket_value string"
+BUCKET_SCHEMA = "deviceId string, record_name string, bucket_value string, shard_id string, sequence_number string"
 # Storage that refuses directory names over 255 bytes, by URI scheme.
 SHORT_NAME_STORAGE = {"", "file", "hdfs", "viewfs"}
 
@@ -449,6 +449,11 @@ def decode_shard_stream(log: DataFrame) -> DataFrame:
     return rows.withColumn("directory", bucket_directory("name", F.col("name")))
 
 
+def start_file(run: LandingRun) -> str:
+    """Where the bucket job keeps the position that its first start began at."""
+    return f"{run.state_dir}/start_position.json"
+
+
 def first_position(spark: SparkSession, log_path: str, position: str | None, initial_timestamp: str | None) -> dict:
     """Where a first start begins, as a record to keep; LATEST is the last record of each shard at this moment."""
     kind, at = resolve_start_position(position, initial_timestamp)
@@ -462,7 +467,7 @@ def first_position(spark: SparkSession, log_path: str, position: str | None, ini
 def from_position(spark: SparkSession, log: DataFrame, start: dict) -> DataFrame:
     """The records of a shard log from a kept start position on."""
     if start["position"] == "AT_TIMESTAMP":
-        return log.where(F.col("approximate_arrival") >= F.lit(dt.datetime.fromisoformat(start["at"])))
+        log = log.where(F.col("approximate_arrival") >= F.lit(dt.datetime.fromisoformat(start["at"])))
     if start.get("after"):
         # One row per shard.
         seen = F.broadcast(spark.createDataFrame(start["after"], "shard_id string, _last string"))
@@ -491,13 +496,14 @@ def land_shard_stream(spark: SparkSession, source: str | DataFrame, run: Landing
     """
     storage = Storage(spark)
     storage.check_scheme(run.location)
+    if storage.exists(successor_file(run)):
+        raise ValueError(f"another run has taken over {run.location}; continue with the one that the erasure returned")
     log = source
     if isinstance(source, str):
-        start_file = f"{run.state_dir}/start_position.json"
-        start = storage.read_json(start_file)
+        start = storage.read_json(start_file(run))
         if start is None:
             start = first_position(spark, source, position, initial_timestamp)
-            storage.write_json(start_file, start)
+            storage.write_json(start_file(run), start)
         log = from_position(spark, shard_log(spark, source, stream=True, max_files_per_trigger=max_files_per_trigger), start)
         # Capture copies collapse in the stream's state, keyed by record: exact,
         # spread over state partitions, and never dropping a late record.
@@ -508,6 +514,7 @@ def land_shard_stream(spark: SparkSession, source: str | DataFrame, run: Landing
         named_directories = urlparse(run.location).scheme not in SHORT_NAME_STORAGE
     folder = "name" if named_directories else "bucket"
     rows = rows.select("deviceId", F.col("name").alias("record_name"), bucket.alias("bucket_value"),
+                       F.col("source_partition").alias("shard_id"), F.col("source_offset").alias("sequence_number"),
                        (bucket if named_directories else bucket_digest("name", bucket)).alias(folder))
     if writers_per_bucket > 1:
         salt = F.pmod(F.xxhash64("deviceId", "record_name"), F.lit(writers_per_bucket))
@@ -520,9 +527,23 @@ def land_shard_stream(spark: SparkSession, source: str | DataFrame, run: Landing
     query.awaitTermination()
 
 
+def carried_over(location: str) -> str:
+    """Where the records lie that an earlier run of the bucket job has left to the one that writes to ``location``."""
+    return f"{location}-carried-over"
+
+
+def bucket_files(spark: SparkSession, location: str) -> DataFrame:
+    """Stored records as the files hold them: those in the sink's log, and those carried over."""
+    storage = Storage(spark)
+    earlier = [carried_over(location)] if storage.exists(carried_over(location)) else []
+    folders = [location, *earlier] if not earlier or storage.exists(location) else earlier
+    reads = [spark.read.schema(BUCKET_SCHEMA).parquet(folder) for folder in folders]
+    return reads[0] if len(reads) == 1 else reads[0].unionByName(reads[1])
+
+
 def read_buckets(spark: SparkSession, location: str) -> DataFrame:
     """Records read back through the sink's log; ``name`` is the raw value kept in the files."""
-    rows = spark.read.schema(BUCKET_SCHEMA).parquet(location)
+    rows = bucket_files(spark, location)
     return rows.select("deviceId", F.col("record_name").alias("name"),
                        bucket_directory("name", F.col("record_name")).alias("directory"))
 
