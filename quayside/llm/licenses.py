@@ -104,10 +104,66 @@ WORDINGS = [
     ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
     ("wtfpl", "fuck", "you just do what the fuck you want to"),
     ("cc0", "deed", "associated a work with this deed has dedicated the work to the public domain"),
+    ("mit", "substantial", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
+    ("mit", "noninfringement", "warranties of merchantability fitness for a particular purpose and noninfringement"),
+    ("hpnd", "hereby", "permission to use copy modify distribute and sell this software and its documentation for any purpose is hereby granted without fee"),
+    ("apache-1.1", "apache", "this product includes software developed by the apache software foundation"),
+    ("apache-2", "applicable", "unless required by applicable law or agreed to in writing software distributed under the licen[cs]e is distributed on an as is basis"),
+    ("bsd-3-clause", "endorse", "may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("bsd-4-clause", "berkeley", "this product includes software developed by the university of california berkeley and its contributors"),
+    ("zlib", "misrepresented", "the origin of this software must not be misrepresented you must not claim that you wrote the original software"),
+    ("boost-1", "disclaimer", "this entire statement including the above licen[cs]e grant this restriction and the following disclaimer must be included in all copies"),
+    ("gpl", "verbatim", "you may copy and distribute verbatim copies of the program s source code as you receive it"),
+    ("gpl-3", "copyleft", "the gnu general public licen[cs]e is a free copyleft licen[cs]e for software and other kinds of works"),
+    ("lgpl", "verbatim", "you may copy and distribute verbatim copies of the library s complete source code as you receive it"),
+    ("lgpl-2", "gpl", "this is the first released version of the library gpl"),
+    ("lgpl-2.1", "gpl", "this is the first released version of the lesser gpl"),
+    ("lgpl-3", "incorporates", "this version of the gnu lesser general public licen[cs]e incorporates the terms and conditions of version 3"),
+    ("agpl-3", "cooperation", "specifically designed to ensure cooperation with the community in the case of network server software"),
+    ("gfdl", "gnu", "gnu free documentation licen[cs]e"),
+    ("mpl-1.1", "mozilla", "the contents of this file are subject to the mozilla public licen[cs]e version 1 1"),
+    ("mpl-2", "mpl", "if a copy of the mpl was not distributed with this file you can obtain one at"),
+    ("epl-1", "eclipse", "made available under the terms of the eclipse public licen[cs]e v1 0"),
+    ("epl-2", "eclipse", "made available under the terms of the eclipse public licen[cs]e v ?2 0"),
+    ("cddl-1", "contents", "the contents of this file are subject to the terms of the common development and distribution licen[cs]e"),
+    ("artistic-2", "establishes", "this licen[cs]e establishes the terms under which a given free software package may be copied modified distributed"),
+    ("psf-2", "psf", "this licen[cs]e agreement is between the python software foundation psf and the individual or organization"),
+    ("unlicense", "compile", "anyone is free to copy modify publish use compile sell or distribute this software"),
+    ("unlicense", "heirs", "for the benefit of the public at large and to the detriment of our heirs and successors"),
+    ("wtfpl", "verbatim", "copy and distribute verbatim or modified copies of this licen[cs]e document and changing it is allowed as long as the name is changed"),
+    ("ofl-1.1", "font", "neither the font software nor any of its individual components in original or modified versions may be sold by itself and is under this licen[cs]e"),
+    ("ofl-1.1", "reserved", "no modified version of the font software may use the reserved font name"),
+    ("odbl-1", "database", "rights in individual contents of the database are licen[cs]ed under the database contents licen[cs]e"),
+    ("cc0", "waived", "has waived all copyright and related or neighbou?ring rights to"),
+    ("ms-pl", "microsoft", "microsoft public licen[cs]e"),
+    ("sspl-1", "server", "server side public licen[cs]e"),
+    ("busl-1.1", "business", "business source licen[cs]e"),
+    ("beerware", "beer", "if we meet some day and you think this stuff is worth it you can buy me a beer in return"),
+    # Addresses of license texts.
+    ("mit", "opensource", "opensource org licenses mit"),
+    ("isc", "opensource", "opensource org licenses isc"),
+    ("bsd-2-clause", "opensource", "opensource org licenses bsd 2 clause"),
+    ("bsd-3-clause", "opensource", "opensource org licenses bsd 3 clause"),
+    ("gpl-2", "gnu", "gnu org licenses (?:old licenses )?gpl 2 0"),
+    ("gpl-3", "gnu", "gnu org licenses gpl 3 0"),
+    ("lgpl-2.1", "gnu", "gnu org licenses (?:old licenses )?lgpl 2 1"),
+    ("lgpl-3", "gnu", "gnu org licenses lgpl 3 0"),
+    ("agpl-3", "gnu", "gnu org licenses agpl 3 0"),
+    ("mpl-2", "mozilla", "mozilla org (?:en us )?mpl 2 0"),
+    ("epl-2", "eclipse", "eclipse org legal epl 2 0"),
+    ("boost-1", "boost", "boost org license 1 0"),
+    ("cc-by", "creativecommons", "creativecommons org licenses by [1-4] [05]"),
+    ("cc-by-sa", "creativecommons", "creativecommons org licenses by sa [1-4] [05]"),
+    ("cc-by-nd", "creativecommons", "creativecommons org licenses by nd [1-4] [05]"),
+    ("cc-by-nc", "creativecommons", "creativecommons org licenses by nc [1-4] [05]"),
+    ("cc-by-nc-sa", "creativecommons", "creativecommons org licenses by nc sa [1-4] [05]"),
+    ("cc-by-nc-nd", "creativecommons", "creativecommons org licenses by nc nd [1-4] [05]"),
+    ("cc0", "creativecommons", "creativecommons org publicdomain zero 1 0"),
 ]
-#: A text without any of these notices names no license and is not searched further.
+#: A text without any of these notices names no license and is not searched further.  Wordings that speak of a
+#: "license" need no word of their own here.
 ANCHORS = (" licen[cs]ed? | spdx | dedicated  to | agree  to "
-           "| subject  to | " + " | ".join(sorted({word for _, word, _ in WORDINGS})) + " "
+           "| subject  to | " + " | ".join(sorted({word for _, word, pattern in WORDINGS if " licen[cs]e " not in f" {pattern} "})) + " "
            "| (?:licen[cs]ed|released|distributed|published|available|provided|covered|use|redistribute|copy|modify)  (?:it  |this  \\S+  )?under ")
 
 
