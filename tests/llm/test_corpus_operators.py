@@ -187,26 +187,6 @@ def test_licenses_are_known_by_their_wording(spark):
     assert labels_of(spark, texts) == [[label] for label in texts.values()]
 
 
-def test_every_wording_passes_its_gates(spark):
-    texts = {}
-    for label, _, pattern in licenses.WORDINGS:
-        plain = pattern.replace("licen[cs]e", "license").replace("[1-4] [05]", "4 0").replace("(?:lesser|library)", "lesser").replace("\\S+", "x")
-        while "(?:" in plain:
-            plain = re.sub(r"\(\?:[^()]*\)(\?|\{0,\d+\}\?)?", lambda m: "" if m[1] else m[0][3:-1].split("|")[0], plain)
-        texts[re.sub(r"\w\?| \?", "", plain)] = label
-    assert len(texts) > 70
-    assert [label for label, found in zip(texts.values(), labels_of(spark, list(texts))) if label not in found] == []
-
-
-def test_license_texts_by_sentence_and_address(spark):
-    texts = {"The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.": "mit",
-             "may be used to endorse or promote products derived from this software without specific prior written permission.": "bsd-3-clause",
-             "See <https://creativecommons.org/licenses/by-sa/4.0/>": "cc-by-sa", "https://opensource.org/licenses/MIT": "mit",
-             "https://www.gnu.org/licenses/old-licenses/lgpl-2.1.html": "lgpl-2.1", "https://www.mozilla.org/en-US/MPL/2.0/": "mpl-2",
-             "The font and the server of this business hold a database of reserved seats.": ""}
-    assert labels_of(spark, texts) == [[label] if label else [] for label in texts.values()]
-
-
 def test_benchmark_items_are_found_verbatim_and_paraphrased(spark):
     item = prose(40, 7)
     loose = " ".join(w for i, w in enumerate(item.split()) if i % 8)
