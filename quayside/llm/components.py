@@ -9,9 +9,12 @@ from quayside.llm.tables import written
 
 
 def _to_smallest(pairs: DataFrame) -> DataFrame:
-    """Add each node's smallest neighbour, itself included, as ``low``."""
+    """Add each node's smallest neighbour, itself included, as ``low``.
+
+    The join is a merge: a few megabytes of compressed edges can be far more in memory than one broadcast should hold.
+    """
     lowest = pairs.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-    return pairs.join(lowest, "a")
+    return pairs.join(lowest.hint("merge"), "a")
 
 
 def components(spark: SparkSession, edges: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ equality join on those keys finds the fingerprints that have any candidate.
 Then the candidates are verified: two values lie within two bits exactly when
 they share a value one flip away from both, so grouping by such values links
 each member to the smallest of its group.  No step forms pairs within a group,
-and the work grows in proportion to the number of distinct fingerprints.
+and the work grows in proportion to the number of distinct fingerprints.  All
+joins are merge joins, since every table in them grows with the corpus and none
+may be gathered in one place.
 """
 
 from __future__ import annotations
@@ -73,12 +75,12 @@ def linked(values: DataFrame, max_bits: int = 2) -> DataFrame:
             (CASE WHEN i < 32 THEN fingerprint & 4294967295L ELSE shiftrightunsigned(fingerprint, 32) END)
             & ~shiftleft(1L, i % 32) AS rest)))""").alias("k")).select("fingerprint", "k.*")
     shared = halves.groupBy("bit", "rest").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    candidates = halves.join(shared, ["bit", "rest"], "left_semi").select("fingerprint").distinct().repartition(parts, spread)
+    candidates = halves.join(shared.hint("merge"), ["bit", "rest"], "left_semi").select("fingerprint").distinct().repartition(parts, spread)
     near = ("array_append(transform(sequence(0, 63), i -> fingerprint ^ shiftleft(1L, i)), fingerprint)" if max_bits == 2 else
             "transform(sequence(0, 63), i -> struct(i, fingerprint & ~shiftleft(1L, i)))")
     points = candidates.select("fingerprint", F.explode(F.expr(near)).alias("point"))
     centres = points.groupBy("point").agg(F.min("fingerprint").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return points.join(centres, "point").where("fingerprint <> b").select(F.col("fingerprint").alias("a"), "b").distinct()
+    return points.join(centres.hint("merge"), "point").where("fingerprint <> b").select(F.col("fingerprint").alias("a"), "b").distinct()
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -92,10 +94,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, key: str = "doc_id", t
     prints = written(spark, fingerprints(docs, key, text, shingle), "fingerprints")
     first = prints.groupBy("fingerprint").agg(F.min(key).alias("first"))
     roots = components(spark, linked(first.select("fingerprint"), max_bits)).withColumnRenamed("node", "fingerprint")
-    grouped = first.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    grouped = first.join(roots.hint("merge"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     lowest = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    ids = grouped.join(lowest, "root").select("fingerprint", "component_id")
-    return prints.join(ids, "fingerprint").select(key, "fingerprint", "component_id")
+    ids = grouped.join(lowest.hint("merge"), "root").select("fingerprint", "component_id")
+    return prints.join(ids.hint("merge"), "fingerprint").select(key, "fingerprint", "component_id")
 
 
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 
 from quayside.llm import decontaminate, licenses, packing, quality_model, quality_rules, quoting, repeats, secret_ledger, simhash, toxicity
-from quayside.llm.components import components
+from quayside.llm.components import _to_smallest, components
 from quayside.session import run_dir
 
 random.seed(4)
@@ -99,6 +99,14 @@ def test_simhash_groups(spark, docs, empty):
     assert rows[0]["fingerprint"] == 0 and simhash.near_duplicates(spark, empty).count() == 0
 
 
+def test_near_duplicates_gather_no_table_in_one_place(spark, docs):
+    groups = simhash.near_duplicates(spark, docs)
+    links = simhash.linked(groups.select("fingerprint").distinct())
+    for table in (groups, links, _to_smallest(links)):
+        table.collect()
+        assert "Broadcast" not in table._jdf.queryExecution().executedPlan().toString()
+
+
 def test_packing_round_trip(spark, docs):
     vocabulary = packing.read_vocabulary()
     tokenizer = packing.load_tokenizer(vocabulary)
