@@ -50,6 +50,12 @@ def test_stages_drop_what_they_should_and_nothing_else(spark, tables):
     assert all(redacted[i] == unleaked[i] for i in redacted if i != 320)
 
 
+def test_dropping_near_duplicates_broadcasts_nothing(spark, tables):
+    single = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(f"{tables[0]}/documents.parquet"), tables[0])
+    single.collect()
+    assert "Broadcast" not in single._jdf.queryExecution().executedPlan().toString()
+
+
 def test_run_packs_every_kept_document(spark, tables):
     folder, _ = tables
     pieces = corpus_pipeline.run(spark, folder)
