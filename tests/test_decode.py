@@ -1,5 +1,6 @@
 """Decoders: golden cases, and the tolerant decoder against a brute-force Python decoder."""
 
+import datetime as dt
 import decimal
 import json
 import re
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators import decode as D
 from quayside.plans import decoding
+from quayside.sources.capture import TOPIC_LOG_SCHEMA
 
 SCHEMA = D.RecordSchema((("name", "string"), ("n", "int")))
 
@@ -190,3 +192,30 @@ def test_repeated_keys_count_once_at_any_depth(spark):
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     rows = spark.createDataFrame([('{"a": 1, "b": {"x": 1, "x": 2}, "a": "last"}',)], "text string")
     assert sorted((r["field"], r["json_type"]) for r in decoding.field_types(rows).collect()) == [("a", "string"), ("b", "object")]
+
+
+@pytest.fixture
+def one_message(spark, tmp_path):
+    """Tables with a single ad message, made up for the test."""
+    row = ("ad-events", 0, 1, dt.datetime(2026, 5, 4, 0, 1), None, b'{"uuid": "u", "timestamp": 1777852800000}')
+    spark.createDataFrame([row], TOPIC_LOG_SCHEMA).write.parquet(f"{tmp_path}/ad_feed.parquet")
+    return str(tmp_path)
+
+
+def parses(rows):
+    """How often a query's plan parses each payload; the query must give one row."""
+    assert rows.count() == 1
+    return rows._jdf.queryExecution().optimizedPlan().toString().count("from_json(")
+
+
+def test_zone_partitions_parse_each_payload_once(spark, one_message):
+    assert parses(decoding.zone_partitions(spark, one_message)) == 1
+
+
+def test_strict_devices_parse_once_and_skip_payloads_without_a_record(spark, tmp_path):
+    payloads = [b'{"deviceId": "made-up", "ctime": 1777852800000}', b"null", b"", None]  # made up for the test
+    rows = [("device-events", 0, i, dt.datetime(2026, 5, 4), None, p) for i, p in enumerate(payloads)]
+    spark.createDataFrame(rows, TOPIC_LOG_SCHEMA).write.parquet(f"{tmp_path}/device_feed.parquet")
+    found = decoding.strict_devices(spark, str(tmp_path)).select("deviceId", "ctime", "logday", "h")
+    assert [tuple(r) for r in found.collect()] == [("made-up", 1777852800000, "2026-05-04", "00")]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("StructField(ctime,") == 1
