@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.operators import decode as D
-from quayside.plans import decoding
+from quayside.plans import decoding, feeds
 from quayside.sources.capture import TOPIC_LOG_SCHEMA
 
 SCHEMA = D.RecordSchema((("name", "string"), ("n", "int")))
@@ -212,6 +212,10 @@ def test_zone_partitions_parse_each_payload_once(spark, one_message):
     assert parses(decoding.zone_partitions(spark, one_message)) == 1
 
 
+def test_lateness_profile_parses_each_payload_once(spark, one_message):
+    assert parses(feeds.lateness_profile(spark, one_message)) == 1
+
+
 def test_strict_devices_parse_once_and_skip_payloads_without_a_record(spark, tmp_path):
     payloads = [b'{"deviceId": "made-up", "ctime": 1777852800000}', b"null", b"", None]  # made up for the test
     rows = [("device-events", 0, i, dt.datetime(2026, 5, 4), None, p) for i, p in enumerate(payloads)]
