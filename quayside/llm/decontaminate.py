@@ -1,9 +1,10 @@
 """Finds benchmark passages in a corpus, word for word or paraphrased, by latent semantic retrieval.
 
-Passages become TF-IDF vectors over the benchmark's vocabulary, with document
-frequencies counted over the whole corpus.  A randomised singular value
-decomposition, its products summed by Spark, gives a latent space in which
-every passage of every document is compared with every benchmark item.  Copies
+Passages become TF-IDF vectors over the benchmark's vocabulary.  Document
+frequencies are counted over the whole corpus, and the latent space is fitted to
+all of its passages: Spark sums a random sketch of which words stand together,
+whose singular vectors span the space.  Every passage of every document is
+compared there with every benchmark item.  Copies
 of an item's most telling run of words are candidates too, so that common words
 or rare neighbours never hide a copy.  A candidate counts only if enough of the item's words follow in their order
 (longest common subsequence), and, for looser matches, its answer as well.
@@ -12,12 +13,14 @@ or rare neighbours never hide a copy.  A candidate counts only if enough of the
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,41 +32,54 @@ STEP = 16
 RUN = 8
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 CHUNK_CHARS = 1 << 18
+# Words outside the benchmark that fewer than one in this many documents holds all weigh the same.
+RARE = 2000
 
 
-def common_words(item: list[int], passage: list[int]) -> int:
-    """Length of the longest common subsequence of two word lists, one machine operation per passage word."""
+def word_places(item: list[int]) -> dict[int, int]:
+    """The places of each word of a list, as bits."""
     places: dict[int, int] = {}
     for i, w in enumerate(item):
         places[w] = places.get(w, 0) | 1 << i
-    full = (1 << len(item)) - 1
-    free = full
-    for w in passage:
-        here = free & places.get(w, 0)
+    return places
+
+
+def common_words(places: dict[int, int], size: int, passage: list[int], least: float = 0) -> int:
+    """Length of the longest common subsequence of a passage and ``size`` words with these places; 0 if surely under ``least``."""
+    shared = [places[w] for w in passage if w in places]
+    if len(shared) < least:
+        return 0
+    free = full = (1 << size) - 1
+    for here in shared:
+        here &= free
         if here:
             free = ((free + here) | (free - here)) & full
-    return len(item) - free.bit_count()
+    return size - free.bit_count()
 
 
 @dataclass
 class Index:
     """A block of benchmark items: their words, answers and places in the latent space.
 
-    Words are numbered by the vocabulary, -1 standing for all it lacks.  The first ``size`` words are those of the
-    items and their answers.  The others are frequent in the corpus and only count towards the length of a passage.
+    Words are numbered by their place in ``words``, which holds their hashes, -1 standing for all others.  The first
+    ``size`` words are those of the items and their answers.  The others only count towards the length of a passage.
+    ``shares`` has what each word adds to the cosine of each item, and a last row of zeros for words of no item.
     """
 
     ids: list[int]
     items: list[list[int]]
     answers: list[list[int]]
     size: int
+    words: np.ndarray
     weight: np.ndarray
     unseen: float
-    basis: np.ndarray | None = None
-    latent: np.ndarray | None = None
+    shares: np.ndarray | None = None
 
     def __post_init__(self) -> None:
         """Choose each item's run: the ``RUN`` words in a row, or all words of a shorter item, that weigh most."""
+        self.order = np.argsort(self.words)
+        self.sorted = self.words[self.order]
+        self.places = [(word_places(item), word_places(answer)) for item, answer in zip(self.items, self.answers)]
         self.runs: dict[int, dict[int, list[int]]] = {}
         for i, item in enumerate(self.items):
             ids = np.array(item)
@@ -83,14 +99,24 @@ class Index:
             code = code[:-1] * FACTOR + words[n:]
             yield code
 
-    @staticmethod
-    def laid_out(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Id, text and step of each word, and steps per text."""
-        sizes = np.array([len(t) for t in texts])
+    def numbers(self, words: np.ndarray) -> np.ndarray:
+        """Numbers of words given by their hashes."""
+        at = np.minimum(np.searchsorted(self.sorted, words), len(self.sorted) - 1)
+        return np.where(self.sorted[at] == words, self.order[at], -1)
+
+    def passages(self, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Cut texts of ``sizes`` words into steps of ``STEP`` words.
+
+        Returns the step of each word, the steps of each text, the words of the items in each step (``size`` where
+        there is none), and the squared TF-IDF norm of each step.
+        """
         steps = np.maximum(1, -(-sizes // STEP))
-        within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        return (np.concatenate(texts).astype(np.int64), np.repeat(np.arange(len(texts)), sizes),
-                np.repeat(np.cumsum(steps) - steps, sizes) + within // STEP, steps)
+        within = np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        step = np.repeat(np.cumsum(steps) - steps, sizes) + within // STEP
+        grid = np.full((int(steps.sum()), STEP), self.size)
+        grid[step, within % STEP] = np.where((ids >= 0) & (ids < self.size), ids, self.size)
+        power = np.bincount(step, np.where(ids < 0, self.unseen, self.weight[ids]) ** 2, len(grid))
+        return step, steps, grid, power
 
     def copies(self, ids: np.ndarray, text: np.ndarray, step: np.ndarray) -> Iterator[tuple[int, int]]:
         """(step, item) wherever an item's run begins."""
@@ -102,41 +128,35 @@ class Index:
                     if text[at] == text[at + n - 1]:
                         yield from ((int(step[at]), item) for item in self.runs[n].get(int(code[at]), ()))
 
-    def passages(self, ids: np.ndarray, text: np.ndarray, step: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """TF-IDF steps of ``STEP`` words: (step, vocabulary id) of each word of an item, steps per text, squared norm per step."""
-        power = np.bincount(step, np.where(ids < 0, self.unseen, self.weight[ids]) ** 2, steps.sum())
-        known = (ids >= 0) & (ids < self.size)
-        return step[known], ids[known], steps, power
-
-    def vectors(self, words: tuple, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sum of ``table`` rows over windows of two steps, with the text and first step of each window, unit length in TF-IDF."""
-        step, ids, steps, power = self.passages(*words)
-        sums = np.zeros((len(power), table.shape[1]), np.float32)
-        if len(ids):
-            first = np.flatnonzero(np.diff(step, prepend=-1))
-            sums[step[first]] = np.add.reduceat(table[ids], first)
+    def matches(self, ids: np.ndarray, sizes: np.ndarray, min_cosine: float, min_overlap: float, sure_overlap: float) -> Iterator[tuple]:
+        """(text, item, cosine, overlap, answer overlap) of every verified match, the best for each pair.
+
+        Items are compared with windows of two steps.
+        """
+        step, steps, grid, power = self.passages(ids, sizes)
+        cosine = self.shares[grid[:, 0]]
+        added = np.empty_like(cosine)
+        for column in grid.T[1:]:
+            cosine += np.take(self.shares, column, 0, added, "clip")
         text = np.repeat(np.arange(len(steps)), steps)
         joined = np.append(text[1:] == text[:-1], False)
-        sums[:-1] += sums[1:] * joined[:-1, None]
+        cosine[:-1] += cosine[1:] * joined[:-1, None]
         power = power + np.append(power[1:], 0.0) * joined
-        return sums / np.sqrt(np.maximum(power, 1e-9))[:, None].astype(np.float32), text, np.arange(len(text)) - np.repeat(np.cumsum(steps) - steps, steps)
-
-    def matches(self, texts: list[np.ndarray], min_cosine: float, min_overlap: float, sure_overlap: float) -> Iterator[tuple]:
-        """(text, item, cosine, overlap, answer overlap) of every verified match, the best for each pair."""
-        words = self.laid_out(texts)
-        found, text, at = self.vectors(words, self.basis * self.weight[:self.size, None])
-        cosine = found @ self.latent.T
+        cosine /= np.sqrt(np.maximum(power, 1e-9))[:, None].astype(np.float32)
         near = cosine >= min_cosine
-        for w, item in self.copies(*words[:3]):
+        for w, item in self.copies(ids, np.repeat(np.arange(len(sizes)), sizes), step):
             near[w, item] = True
+        ends = np.cumsum(sizes)
+        at = np.repeat(ends - sizes, steps) + (np.arange(len(text)) - np.repeat(np.cumsum(steps) - steps, steps)) * STEP
         best: dict[tuple[int, int], tuple] = {}
-        for w, item in zip(*np.nonzero(near)):
-            target, t = self.items[item], int(text[w])
-            begin = max(0, int(at[w]) * STEP - len(target))
-            region = texts[t][begin:int(at[w]) * STEP + 2 * STEP + len(target)].tolist()
-            overlap = common_words(target, region) / len(target)
+        for w, item in zip(*(found.tolist() for found in np.nonzero(near))):
+            t, length = int(text[w]), len(self.items[item])
+            begin, end = max(ends[t] - sizes[t], at[w] - length), min(ends[t], at[w] + 2 * STEP + length)
+            region = ids[begin:end].tolist()
+            target, answered = self.places[item]
+            overlap = common_words(target, length, region, min_overlap * length) / length
             if overlap >= min_overlap and overlap > best.get((t, item), (0, 0))[1]:
-                answer = common_words(self.answers[item], region) / max(len(self.answers[item]), 1)
+                answer = common_words(answered, len(self.answers[item]), region) / max(len(self.answers[item]), 1)
                 if overlap >= sure_overlap or answer >= min_overlap:
                     best[t, item] = (float(cosine[w, item]), overlap, answer)
         for (t, item), scores in sorted(best.items()):
@@ -151,111 +171,124 @@ def _chunks(batches: Iterator[pd.DataFrame], text: str) -> Iterator[pd.DataFrame
         yield from (rows for _, rows in batch.groupby(part, sort=False))
 
 
-def numbered(text: str, vocabulary: dict[str, int]) -> np.ndarray:
-    """The text's words as vocabulary ids, -1 for others."""
-    return np.array([vocabulary.get(w, -1) for w in WORD.findall(text.lower())], np.int32)
+def word_lists(texts: list[str]) -> Iterator[list[str]]:
+    """The lower-case words of each text: what ``WORD`` finds, at the speed of splitting at white space."""
+    texts = [t.lower() for t in texts]
+    codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+    marks = [c for c in map(chr, np.flatnonzero(np.bincount(codes))) if not WORD.match(c) and not c.isspace()]
+    for t in texts:
+        for mark in marks:
+            t = t.replace(mark, " ")
+        yield t.split()
 
 
-def _word_parts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list, list[np.ndarray]]]:
-    """Keys and word ids of parts of about ``CHUNK_CHARS`` characters out of a table of numbered texts."""
-    for batch in batches:
-        part = batch["words"].str.len().cumsum() // CHUNK_CHARS  # 4 bytes a word, about what a word has in letters
-        for _, rows in batch.groupby(part, sort=False):
-            yield rows["key"].tolist(), [np.frombuffer(raw, np.int32) for raw in rows["words"]]
+def hashed(words: list[str]) -> np.ndarray:
+    """64-bit hashes that stand for words."""
+    return pd.util.hash_array(np.array(words, object), categorize=False).view(np.int64)
 
 
-def sampled_texts(docs: DataFrame, text: str, sample: int) -> DataFrame:
-    """``sample`` texts picked by hash.  Tasks exchange hashes only; the texts are read where they lie."""
-    marked = docs.select(text, F.monotonically_increasing_id().alias("_row")).select(text, F.xxhash64(text, "_row").alias("_pick"))
-    last = marked.select("_pick").orderBy("_pick").limit(sample).agg(F.max("_pick")).first()[0]
-    return marked.where(F.col("_pick") <= F.lit(last)).select(text)
+def split_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Split all texts into words once, for any number of benchmark items.
 
+    Each row is a part of the corpus: the ``keys`` of its texts, their ``sizes`` in words, the hashes of the distinct
+    ``words``, how many ``texts`` hold each of them, and the ``places`` in that list of all words in turn.
+    """
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in _chunks(batches, text):
+            distinct: dict[str, int] = defaultdict(count().__next__)
+            texts = [np.fromiter(map(distinct.__getitem__, words), np.int32) for words in word_lists(part[text].tolist())]
+            sizes, places = np.array([len(t) for t in texts], np.int32), np.concatenate(texts)
+            once = np.unique(np.repeat(np.arange(len(texts)), sizes) * len(distinct) + places) % max(len(distinct), 1)
+            yield pd.DataFrame({"keys": [part["key"].tolist()], "sizes": [sizes.tobytes()], "places": [places.tobytes()],
+                                "words": [hashed(list(distinct))], "texts": [np.bincount(once, minlength=len(distinct))]})
 
-def build_index(docs: DataFrame, items: list[tuple[int, str, str | None]], key: str = "doc_id", text: str = "text", rank: int | None = None,
-                sample: int = 2000, seed: int = 3) -> tuple[Index, DataFrame]:
-    """Index ``items`` (id, text, answer), and number the words of all texts; without an answer, an item's last sentence stands for it.
+    schema = "keys array<string>, sizes binary, places binary, words array<long>, texts array<long>"
+    return written(docs.sparkSession, docs.select(F.col(key).cast("string").alias("key"), text).mapInPandas(split, schema), "words")
 
-    The second result holds ``key`` and ``words`` (32-bit ids) of every document, so that texts are split only once.
-    Document frequencies cover all of ``docs``; every word carries some weight,
-    even one that all of them contain.  The latent space is fitted to the items and to the passages of at most ``sample`` documents.  It has as
+
+def _parts(batches: Iterator[pd.DataFrame], index: Index) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Keys, word numbers and sizes of the texts of each part."""
+    for batch in batches:
+        for keys, sizes, places, words in zip(batch["keys"], batch["sizes"], batch["places"], batch["words"]):
+            yield keys, index.numbers(np.asarray(words, np.int64))[np.frombuffer(places, np.int32)], np.frombuffer(sizes, np.int32)
+
+
+def words_together(parts: DataFrame, index: Index, column: np.ndarray, sign: np.ndarray, width: int) -> np.ndarray:
+    """X'XS, where the rows of X are the unit TF-IDF vectors of all steps in the corpus.
+
+    S adds up the words in ``width`` columns, each word in its ``column`` and with its ``sign``.  Tasks add up their
+    own parts, about four for each core, and Spark adds up those sums in blocks of words.
+    """
+    column, sign = np.append(column, 0), np.append(sign, 0)
+    block = max(1, (1 << 18) // width)
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        out = np.zeros((index.size + 1) * width)
+        weight = np.append(index.weight[:index.size], 0)
+        for _, ids, sizes in _parts(batches, index):
+            _, _, grid, power = index.passages(ids, sizes)
+            value = weight[grid] / np.sqrt(np.maximum(power, 1e-9))[:, None]
+            cells = (grid * width)[:, :, None] + column[grid][:, None, :]
+            np.add.at(out, cells.ravel(), (value[:, :, None] * (value * sign[grid])[:, None, :]).ravel())
+        sums = out.reshape(-1, width)[:-1]
+        for first in range(0, len(sums), block):
+            yield pd.DataFrame({"first": [first], "task": [TaskContext.get().partitionId()], "sum": [sums[first:first + block].tobytes()]})
+
+    def total(rows: pd.DataFrame) -> pd.DataFrame:
+        sums = sum(np.frombuffer(s) for s in rows.sort_values("task")["sum"])
+        return pd.DataFrame({"first": rows["first"].iloc[:1], "sum": [sums.tobytes()]})
+
+    few = parts.select("keys", "sizes", "places", "words").coalesce(4 * parts.sparkSession.sparkContext.defaultParallelism)
+    sums = few.mapInPandas(add, "first long, task long, sum binary").groupBy("first").applyInPandas(total, "first long, sum binary")
+    out = np.zeros((index.size, width))
+    for row in sums.collect():
+        out[row["first"]:row["first"] + block] = np.frombuffer(row["sum"]).reshape(-1, width)
+    return out
+
+
+def build_index(parts: DataFrame, items: list[tuple[int, str, str | None]], rank: int | None = None, seed: int = 3) -> Index:
+    """Index ``items`` (id, text, answer) for the texts of ``split_texts``; without an answer, an item's last sentence stands for it.
+
+    Document frequencies and the latent space cover the whole corpus; every word carries some weight,
+    even one that all texts contain.  The space has as
     many dimensions as there are items, 128 at least, and what it still loses of
     an item is made up for, so that a copy scores the same in a block of any size.
     """
-    spark = docs.sparkSession
-    rank = rank or max(128, len(items))
+    spark = parts.sparkSession
     lists = [WORD.findall((t or "").lower()) for _, t, _ in items]
     answers = [WORD.findall((a or re.split(r"[.!?]\s+|\n", (t or "").strip())[-1]).lower()) for _, t, a in items]
     vocabulary = {w: i for i, w in enumerate(sorted(set().union(*lists, *answers)))}
     size = len(vocabulary)
-    some = written(spark, sampled_texts(docs, text, sample), "passages")
-
-    def others(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = Counter(w for part in _chunks(batches, text) for t in part[text] for w in set(WORD.findall(t.lower())) - own_words)
-        yield pd.DataFrame({"word": list(counts.keys()), "n": list(counts.values())}).astype({"word": "str", "n": "int64"})
 
-    own_words = set(vocabulary)
-    for row in some.mapInPandas(others, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 1").orderBy("word").collect():
-        vocabulary[row["word"]] = len(vocabulary)
-    known = len(vocabulary)
-
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in _chunks(batches, text):
-            yield pd.DataFrame({"key": part["key"], "words": [numbered(t, vocabulary).tobytes() for t in part[text]]})
-
-    words = written(spark, docs.select(F.col(key).cast("string").alias("key"), text).mapInPandas(number, "key string, words binary"), "words")
-
-    def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(known + 1, np.int64)
-        for _, texts in _word_parts(batches):
-            for ids in texts:
-                here = np.unique(ids)
-                counts[here[here >= 0]] += 1
-                counts[known] += 1
-        there = np.flatnonzero(counts)
-        yield pd.DataFrame({"word": there, "n": counts[there]})
-
-    seen = np.zeros(known + 1)
-    for row in words.mapInPandas(frequencies, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect():
-        seen[row["word"]] = row["n"]
-    total = max(seen[known], 1.0)
-    idf = np.log((total + 2) / (seen[:known] + 1)).astype(np.float32)
-    index = Index([i for i, _, _ in items], [[vocabulary[w] for w in x] for x in lists], [[vocabulary[w] for w in x] for x in answers], size, np.maximum(idf, 1e-3),
-                  float(np.log(min(total, sample) + 1)))
-
-    own = np.zeros((len(items), size), np.float32)
-    for row, item in zip(own, index.items):
+    own = hashed(list(vocabulary))
+    total = parts.agg(F.sum(F.size("keys"))).first()[0] or 0
+    asked = F.broadcast(spark.createDataFrame(pd.DataFrame({"word": own, "asked": True}), "word long, asked boolean"))
+    seen = (parts.select(F.explode(F.arrays_zip("words", "texts")).alias("_")).groupBy(F.col("_.words").alias("word")).agg(F.sum("_.texts").alias("n"))
+            .join(asked, "word", "left").where(F.col("asked") | (F.col("n") > max(1, total / RARE))).select("word", "n").toArrow().to_pandas().set_index("word")["n"])
+    others = seen.drop(own, errors="ignore").sort_index()
+    frequency = np.concatenate([seen.reindex(own, fill_value=0), others])
+    idf = np.log((max(total, 1) + 2) / (frequency + 1)).astype(np.float32)
+    index = Index([i for i, _, _ in items], [[vocabulary[w] for w in x] for x in lists], [[vocabulary[w] for w in x] for x in answers], size,
+                  np.concatenate([own, others.index.to_numpy(np.int64)]), np.maximum(idf, 1e-3), float(np.log(min(max(total, 1), RARE) + 1)))
+
+    vectors = np.zeros((len(items), size), np.float32)
+    for row, item in zip(vectors, index.items):
         np.add.at(row, item, 1)
-    own *= index.weight[:size]
-    own /= np.maximum(np.linalg.norm(own, axis=1, keepdims=True), 1e-9)
-
-    def product(matrix: np.ndarray) -> np.ndarray:
-        """X'X times ``matrix``, where the rows of X are the sampled passages and the items."""
-        def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            out = np.zeros_like(matrix)
-            for rows in _chunks(batches, text):
-                step, ids, _, power = index.passages(*index.laid_out([numbered(t, vocabulary) for t in rows[text]]))
-                scale = index.weight[ids] / np.sqrt(np.maximum(power, 1e-9))[step]
-                along = np.zeros((len(power), matrix.shape[1]), np.float32)
-                if len(ids):
-                    first = np.flatnonzero(np.diff(step, prepend=-1))
-                    along[step[first]] = np.add.reduceat(matrix[ids] * scale[:, None], first)
-                    order = np.argsort(ids, kind="stable")
-                    first = np.flatnonzero(np.diff(ids[order], prepend=-1))
-                    out[ids[order[first]]] += np.add.reduceat((along[step] * scale[:, None])[order], first)
-            yield pd.DataFrame({"sum": [out.astype(np.float32).tobytes()]})
-
-        corpus = np.zeros_like(matrix)
-        for row in some.mapInPandas(part, "sum binary").toLocalIterator():  # one partial product at a time
-            corpus += np.frombuffer(row["sum"], np.float32).reshape(matrix.shape)
-        return own.T @ (own @ matrix) + corpus / max(1.0, float(np.abs(corpus).max(initial=0)))
-
-    guess = np.random.default_rng(seed).normal(size=(size, min(size, rank))).astype(np.float32)
-    start = np.linalg.qr(product(guess))[0].astype(np.float32) if size else guess
-    inner = start.T @ product(start) if size else np.zeros((0, 0))
-    index.basis = (start @ np.linalg.eigh((inner + inner.T) / 2)[1][:, ::-1]).astype(np.float32)
-    latent = own @ index.basis
-    index.latent = latent / np.maximum((latent ** 2).sum(1, keepdims=True), 1e-3)
-    return index, words
+    vectors *= index.weight[:size]
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+
+    width = min(size, rank or max(128, len(items)))
+    rng = np.random.default_rng(seed)
+    column, sign = rng.integers(0, width, size), rng.choice([-1.0, 1.0], size)
+    corpus = words_together(parts, index, column, sign, width)
+    mixed = np.zeros((size, width), np.float32)
+    mixed[np.arange(size), column] = sign
+    sketch = vectors.T @ (vectors @ mixed) + corpus / max(1.0, float(np.abs(corpus).max(initial=0)))
+    basis = np.linalg.svd(sketch, full_matrices=False)[0].astype(np.float32)
+    latent = vectors @ basis
+    latent /= np.maximum((latent ** 2).sum(1, keepdims=True), 1e-3)
+    index.shares = np.vstack([(basis * index.weight[:size, None]) @ latent.T, np.zeros((1, len(items)), np.float32)])
+    return index
 
 
 def find_benchmark_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -272,17 +305,18 @@ def find_benchmark_passages(spark: SparkSession, docs: DataFrame, benchmark: Dat
     asked = benchmark.where(F.col("text").rlike("\\w") & F.col("item_id").isNotNull()).select("item_id", "text", answer.alias("answer")).orderBy("item_id")
     schema = f"{key} long, item_id long, cosine double, overlap double, answer double"
     result, held = spark.createDataFrame([], schema), []
+    parts = split_texts(docs, key, text)
 
     def search(items: list[tuple]) -> DataFrame:
-        built, words = build_index(docs, items, key, text)
-        index = spark.sparkContext.broadcast(built)
+        index = spark.sparkContext.broadcast(build_index(parts, items))
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for keys, texts in _word_parts(batches):
-                rows = [(int(keys[t]), *rest) for t, *rest in index.value.matches(texts, min_cosine, min_overlap, sure_overlap)]
+            for keys, ids, sizes in _parts(batches, index.value):
+                found = index.value.matches(ids, sizes, min_cosine, min_overlap, sure_overlap)
+                rows = [(int(keys[t]), *rest) for t, *rest in found if keys[t] is not None]
                 yield pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
 
-        return words.where("key IS NOT NULL").mapInPandas(run, schema)
+        return parts.select("keys", "sizes", "places", "words").mapInPandas(run, schema)
 
     for row in asked.toLocalIterator():
         held.append(tuple(row))

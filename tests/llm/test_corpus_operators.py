@@ -232,6 +232,36 @@ def test_copies_made_of_common_words_are_found(spark):
     assert found([f"{rare[0]} {item} {rare[1]}", f"{short}, {rare[2]}", f"{item} {short}"], [item, short]) == [(0, 0), (1, 1), (2, 0), (2, 1)]
 
 
+def test_word_weights_and_latent_space_cover_every_document(spark):
+    texts = [f"{prose(20, i)}{' harbour lantern' if i % 700 == 0 else ''}" for i in range(2800)]
+    parts = decontaminate.split_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5))
+    index = decontaminate.build_index(parts, [(1, prose(30, 9999) + " harbour lantern", None)])
+    seen = Counter(w for t in texts for w in set(t.split()))
+    numbers = index.numbers(decontaminate.hashed(list(seen)))
+    assert (numbers >= 0).all()
+    assert np.allclose(index.weight[numbers], [np.log(2802 / (n + 1)) for n in seen.values()], atol=1e-4)
+
+    number, expected = dict(zip(seen, numbers)), np.zeros((index.size, index.size))
+    for words in map(str.split, texts):
+        for at in range(0, len(words), decontaminate.STEP):
+            vector = np.zeros(len(index.weight))
+            np.add.at(vector, [number[w] for w in words[at:at + decontaminate.STEP]], 1)
+            norm = np.sqrt((vector * index.weight ** 2).sum())
+            known = (vector * index.weight)[:index.size] / norm
+            expected += np.outer(known, known)
+    together = decontaminate.words_together(parts, index, np.arange(index.size), np.ones(index.size), index.size)
+    assert np.allclose(together, expected, rtol=1e-4, atol=1e-6)
+
+
+def test_an_empty_corpus_holds_no_benchmark_items(spark, empty):
+    assert decontaminate.find_benchmark_passages(spark, empty, spark.createDataFrame([(1, prose(30, 12))], "item_id long, text string")).count() == 0
+
+
+def test_texts_are_split_at_everything_but_word_characters():
+    texts = ["", " \n", "Don't_stop—now… ΣΑΣ. x²", "a\x1cb\x85c\u2028d\u200be😀f", "naïve café ñ٣٤ 漢字、かな", TEXTS[-1]]
+    assert list(decontaminate.word_lists(texts)) == [re.findall(r"\w+", t.lower()) for t in texts]
+
+
 def test_conversations_are_rebuilt_from_quotes(spark):
     rows = [(1, 1, "ann", "Hello there\nHow are you?"), (2, 2, "bob", "ann wrote:\n> How are you?\nFine"),
             (3, 3, "eve", "Hello there"), (4, 4, "ann", "> Fine\n>> How are you?\nGood"), (5, 5, "dan", None), (6, 6, "bob", "> Hello there\nHi eve")]
