@@ -13,10 +13,9 @@ or rare neighbours never hide a copy.  A candidate counts only if enough of the
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.tables import written
+from quayside.llm.tables import small_batches, written
 from quayside.session import read_table
 
 WORD = re.compile(r"\w+")
@@ -32,6 +31,7 @@ STEP = 16
 RUN = 8
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 CHUNK_CHARS = 1 << 18
+PARTS_PER_FILE = 64
 # Words outside the benchmark that fewer than one in this many documents holds all weigh the same.
 RARE = 2000
 
@@ -44,13 +44,10 @@ def word_places(item: list[int]) -> dict[int, int]:
     return places
 
 
-def common_words(places: dict[int, int], size: int, passage: list[int], least: float = 0) -> int:
-    """Length of the longest common subsequence of a passage and ``size`` words with these places; 0 if surely under ``least``."""
-    shared = [places[w] for w in passage if w in places]
-    if len(shared) < least:
-        return 0
+def common_words(places: dict[int, int], size: int, passage: list[int]) -> int:
+    """Length of the longest common subsequence of a passage and ``size`` words with these places."""
     free = full = (1 << size) - 1
-    for here in shared:
+    for here in [places[w] for w in passage if w in places]:
         here &= free
         if here:
             free = ((free + here) | (free - here)) & full
@@ -80,8 +77,10 @@ class Index:
         self.order = np.argsort(self.words)
         self.sorted = self.words[self.order]
         self.places = [(word_places(item), word_places(answer)) for item, answer in zip(self.items, self.answers)]
+        self.counts = np.zeros((len(self.items), self.size + 1), np.uint16)
         self.runs: dict[int, dict[int, list[int]]] = {}
         for i, item in enumerate(self.items):
+            np.add.at(self.counts[i], item, 1)
             ids = np.array(item)
             n = min(RUN, len(ids))
             weights = np.convolve(self.weight[ids], np.ones(n), "valid")
@@ -128,6 +127,17 @@ class Index:
                     if text[at] == text[at + n - 1]:
                         yield from ((int(step[at]), item) for item in self.runs[n].get(int(code[at]), ()))
 
+    def share_words(self, ids: np.ndarray, begin: np.ndarray, end: np.ndarray, item: np.ndarray, least: np.ndarray) -> np.ndarray:
+        """Which stretches of text, from ``begin`` to ``end``, have words that make up at least so many places of their ``item``."""
+        ids, enough = np.where((ids >= 0) & (ids < self.size), ids, self.size), np.zeros(len(item), bool)
+        for some in np.array_split(np.arange(len(item)), 1 + (int((end - begin).sum()) >> 18)):
+            sizes = end[some] - begin[some]
+            stretch = np.repeat(np.arange(len(some)), sizes)
+            at = np.arange(len(stretch)) + (begin[some] - np.cumsum(sizes) + sizes)[stretch]
+            stretch, word = np.divmod(pd.unique(stretch * (self.size + 1) + ids[at]), self.size + 1)
+            enough[some] = np.bincount(stretch, self.counts[item[some][stretch], word], len(some)) >= least[some]
+        return enough
+
     def matches(self, ids: np.ndarray, sizes: np.ndarray, min_cosine: float, min_overlap: float, sure_overlap: float) -> Iterator[tuple]:
         """(text, item, cosine, overlap, answer overlap) of every verified match, the best for each pair.
 
@@ -148,13 +158,15 @@ class Index:
             near[w, item] = True
         ends = np.cumsum(sizes)
         at = np.repeat(ends - sizes, steps) + (np.arange(len(text)) - np.repeat(np.cumsum(steps) - steps, steps)) * STEP
+        w, item = np.nonzero(near)
+        length = np.array([len(i) for i in self.items])[item]
+        begin, end = np.maximum((ends - sizes)[text[w]], at[w] - length), np.minimum(ends[text[w]], at[w] + 2 * STEP + length)
+        enough = self.share_words(ids, begin, end, item, min_overlap * length)
         best: dict[tuple[int, int], tuple] = {}
-        for w, item in zip(*(found.tolist() for found in np.nonzero(near))):
-            t, length = int(text[w]), len(self.items[item])
-            begin, end = max(ends[t] - sizes[t], at[w] - length), min(ends[t], at[w] + 2 * STEP + length)
+        for w, item, t, length, begin, end in zip(*(x[enough].tolist() for x in (w, item, text[w], length, begin, end))):
             region = ids[begin:end].tolist()
             target, answered = self.places[item]
-            overlap = common_words(target, length, region, min_overlap * length) / length
+            overlap = common_words(target, length, region) / length
             if overlap >= min_overlap and overlap > best.get((t, item), (0, 0))[1]:
                 answer = common_words(answered, len(self.answers[item]), region) / max(len(self.answers[item]), 1)
                 if overlap >= sure_overlap or answer >= min_overlap:
@@ -182,9 +194,9 @@ def word_lists(texts: list[str]) -> Iterator[list[str]]:
         yield t.split()
 
 
-def hashed(words: list[str]) -> np.ndarray:
+def hashed(words: list[str] | np.ndarray) -> np.ndarray:
     """64-bit hashes that stand for words."""
-    return pd.util.hash_array(np.array(words, object), categorize=False).view(np.int64)
+    return pd.util.hash_array(np.asarray(words, object), categorize=False).view(np.int64)
 
 
 def split_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -195,15 +207,15 @@ def split_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     """
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in _chunks(batches, text):
-            distinct: dict[str, int] = defaultdict(count().__next__)
-            texts = [np.fromiter(map(distinct.__getitem__, words), np.int32) for words in word_lists(part[text].tolist())]
-            sizes, places = np.array([len(t) for t in texts], np.int32), np.concatenate(texts)
-            once = np.unique(np.repeat(np.arange(len(texts)), sizes) * len(distinct) + places) % max(len(distinct), 1)
-            yield pd.DataFrame({"keys": [part["key"].tolist()], "sizes": [sizes.tobytes()], "places": [places.tobytes()],
-                                "words": [hashed(list(distinct))], "texts": [np.bincount(once, minlength=len(distinct))]})
+            texts = list(word_lists(part[text].tolist()))
+            sizes = np.array([len(words) for words in texts], np.int32)
+            places, distinct = pd.factorize(np.array(list(chain.from_iterable(texts)), object))
+            once = pd.unique(np.repeat(np.arange(len(texts)), sizes) * len(distinct) + places) % max(len(distinct), 1)
+            yield pd.DataFrame({"keys": [part["key"].tolist()], "sizes": [sizes.tobytes()], "places": [places.astype(np.int32).tobytes()],
+                                "words": [hashed(distinct)], "texts": [np.bincount(once, minlength=len(distinct))]})
 
     schema = "keys array<string>, sizes binary, places binary, words array<long>, texts array<long>"
-    return written(docs.sparkSession, docs.select(F.col(key).cast("string").alias("key"), text).mapInPandas(split, schema), "words")
+    return written(docs.sparkSession, docs.select(F.col(key).cast("string").alias("key"), text).mapInPandas(split, schema), "words", PARTS_PER_FILE)
 
 
 def _parts(batches: Iterator[pd.DataFrame], index: Index) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -305,9 +317,9 @@ def find_benchmark_passages(spark: SparkSession, docs: DataFrame, benchmark: Dat
     asked = benchmark.where(F.col("text").rlike("\\w") & F.col("item_id").isNotNull()).select("item_id", "text", answer.alias("answer")).orderBy("item_id")
     schema = f"{key} long, item_id long, cosine double, overlap double, answer double"
     result, held = spark.createDataFrame([], schema), []
-    parts = split_texts(docs, key, text)
 
     def search(items: list[tuple]) -> DataFrame:
+        """Matches of a block, written before the next block is indexed, so that workers hold one index at a time."""
         index = spark.sparkContext.broadcast(build_index(parts, items))
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -316,13 +328,17 @@ def find_benchmark_passages(spark: SparkSession, docs: DataFrame, benchmark: Dat
                 rows = [(int(keys[t]), *rest) for t, *rest in found if keys[t] is not None]
                 yield pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
 
-        return parts.select("keys", "sizes", "places", "words").mapInPandas(run, schema)
-
-    for row in asked.toLocalIterator():
-        held.append(tuple(row))
-        if len(held) == block:
-            result, held = result.unionByName(search(held)), []
-    return result.unionByName(search(held)) if held else result
+        found = written(spark, parts.select("keys", "sizes", "places", "words").mapInPandas(run, schema), "passages")
+        index.unpersist()
+        return found
+
+    with small_batches(spark):
+        parts = split_texts(docs, key, text)
+        for row in asked.toLocalIterator():
+            held.append(tuple(row))
+            if len(held) == block:
+                result, held = result.unionByName(search(held)), []
+        return result.unionByName(search(held)) if held else result
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -327,3 +327,16 @@ def test_items_with_a_fifth_of_their_words_replaced_are_found(spark):
     found = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_benchmark_passages(spark, docs, benchmark).collect()}
     assert len(found & {(i, i) for i in range(60)}) >= 54
     assert all(d == i for d, i in found)
+
+
+def test_benchmark_search_takes_long_texts_in_small_batches(spark):
+    def sized(batches):
+        for batch in batches:
+            assert batch["text"].str.len().sum() < 16 << 20
+            yield batch
+
+    item = prose(30, 12)
+    texts = spark.range(40, numPartitions=1).selectExpr("id AS doc_id", f"concat('{item} ', repeat('word ', 200000)) AS text")
+    docs = texts.mapInPandas(sized, texts.schema)
+    leaks = decontaminate.find_benchmark_passages(spark, docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {r["doc_id"] for r in leaks.collect()} == set(range(40))
