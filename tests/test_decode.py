@@ -216,6 +216,10 @@ def test_lateness_profile_parses_each_payload_once(spark, one_message):
     assert parses(feeds.lateness_profile(spark, one_message)) == 1
 
 
+def test_lateness_profile_sorts_no_payloads(spark, one_message):
+    assert "SortAggregate" not in feeds.lateness_profile(spark, one_message)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_strict_devices_parse_once_and_skip_payloads_without_a_record(spark, tmp_path):
     payloads = [b'{"deviceId": "made-up", "ctime": 1777852800000}', b"null", b"", None]  # made up for the test
     rows = [("device-events", 0, i, dt.datetime(2026, 5, 4), None, p) for i, p in enumerate(payloads)]
